@@ -69,9 +69,8 @@ class Indexed:
 def index_events(df: DataFrame, key: str, order: Sequence[str], block: Column, id_col: str,
                  classes: dict[str, Column], time_col: str | None = None) -> Indexed:
     """Positions and per-class running counts of every event of each key."""
-    base = df.select(key, *dict.fromkeys([id_col, *order, *( [time_col] if time_col else [])]))
-    for c, pred in classes.items():
-        base = base.withColumn(f"is_{c}", pred)
+    base = df.select(key, *dict.fromkeys([id_col, *order, *([time_col] if time_col else [])]),
+                     *[pred.alias(f"is_{c}") for c, pred in classes.items()])
     aggs = {POS: ("count", F.lit(1))}
     for c in classes:
         aggs[f"n_{c}"] = ("count", F.when(F.col(f"is_{c}"), F.lit(1)))
