@@ -38,6 +38,10 @@ def rows_of_duck(con, sql, cols):
     return [tuple(_norm(row[i]) for i in idx) for row in res.fetchall()]
 
 
+def sql_columns(con, sql):
+    return [d[0] for d in con.execute(f"SELECT * FROM ({sql}) LIMIT 0").description]
+
+
 def diff(got, exp, limit=8):
     g, e = Counter(got), Counter(exp)
     only_g = list((g - e).elements())[:limit]
@@ -46,7 +50,10 @@ def diff(got, exp, limit=8):
 
 
 def assert_same_rows(df, con, sql, cols=None):
-    cols = cols or df.columns
+    if cols is None:
+        # Columns the SQL cannot state (such as a load time) are left out of the comparison.
+        known = set(sql_columns(con, sql))
+        cols = [c for c in df.columns if c in known]
     got = rows_of_spark(df, cols)
     exp = rows_of_duck(con, sql, cols)
     only_g, only_e = diff(got, exp)
