@@ -55,7 +55,7 @@ def failure_alarm(df: DataFrame, key: str, time: str, order: Sequence[str], bloc
     is independent, so runs are the unit of parallel work; the deadline chain inside a run is
     resolved in one vectorised pass.
     """
-    base = df.select(key, *dict.fromkeys([time, *order])).withColumn("_fail", is_failure)
+    base = df.select(key, *dict.fromkeys([time, *order]), F.coalesce(is_failure, F.lit(False)).alias("_fail"))
     ranked = scan.running(base, [key], [F.col(c) for c in order], block,
                           {"_other_seen": ("count", F.when(~F.col("_fail"), F.lit(1)))})
     fails = ranked.filter(F.col("_fail")).select(key, time, F.col("_other_seen").alias("_run"))

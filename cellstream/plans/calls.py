@@ -70,6 +70,17 @@ def call_total_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("sid", "seq", "total", "is_add")
 
 
+CALL_TOTAL_CHANGELOG_SQL = """
+WITH s AS (SELECT sid, seq, sum(duration) OVER w AS total, row_number() OVER w AS n
+  FROM call_log WHERE call_type = 'success'
+  WINDOW w AS (PARTITION BY sid ORDER BY arrival_time, seq ROWS UNBOUNDED PRECEDING)),
+p AS (SELECT *, lag(total) OVER (PARTITION BY sid ORDER BY n) AS prev FROM s)
+SELECT sid, seq, CAST(total AS BIGINT) AS total, true AS is_add FROM p WHERE n = 1 OR prev IS DISTINCT FROM total
+UNION ALL
+SELECT sid, seq, CAST(prev AS BIGINT), false FROM p WHERE n > 1 AND prev IS DISTINCT FROM total
+"""
+
+
 def gap_since_previous_call(spark: SparkSession, data_dir: str) -> DataFrame:
     """Milliseconds between a caller's call and its previous call in arrival order (no zeros)."""
     df = calls(spark, data_dir).select("call_out", "seq", "arrival_time", "call_time")
@@ -111,6 +122,17 @@ def running_max_by_duration(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.col("held_call_time").alias("call_time"), F.col("held_duration").alias("duration"))
 
 
+RUNNING_MAX_BY_DURATION_SQL = """
+SELECT sid, seq,
+  arg_max(seq, (duration, -arrival_time, -seq)) OVER w AS max_seq,
+  arg_max(call_out, (duration, -arrival_time, -seq)) OVER w AS call_out,
+  arg_max(call_time, (duration, -arrival_time, -seq)) OVER w AS call_time,
+  max(duration) OVER w AS duration
+FROM call_log WHERE duration IS NOT NULL
+WINDOW w AS (PARTITION BY sid ORDER BY arrival_time, seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+
 def running_max_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station and row, the largest duration so far with the station's first caller and time."""
     df = (calls(spark, data_dir).filter(F.col("duration").isNotNull())

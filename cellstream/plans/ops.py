@@ -18,16 +18,18 @@ from cellstream.sources.tables import read_table
 # Ids per block when splitting a busy source's events for balanced ordered scans.
 ID_BLOCK = 4096
 
-CLASSES = {
-    "a": starts_with("name", "a"),
-    "b": starts_with("name", "b"),
-    "c": starts_with("name", "c"),
-    "t3": has_length("name", 3),
-}
+def op_classes() -> dict:
+    """Event classes of operation events: a-, b-, c-events and three-character names."""
+    return {
+        "a": starts_with("name", "a"),
+        "b": starts_with("name", "b"),
+        "c": starts_with("name", "c"),
+        "t3": has_length("name", 3),
+    }
 
 
 def index_ops(df: DataFrame) -> patterns.Indexed:
-    return patterns.index_events(df, "source_id", ["id"], floor_div(F.col("id"), ID_BLOCK), "id", CLASSES,
+    return patterns.index_events(df, "source_id", ["id"], floor_div(F.col("id"), ID_BLOCK), "id", op_classes(),
                                  time_col="time")
 
 
@@ -38,7 +40,8 @@ def ops(spark: SparkSession, data_dir: str) -> patterns.Indexed:
 def op_pattern_where_or(spark: SparkSession, data_dir: str) -> DataFrame:
     """Single events whose name starts with ``a`` or with ``c``."""
     df = read_table(spark, data_dir, "op_events")
-    return df.filter(CLASSES["a"] | CLASSES["c"]).select("source_id", "id", "name")
+    cls = op_classes()
+    return df.filter(cls["a"] | cls["c"]).select("source_id", "id", "name")
 
 
 OP_PATTERN_WHERE_OR_SQL = """

@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-FILE_NAME = F.col("_metadata.file_name")
+
+
+def _file_name():
+    """Base name of the file a row was read from (from the scan's file metadata)."""
+    return F.col("_metadata.file_name")
 
 
 def text_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -15,7 +19,7 @@ def text_scan(spark: SparkSession, folder: str) -> DataFrame:
     comes from the scan's file metadata, so nothing runs in Python.
     """
     return (spark.read.option("recursiveFileLookup", "true").text(folder)
-            .select(FILE_NAME.alias("file_name"), F.col("value")))
+            .select(_file_name().alias("file_name"), F.col("value")))
 
 
 def line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -23,7 +27,7 @@ def line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | N
     reader = spark.readStream.format("text")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(folder).select(FILE_NAME.alias("file_name"), F.col("value"))
+    return reader.load(folder).select(_file_name().alias("file_name"), F.col("value"))
 
 
 def numbered_lines(files: DataFrame) -> DataFrame:
@@ -42,7 +46,7 @@ def numbered_line_scan(spark: SparkSession, folder: str) -> DataFrame:
     that roll at a bounded size.
     """
     files = (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(folder)
-             .select(FILE_NAME.alias("file_name"), F.col("value")))
+             .select(_file_name().alias("file_name"), F.col("value")))
     return numbered_lines(files)
 
 
@@ -51,5 +55,5 @@ def numbered_line_stream(spark: SparkSession, folder: str, max_files_per_trigger
     reader = spark.readStream.format("text").option("wholetext", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.load(folder).select(FILE_NAME.alias("file_name"), F.col("value"))
+    files = reader.load(folder).select(_file_name().alias("file_name"), F.col("value"))
     return numbered_lines(files)
