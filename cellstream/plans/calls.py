@@ -286,3 +286,13 @@ def call_log_replay_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CALL_LOG_REPLAY_DEDUP_SQL = "SELECT DISTINCT * FROM call_log"
+
+
+# Lines written by the rolling file sink, with their hourly bucket of processing time.
+CALL_ROLLING_LINES_SQL = """
+SELECT strftime(make_timestamp(arrival_time * 1000), '%Y-%m-%d--%H') AS bucket,
+  concat_ws(',', coalesce(sid, 'null'), coalesce(call_out, 'null'), coalesce(call_in, 'null'),
+    coalesce(call_type, 'null'), coalesce(CAST(call_time AS VARCHAR), 'null'),
+    coalesce(CAST(duration AS VARCHAR), 'null')) AS line
+FROM call_log
+"""

@@ -98,3 +98,10 @@ SELECT word, count(*) AS cnt FROM (
   SELECT unnest(string_split(regexp_replace(line, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), ' ')) AS word
   FROM text_lines) GROUP BY word
 """
+
+
+# Reference SQL for the file and streaming forms of the word count, stated over the lines table.
+TEXT_FILE_SCAN_SQL = "SELECT file_name, line AS value FROM text_lines"
+TOPIC_WORD_COUNT_SQL = f"SELECT word AS key, CAST(cnt AS VARCHAR) AS value FROM ({BATCH_WORD_COUNT_SQL})"
+HASH_WORD_COUNT_SQL = f"SELECT word AS field, CAST(cnt AS VARCHAR) AS value FROM ({BATCH_WORD_COUNT_SQL})"
+TOKEN_MESSAGES_SQL = f"SELECT unnest({_TOKENS}) AS value FROM text_lines"
