@@ -63,3 +63,10 @@ FROM f a JOIN f b ON a.user_name = b.user_name AND b.pos = a.pos + 1
 JOIN f c ON c.user_name = a.user_name AND c.nf = a.nf + 2
 WHERE c.event_time - a.event_time < 10
 """
+
+
+# Matches on the live stream: events arriving out of event-time order (by id) are dropped first.
+LOGIN_FAILURE_ALERTS_STREAM_SQL = LOGIN_THREE_FAILURES_SQL.replace(
+    "FROM login_events WHERE user_name IS NOT NULL",
+    "FROM (SELECT * FROM (SELECT *, max(event_time) OVER (ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    " AS _mx FROM login_events) WHERE _mx IS NULL OR _mx <= event_time) WHERE user_name IS NOT NULL")

@@ -169,3 +169,89 @@ def rolling_call_files(spark: SparkSession, source: str, checkpoint: str, path:
     q = w.start()
     q.awaitTermination()
     return spark.read.text(path).select("bucket", F.col("value").alias("line"))
+
+
+def drop_out_of_order(spark: SparkSession, source: str, checkpoint: str, kept: str, late: str, carry: str,
+                      order: str = "id", time: str = "event_time", schema_name: str = "login_events",
+                      files_per_batch: int = 1) -> None:
+    """First stage of an in-order event-time stream: an event is late when an event earlier in
+    ``order`` (any key) has a larger ``time``.  Kept events go to ``kept`` and late ones to
+    ``late``, one folder per batch; the highest time seen so far is carried per batch in ``carry``
+    so a retried batch sees the same value."""
+    from cellstream.operators.lateness import first_reach_table
+
+    stream = stream_table(spark, source, schema_name, files_per_batch)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            prev = sinks.batch_folder(carry, batch_id - 1)
+            carried = (spark.read.parquet(prev).first()["max_time"]
+                       if batch_id > 0 and sinks.path_exists(spark, prev) else None)
+            needed = batch.select(F.col(time).alias("k"))
+            reach = first_reach_table(batch, time, [order], 1, 1, needed, "_reach")
+            flagged = batch.join(reach, batch[time] == reach["k"], "left").drop("k")
+            late_flag = F.coalesce(F.col("_reach")[order] < F.col(order), F.lit(False))
+            if carried is not None:
+                late_flag = late_flag | (F.col(time) < F.lit(carried))
+            flagged = flagged.withColumn("_late", late_flag).drop("_reach")
+            sinks.write_batch(flagged.filter(~F.col("_late")).drop("_late"), kept, batch_id)
+            sinks.write_batch(flagged.filter(F.col("_late")).drop("_late"), late, batch_id)
+            top = batch.agg(F.max(time).alias("m")).first()["m"]
+            seen = [x for x in (carried, top) if x is not None]
+            new_max = max(seen) if seen else None
+            spark.createDataFrame([(new_max,)], "max_time long").write.mode("overwrite").parquet(
+                sinks.batch_folder(carry, batch_id))
+        finally:
+            batch.unpersist()
+
+    run_available(stream, checkpoint, write, output_mode="append")
+
+
+def login_failure_alerts(spark: SparkSession, source: str, work: str, within: int = 10,
+                         files_per_batch: int = 1) -> tuple[DataFrame, DataFrame]:
+    """Three adjacent failed logins within ``within`` seconds on a live login stream whose event
+    time must arrive in order.  Returns (matches, late events).
+
+    Stage one drops out-of-order events (reported, not matched); stage two keeps each user's last
+    two kept events in the state store and reports every completed triple once."""
+    import os
+
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    from cellstream.sources.schemas import LOGIN_EVENTS
+    from cellstream.streaming.state import TRIPLE_OUT, TRIPLE_STATE, adjacent_failures
+
+    p = {k: os.path.join(work, k) for k in ("ck1", "ck2", "kept", "late", "carry", "matches")}
+    drop_out_of_order(spark, source, p["ck1"], p["kept"], p["late"], p["carry"], files_per_batch=files_per_batch)
+    kept = (spark.readStream.schema(T.StructType(LOGIN_EVENTS.fields + [T.StructField(sinks.BATCH, T.IntegerType())]))
+            .option("maxFilesPerTrigger", str(max(1, files_per_batch)))
+            .parquet(p["kept"]).filter(F.col("user_name").isNotNull()).drop(sinks.BATCH))
+    matches = kept.groupBy("user_name").applyInPandasWithState(
+        adjacent_failures(within), TRIPLE_OUT, TRIPLE_STATE, "append", GroupStateTimeout.NoTimeout)
+    run_available(matches, p["ck2"], sinks.batch_writer(p["matches"]), output_mode="append")
+    out_schema = T.StructType([T.StructField(c.split()[0], T.StringType() if c.split()[1] == "string" else T.LongType())
+                               for c in TRIPLE_OUT.split(", ")])
+    late_schema = LOGIN_EVENTS
+    return (sinks.all_batches(spark, p["matches"], out_schema).drop(sinks.BATCH),
+            sinks.all_batches(spark, p["late"], late_schema).drop(sinks.BATCH))
+
+
+def greedy_pattern_stream(spark: SparkSession, source: str, checkpoint: str, target: str,
+                          files_per_batch: int = 1) -> DataFrame:
+    """The greedy a-events-then-three-character-names pattern run continuously over operation
+    events landing in ``source``, keyed by source id, with partial matches in the state store."""
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    from cellstream.operators.patterns import has_length, starts_with
+    from cellstream.streaming.state import GREEDY_OUT, GREEDY_STATE, greedy_pattern
+
+    events = stream_table(spark, source, "op_events", files_per_batch).select(
+        "source_id", "id", starts_with("name", "a").alias("is_a"), has_length("name", 3).alias("is_t3"))
+    matches = events.groupBy("source_id").applyInPandasWithState(
+        greedy_pattern(), GREEDY_OUT, GREEDY_STATE, "append", GroupStateTimeout.NoTimeout)
+    run_available(matches, checkpoint, sinks.batch_writer(target), output_mode="append")
+    schema = T.StructType([T.StructField("source_id", T.LongType()),
+                           T.StructField("start_ids", T.ArrayType(T.LongType())),
+                           T.StructField("next_ids", T.ArrayType(T.LongType()))])
+    return sinks.all_batches(spark, target, schema).drop(sinks.BATCH)
