@@ -211,3 +211,88 @@ def login_relaxed(ix: Indexed, fail: str, within: int) -> DataFrame:
     third = ix.of_class(fail, "t").select(F.col(ix.key).alias("t_key"), "t_rank", "t_id", "t_time")
     out = pair.join(third, [pair[ix.key] == third["t_key"], pair["f_rank"] + F.lit(2) == third["t_rank"]]).drop("t_key")
     return out.filter(F.col("t_time") - F.col("f_time") < F.lit(within))
+
+
+def pattern_followed_by_any(ix: Indexed, a: str, c: str, within: int, times: Sequence[int] = (1, 2)) -> DataFrame:
+    """One or two ``a``, then *any* later ``c`` (one match per later ``c``), optionally the next
+    ``c`` after it, with the last event less than ``within`` time units after the first.
+
+    Branching on every later ``c`` makes the output grow with the number of pairs, so the time
+    limit is required: candidates are paired by an equi-join on ``(key, time bucket)`` over the
+    bucket of the run's first event and the following one, then filtered exactly."""
+    runs = _starts(ix, a, times)
+    cs = ix.of_class(c, "x").select(F.col(ix.key).alias("x_key"), "x_id", "x_pos", "x_time", F.col(f"x_n_{c}"))
+    bucket = F.floor(F.col("first_time") / F.lit(within)).cast("long")
+    probe = runs.withColumn("_b", F.explode(F.array(bucket, bucket + F.lit(1))))
+    cands = cs.withColumn("_b", F.floor(F.col("x_time") / F.lit(within)).cast("long"))
+    first = probe.join(cands, [probe[ix.key] == cands["x_key"], probe["_b"] == cands["_b"]]).drop("x_key", "_b")
+    first = first.filter((F.col("x_pos") > F.col("last_pos")) & (F.col("x_time") - F.col("first_time") < F.lit(within)))
+    one = first.select(ix.key, "start_ids", F.array("x_id").alias("next_ids"))
+    two = _nth_of_class_after(ix, first, c, f"x_n_{c}", 1, "z")
+    two = two.filter(F.col("z_time") - F.col("first_time") < F.lit(within))
+    return one.unionByName(two.select(ix.key, "start_ids", F.array("x_id", "z_id").alias("next_ids")))
+
+
+@dataclass
+class Step:
+    """One step of a pattern: events matching ``cls`` (a class of the index), ``lo..hi`` times
+    (other events skipped between repetitions), reached from the previous step by ``next`` (the
+    very next event) or ``followed_by`` (the first later matching event)."""
+
+    cls: str
+    contiguity: str = "next"
+    lo: int = 1
+    hi: int = 1
+
+
+def match_steps(ix: Indexed, steps: Sequence[Step], within: int | None = None) -> DataFrame:
+    """Every match of a sequence of steps per key; one row per match with the key and one id
+    array per step (``step_0``, ``step_1``, ...).  ``within`` bounds last minus first time.
+
+    The first step may start at any event; each later step extends the partial matches by an
+    equi-join on the next position or on the class rank, so the work per step is one join."""
+    first = steps[0]
+    runs = _starts(ix, first.cls, range(first.lo, first.hi + 1)).withColumnRenamed("start_ids", "step_0")
+    cur = runs.select(ix.key, "step_0", "last_pos", "first_time", "last_time",
+                      *[F.col(f"last_n_{c}") for c in ix.classes])
+    for j, st in enumerate(steps[1:], start=1):
+        if st.contiguity == "next":
+            nxt = ix.at_position("e").withColumnRenamed(ix.key, "e_key")
+            head = cur.join(nxt, [cur[ix.key] == nxt["e_key"], cur["last_pos"] + F.lit(1) == nxt["e_pos"]]).drop("e_key")
+            head = head.filter(F.col(f"e_is_{st.cls}")).select(
+                *[c for c in cur.columns if not c.startswith("last_") or c == "last_pos"],
+                F.col("e_id").alias("_id"), F.col("e_pos").alias("_pos"), F.col("e_time").alias("_time"),
+                F.col(f"e_n_{st.cls}").alias("_rank"))
+        elif st.contiguity == "followed_by":
+            tbl = ix.of_class(st.cls, "e").withColumnRenamed(ix.key, "e_key")
+            head = cur.join(tbl, [cur[ix.key] == tbl["e_key"], cur[f"last_n_{st.cls}"] + F.lit(1) == tbl["e_rank"]])
+            head = head.select(*[c for c in cur.columns if not c.startswith("last_") or c == "last_pos"],
+                               F.col("e_id").alias("_id"), F.col("e_pos").alias("_pos"),
+                               F.col("e_time").alias("_time"), F.col("e_rank").alias("_rank"))
+        else:
+            raise ValueError(f"unknown contiguity {st.contiguity!r}")
+        head = head.withColumn(f"step_{j}", F.array("_id"))
+        grown = [head]
+        prev = head
+        for _ in range(st.lo, st.hi):
+            tbl = ix.of_class(st.cls, "r").select(F.col(ix.key).alias("r_key"), "r_rank", "r_id", "r_pos", "r_time")
+            prev = prev.join(tbl, [prev[ix.key] == tbl["r_key"], prev["_rank"] + F.lit(1) == tbl["r_rank"]])
+            prev = (prev.withColumn(f"step_{j}", F.concat(F.col(f"step_{j}"), F.array("r_id")))
+                    .withColumn("_pos", F.col("r_pos")).withColumn("_time", F.col("r_time"))
+                    .withColumn("_rank", F.col("r_rank")).drop("r_key", "r_rank", "r_id", "r_pos", "r_time"))
+            grown.append(prev)
+        sized = [g for n, g in enumerate(grown, start=1) if n >= st.lo]
+        nxt_cur = sized[0]
+        for g in sized[1:]:
+            nxt_cur = nxt_cur.unionByName(g)
+        # carry the class counts at the new last event for the following step
+        pos_tbl = ix.at_position("q").select(F.col(ix.key).alias("q_key"), "q_pos",
+                                             *[F.col(f"q_n_{c}").alias(f"last_n_{c}") for c in ix.classes])
+        nxt_cur = nxt_cur.join(pos_tbl, [nxt_cur[ix.key] == pos_tbl["q_key"], nxt_cur["_pos"] == pos_tbl["q_pos"]])
+        cur = (nxt_cur.drop("q_key", "q_pos", "last_pos", "_id", "_rank", "last_time")
+               .withColumnRenamed("_pos", "last_pos").withColumnRenamed("_time", "last_time"))
+        if within is not None:
+            cur = cur.filter(F.col("last_time") - F.col("first_time") < F.lit(within))
+    if within is not None:
+        cur = cur.filter(F.col("last_time") - F.col("first_time") < F.lit(within))
+    return cur.select(ix.key, *[f"step_{j}" for j in range(len(steps))])

@@ -52,3 +52,61 @@ def map_rows(df: DataFrame, fn: Callable[[pd.DataFrame, object], pd.DataFrame],
                 yield fn(b, handle)
 
     return df.mapInPandas(run, schema)
+
+
+def window_udaf(df: DataFrame, keys: Sequence[str], time: str, size: int, slide: int,
+                zero: Callable[[], object], add_rows: Callable[[object, pd.DataFrame], object],
+                merge: Callable[[object, object], object], finish: Callable[[object], dict],
+                out_schema: T.StructType | str) -> DataFrame:
+    """A user-defined mergeable aggregate per key and time window.
+
+    ``zero()`` makes an empty state, ``add_rows(state, rows)`` folds a pandas chunk of one group's
+    rows into it, ``merge(a, b)`` combines two states and ``finish(state)`` returns the output
+    fields as a dict.  Each task folds its own rows into one partial state per group (so a busy
+    key and window costs one partial per task), the partials are shuffled by group and merged.
+    ``out_schema`` lists the keys, ``window_start``, ``window_end`` and the finished fields.
+    """
+    import pickle
+
+    group = [*keys, "window_start", "window_end"]
+    w = assign_windows(df, time, size, slide).drop("k")
+    partial_schema = T.StructType([*[f for f in w.schema.fields if f.name in group],
+                                   T.StructField("_state", T.BinaryType())])
+
+    def partials(batches):
+        acc: dict = {}
+        for pdf in batches:
+            for gkey, rows in pdf.groupby(group, sort=False, dropna=False):
+                gkey = gkey if isinstance(gkey, tuple) else (gkey,)
+                acc[gkey] = add_rows(acc.get(gkey, zero()), rows)
+        if acc:
+            yield pd.DataFrame([(*k, pickle.dumps(s)) for k, s in acc.items()], columns=[*group, "_state"])
+
+    def combine(pdf: pd.DataFrame) -> pd.DataFrame:
+        state = zero()
+        for blob in pdf["_state"]:
+            state = merge(state, pickle.loads(blob))
+        row = {c: pdf[c].iloc[0] for c in group}
+        row.update(finish(state))
+        return pd.DataFrame([row])
+
+    parts = w.mapInPandas(partials, partial_schema)
+    return parts.groupBy(*group).applyInPandas(combine, out_schema)
+
+
+def keyed_process(df: DataFrame, keys: Sequence[str], processor: Callable, out_schema: str, state_schema: str,
+                  event_time: str | None = None, delay: str = "0 seconds") -> DataFrame:
+    """Run ``processor(key, batches, state)`` per key over a stream with Spark's keyed state.
+
+    With ``event_time`` set, the stream is watermarked on that timestamp column and the processor
+    may register an event-time timer with ``state.setTimeoutTimestamp(ms)``; when the watermark
+    passes it the processor is called again with ``state.hasTimedOut`` true and no rows.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    src = df
+    timeout = GroupStateTimeout.NoTimeout
+    if event_time:
+        src = src.withWatermark(event_time, delay)
+        timeout = GroupStateTimeout.EventTimeTimeout
+    return src.groupBy(*keys).applyInPandasWithState(processor, out_schema, state_schema, "append", timeout)

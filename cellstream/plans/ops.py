@@ -165,3 +165,46 @@ FROM k i JOIN k j ON i.source_id = j.source_id AND i.stretch = j.stretch AND i.k
 JOIN k x ON x.source_id = i.source_id AND x.stretch = i.stretch AND x.k BETWEEN i.k AND j.k
 GROUP BY i.source_id, i.stretch, i.k, j.k
 """
+
+
+def op_pattern_followed_by_any(spark: SparkSession, data_dir: str, within: int = 60) -> DataFrame:
+    """One or two a-events, then any later c-event (branching on each) and optionally the next
+    c-event, all within ``within`` seconds of the first a-event."""
+    return _out(patterns.pattern_followed_by_any(ops(spark, data_dir), "a", "c", within))
+
+
+OP_PATTERN_FOLLOWED_BY_ANY_SQL = f"""
+WITH {_E.replace("row_number() OVER (PARTITION BY source_id ORDER BY id) AS pos", "row_number() OVER (PARTITION BY source_id ORDER BY id) AS pos, time")},
+a2 AS (SELECT a.*, e.time AS t_last, p.time AS t_prev FROM a JOIN e ON e.source_id = a.source_id AND e.id = a.id
+  LEFT JOIN e p ON p.source_id = a.source_id AND p.id = a.prev_a),
+starts AS (SELECT source_id, [id] AS start_ids, pos, t_last AS t0 FROM a2
+  UNION ALL SELECT source_id, [prev_a, id], pos, t_prev FROM a2 WHERE prev_a IS NOT NULL),
+c2 AS (SELECT c.*, e.time AS ct, n.time AS nt FROM c JOIN e ON e.source_id = c.source_id AND e.id = c.id
+  LEFT JOIN e n ON n.source_id = c.source_id AND n.id = c.next_c)
+SELECT s.source_id, s.start_ids, [c2.id] AS next_ids FROM starts s JOIN c2 ON c2.source_id = s.source_id
+  AND c2.pos > s.pos AND c2.ct - s.t0 < 60
+UNION ALL
+SELECT s.source_id, s.start_ids, [c2.id, c2.next_c] FROM starts s JOIN c2 ON c2.source_id = s.source_id
+  AND c2.pos > s.pos AND c2.ct - s.t0 < 60 AND c2.next_c IS NOT NULL AND c2.nt - s.t0 < 60
+"""
+
+
+def generic_op_steps() -> list[patterns.Step]:
+    """An example user pattern over operation events: one or two a-events, at once one or two
+    b-events, then the first later c-event."""
+    return [patterns.Step("a", lo=1, hi=2), patterns.Step("b", "next", 1, 2), patterns.Step("c", "followed_by")]
+
+
+def op_pattern_generic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User-described step patterns run by the generic matcher on two inputs: the pattern of
+    :func:`generic_op_steps` on operation events, and fail, at once fail, then the
+    next fail within 10 s on logins.  One row per match: input, key and the ids of every step."""
+    from cellstream.plans.logins import index_logins
+
+    op = patterns.match_steps(ops(spark, data_dir), generic_op_steps())
+    login_steps = [patterns.Step("fail"), patterns.Step("fail", "next"), patterns.Step("fail", "followed_by")]
+    lg = patterns.match_steps(index_logins(read_table(spark, data_dir, "login_events")), login_steps, within=10)
+    return (op.select(F.lit("op_events").alias("input"), F.col("source_id").cast("string").alias("key"),
+                      F.array("step_0", "step_1", "step_2").alias("steps"))
+            .unionByName(lg.select(F.lit("login_events").alias("input"), F.col("user_name").alias("key"),
+                                   F.array("step_0", "step_1", "step_2").alias("steps"))))

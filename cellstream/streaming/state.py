@@ -75,3 +75,38 @@ def greedy_pattern(lo: int = 2, hi: int = 3):
         yield pd.DataFrame(out, columns=["source_id", "start_ids", "next_ids"])
 
     return process
+
+
+INACTIVITY_OUT = "sid string, call_out string, alert_time long"
+INACTIVITY_STATE = "last_time long"
+
+
+def inactivity_timer(gap: int):
+    """Processor with an event-time timer per key: every call re-arms the timer at its time plus
+    ``gap``; a timer that passes (the watermark goes beyond it, or a later call of the key comes
+    after it) raises an alert at the timer's time."""
+
+    def process(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        out = []
+        if state.hasTimedOut:
+            last = state.get[0]
+            out.append((key[0], key[1], int(last) + gap))
+            state.remove()
+        else:
+            last = state.get[0] if state.exists else None
+            rows = pd.concat(list(batches)).sort_values(["call_time", "seq"])
+            for t in rows["call_time"]:
+                t = int(t)
+                if last is not None and t > last + gap:
+                    out.append((key[0], key[1], last + gap))
+                last = t if last is None else max(last, t)
+            if last + gap <= state.getCurrentWatermarkMs():
+                # the timer is already due (the key's rows came in behind the watermark)
+                out.append((key[0], key[1], last + gap))
+                state.remove()
+            else:
+                state.update((last,))
+                state.setTimeoutTimestamp(last + gap)
+        yield pd.DataFrame(out, columns=["sid", "call_out", "alert_time"])
+
+    return process
