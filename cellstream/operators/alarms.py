@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,13 +65,17 @@ def failure_alarm(df: DataFrame, key: str, time: str, order: Sequence[str], bloc
 
     out_schema = T.StructType([T.StructField(key, T.StringType()), T.StructField(name, T.LongType())])
 
-    def per_run(pdf: pd.DataFrame) -> pd.DataFrame:
-        times = np.sort(pdf[time].to_numpy(dtype="int64"))
+    import pyarrow as pa
+
+    from cellstream.operators.udfs import sorted_groups
+
+    def per_run(group_key, rows):
+        times = np.sort(rows.column(time).to_numpy())
         deadlines = _chain_deadlines(times, gap)
-        end = pdf["_end_time"].iloc[0]
+        end = rows.column("_end_time")[0].as_py()
         # Every deadline but the last fired on a later failure; the last needs the run's end.
-        fire_last = pd.isna(end) or int(end) >= int(deadlines[-1])
-        kept = deadlines if fire_last else deadlines[:-1]
-        return pd.DataFrame({key: pdf[key].iloc[0], name: kept})
+        kept = deadlines if end is None or end >= int(deadlines[-1]) else deadlines[:-1]
+        return pa.table({key: pa.array([group_key[0].as_py()] * len(kept), pa.string()),
+                         name: pa.array(kept, pa.int64())})
 
-    return runs.groupBy(key, "_run").applyInPandas(per_run, out_schema)
+    return sorted_groups(runs, [key, "_run"], [time], per_run, out_schema)

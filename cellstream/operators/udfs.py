@@ -17,20 +17,71 @@ from pyspark.sql import types as T
 from cellstream.operators.lateness import assign_windows
 
 
+def sorted_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str], fn: Callable, schema,
+                  partitions: int | None = None) -> DataFrame:
+    """Call ``fn(key, rows)`` once per group of ``keys`` with all of the group's rows in ``order``.
+
+    Rows are hash-partitioned by ``keys`` and sorted inside each partition, and one Python task per
+    partition walks the Arrow batches, cutting them where the key changes; a group running across
+    a batch boundary is carried into the next batch.  ``rows`` is a ``pyarrow.Table`` and ``fn``
+    returns a ``pyarrow.Table`` (or ``None``) of ``schema``.  Only one group's rows are held at a
+    time, and there is no per-group round trip between the JVM and Python.
+    """
+    import pyarrow as pa
+
+    keys = list(keys)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = df.repartition(n, *keys).sortWithinPartitions(*keys, *order)
+
+    def boundaries(tbl):
+        import numpy as np
+
+        if tbl.num_rows == 0:
+            return np.zeros(0, dtype=bool)
+        change = np.zeros(tbl.num_rows, dtype=bool)
+        change[0] = True
+        for k in keys:
+            col = tbl.column(k).to_pandas()
+            prev = col.shift()
+            diff = (col != prev) & ~(col.isna() & prev.isna())
+            change |= diff.to_numpy(dtype=bool)
+        change[0] = True
+        return change
+
+    def run(batches):
+        carry = None
+        for b in batches:
+            tbl = pa.Table.from_batches([b])
+            if carry is not None:
+                tbl = pa.concat_tables([carry, tbl])
+            starts = boundaries(tbl).nonzero()[0].tolist()
+            if not starts:
+                continue
+            ends = starts[1:] + [tbl.num_rows]
+            for a, z in list(zip(starts, ends))[:-1]:
+                part = tbl.slice(a, z - a)
+                out = fn(tuple(part.column(k)[0] for k in keys), part)
+                if out is not None and out.num_rows:
+                    yield from out.to_batches()
+            carry = tbl.slice(starts[-1])
+        if carry is not None and carry.num_rows:
+            out = fn(tuple(carry.column(k)[0] for k in keys), carry)
+            if out is not None and out.num_rows:
+                yield from out.to_batches()
+
+    return ordered.mapInArrow(run, schema)
+
+
 def window_process(df: DataFrame, keys: Sequence[str], time: str, size: int, slide: int,
                    fn: Callable, schema: T.StructType | str) -> DataFrame:
     """Call ``fn(key, rows)`` once per key and window with every row of that window.
 
     ``key`` is a tuple of Arrow scalars ``(*keys, window_start, window_end)`` and ``rows`` a
-    ``pyarrow.Table``; ``fn`` returns a ``pyarrow.Table`` of ``schema``.  A window holds a bounded
-    stretch of time, which bounds what one call receives for a steady input rate.  The rows are
-    hash-partitioned on the key and window explicitly so the Python stage keeps the configured
-    parallelism instead of being merged into few tasks.
+    ``pyarrow.Table`` in time order; ``fn`` returns a ``pyarrow.Table`` of ``schema``.  A window
+    holds a bounded stretch of time, which bounds what one call receives for a steady input rate.
     """
     w = assign_windows(df, time, size, slide).drop("k")
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    w = w.repartition(parts, *keys, "window_start")
-    return w.groupBy(*keys, "window_start", "window_end").applyInArrow(fn, schema)
+    return sorted_groups(w, [*keys, "window_start", "window_end"], [time], fn, schema)
 
 
 def map_rows(df: DataFrame, fn: Callable[[pd.DataFrame, object], pd.DataFrame], schema: T.StructType | str,
@@ -55,43 +106,43 @@ def map_rows(df: DataFrame, fn: Callable[[pd.DataFrame, object], pd.DataFrame],
 
 
 def window_udaf(df: DataFrame, keys: Sequence[str], time: str, size: int, slide: int,
-                zero: Callable[[], object], add_rows: Callable[[object, pd.DataFrame], object],
-                merge: Callable[[object, object], object], finish: Callable[[object], dict],
-                out_schema: T.StructType | str) -> DataFrame:
-    """A user-defined mergeable aggregate per key and time window.
-
-    ``zero()`` makes an empty state, ``add_rows(state, rows)`` folds a pandas chunk of one group's
-    rows into it, ``merge(a, b)`` combines two states and ``finish(state)`` returns the output
-    fields as a dict.  Each task folds its own rows into one partial state per group (so a busy
-    key and window costs one partial per task), the partials are shuffled by group and merged.
-    ``out_schema`` lists the keys, ``window_start``, ``window_end`` and the finished fields.
+                add: Callable[[pd.core.groupby.DataFrameGroupBy], pd.DataFrame],
+                merge: Callable[[pd.core.groupby.DataFrameGroupBy], pd.DataFrame],
+                finish: Callable[[pd.DataFrame], pd.DataFrame],
+                state_schema: Sequence[T.StructField], out_schema: T.StructType | str) -> DataFrame:
+    """A user-defined mergeable aggregate per key and time window, vectorised with pandas.
+
+    ``add(groups)`` turns a pandas group-by over raw rows into one partial state row per group
+    (columns of ``state_schema``); ``merge(groups)`` combines a group-by over partial states in
+    the same way; ``finish(states)`` maps merged states to the output columns.  Each task reduces
+    its rows to one partial per group and Arrow batch (so a busy key and window costs a few
+    partials per task), the partials are shuffled by group and merged in one vectorised pass per
+    task.  The zero of the aggregate is the empty group-by; ``out_schema`` lists the keys,
+    ``window_start``, ``window_end`` and the finished fields.
     """
-    import pickle
-
     group = [*keys, "window_start", "window_end"]
     w = assign_windows(df, time, size, slide).drop("k")
-    partial_schema = T.StructType([*[f for f in w.schema.fields if f.name in group],
-                                   T.StructField("_state", T.BinaryType())])
+    key_fields = [f for f in w.schema.fields if f.name in group]
+    partial_schema = T.StructType([*key_fields, *state_schema])
+    state_cols = [f.name for f in state_schema]
 
     def partials(batches):
-        acc: dict = {}
         for pdf in batches:
-            for gkey, rows in pdf.groupby(group, sort=False, dropna=False):
-                gkey = gkey if isinstance(gkey, tuple) else (gkey,)
-                acc[gkey] = add_rows(acc.get(gkey, zero()), rows)
-        if acc:
-            yield pd.DataFrame([(*k, pickle.dumps(s)) for k, s in acc.items()], columns=[*group, "_state"])
-
-    def combine(pdf: pd.DataFrame) -> pd.DataFrame:
-        state = zero()
-        for blob in pdf["_state"]:
-            state = merge(state, pickle.loads(blob))
-        row = {c: pdf[c].iloc[0] for c in group}
-        row.update(finish(state))
-        return pd.DataFrame([row])
+            if len(pdf):
+                st = add(pdf.groupby(group, sort=False, dropna=False)).reset_index()
+                yield st[[*group, *state_cols]]
+
+    def combine(batches):
+        frames = [b for b in batches if len(b)]
+        if not frames:
+            return
+        allp = pd.concat(frames, ignore_index=True)
+        merged = merge(allp.groupby(group, sort=False, dropna=False)).reset_index()
+        yield finish(merged)
 
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parts = w.mapInPandas(partials, partial_schema)
-    return parts.groupBy(*group).applyInPandas(combine, out_schema)
+    return parts.repartition(n, *group).mapInPandas(combine, out_schema)
 
 
 def keyed_process(df: DataFrame, keys: Sequence[str], processor: Callable, out_schema: str, state_schema: str,

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cellstream.operators.udfs import map_rows, window_udaf
 from cellstream.plans.calls import calls
@@ -66,27 +67,24 @@ def map_rows_udf(spark: SparkSession, data_dir: str) -> DataFrame:
     return map_rows(df, call_legs, LEGS_SCHEMA, resource=number_plan)
 
 
-def _zero():
-    return (0, 0, None)
+# A user aggregate of successful calls: how many, total seconds and the longest.  The partial
+# state is (calls, total, top); merging sums counts and totals and keeps the larger top.
+UDAF_STATE = [T.StructField("calls", T.LongType()), T.StructField("total", T.LongType()),
+              T.StructField("top", T.LongType())]
 
 
-def _add(state, rows: pd.DataFrame):
-    n, total, top = state
-    d = rows["duration"].dropna()
-    if len(d):
-        m = int(d.max())
-        top = m if top is None else max(top, m)
-    return (n + len(rows), total + int(d.sum()), top)
+def _add(groups):
+    return groups.agg(calls=("duration", "size"), total=("duration", "sum"), top=("duration", "max"))
 
 
-def _merge(a, b):
-    tops = [x for x in (a[2], b[2]) if x is not None]
-    return (a[0] + b[0], a[1] + b[1], max(tops) if tops else None)
+def _merge(groups):
+    return groups.agg(calls=("calls", "sum"), total=("total", "sum"), top=("top", "max"))
 
 
-def _finish(state):
-    n, total, top = state
-    return {"calls": n, "total_duration": total, "max_duration": top}
+def _finish(states: pd.DataFrame) -> pd.DataFrame:
+    return pd.DataFrame({"sid": states["sid"], "window_start": states["window_start"],
+                         "window_end": states["window_end"], "calls": states["calls"],
+                         "total_duration": states["total"], "max_duration": states["top"]})
 
 
 def window_udaf_job(spark: SparkSession, data_dir: str, size: int = 10000, slide: int = 5000) -> DataFrame:
@@ -95,4 +93,4 @@ def window_udaf_job(spark: SparkSession, data_dir: str, size: int = 10000, slide
     df = calls(spark, data_dir).filter(F.col("call_type") == "success").select("sid", "call_time", "duration")
     schema = ("sid string, window_start long, window_end long, calls long, total_duration long, "
               "max_duration long")
-    return window_udaf(df, ["sid"], "call_time", size, slide, _zero, _add, _merge, _finish, schema)
+    return window_udaf(df, ["sid"], "call_time", size, slide, _add, _merge, _finish, UDAF_STATE, schema)

@@ -258,16 +258,17 @@ def greedy_pattern_stream(spark: SparkSession, source: str, checkpoint: str, tar
 
 
 def inactivity_alert_stream(spark: SparkSession, source: str, checkpoint: str, target: str, gap: int = 5000,
-                            delay: str = "3 seconds", files_per_batch: int = 1) -> DataFrame:
+                            delay: str = "3 seconds", files_per_batch: int = 1, buckets: int = 64) -> DataFrame:
     """User logic with keyed state and an event-time timer per (station, caller): alert when the
     caller makes no further call within ``gap`` ms.  Timers fire as the watermark (highest call
     time minus ``delay``) passes them."""
     from cellstream.operators.udfs import keyed_process
-    from cellstream.streaming.state import INACTIVITY_OUT, INACTIVITY_STATE, inactivity_timer
+    from cellstream.streaming.state import INACTIVITY_OUT, INACTIVITY_STATE, inactivity_timers
 
     rows = (stream_table(spark, source, "call_log", files_per_batch)
-            .select("sid", "call_out", "call_time", "seq", F.timestamp_millis("call_time").alias("event_ts")))
-    alerts = keyed_process(rows, ["sid", "call_out"], inactivity_timer(gap), INACTIVITY_OUT, INACTIVITY_STATE,
+            .select("sid", "call_out", "call_time", "seq", F.timestamp_millis("call_time").alias("event_ts"),
+                    F.pmod(F.xxhash64("call_out"), F.lit(buckets)).alias("_bucket")))
+    alerts = keyed_process(rows, ["sid", "_bucket"], inactivity_timers(gap), INACTIVITY_OUT, INACTIVITY_STATE,
                            event_time="event_ts", delay=delay)
     run_available(alerts, checkpoint, sinks.batch_writer(target), output_mode="append")
     schema = T.StructType([T.StructField("sid", T.StringType()), T.StructField("call_out", T.StringType()),

@@ -78,35 +78,40 @@ def greedy_pattern(lo: int = 2, hi: int = 3):
 
 
 INACTIVITY_OUT = "sid string, call_out string, alert_time long"
-INACTIVITY_STATE = "last_time long"
+INACTIVITY_STATE = "callers array<string>, last_times array<long>"
 
 
-def inactivity_timer(gap: int):
-    """Processor with an event-time timer per key: every call re-arms the timer at its time plus
-    ``gap``; a timer that passes (the watermark goes beyond it, or a later call of the key comes
-    after it) raises an alert at the timer's time."""
+def inactivity_timers(gap: int):
+    """Processor with one event-time timer per caller: every call re-arms its caller's timer at
+    the call time plus ``gap``; a timer that passes (the watermark goes beyond it, or a later call
+    of the caller comes after it) raises an alert at the timer's time.
+
+    A group is a station and a hash bucket of callers, so a busy station spreads over many groups
+    while each group holds the timers of its callers; the group's event-time timeout is set to the
+    earliest pending caller timer."""
 
     def process(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        last: dict = {}
+        if state.exists:
+            callers, times = state.get
+            last = {c: int(t) for c, t in zip(callers, times)}
         out = []
-        if state.hasTimedOut:
-            last = state.get[0]
-            out.append((key[0], key[1], int(last) + gap))
-            state.remove()
-        else:
-            last = state.get[0] if state.exists else None
+        if not state.hasTimedOut:
             rows = pd.concat(list(batches)).sort_values(["call_time", "seq"])
-            for t in rows["call_time"]:
+            for c, t in zip(rows["call_out"], rows["call_time"]):
                 t = int(t)
-                if last is not None and t > last + gap:
-                    out.append((key[0], key[1], last + gap))
-                last = t if last is None else max(last, t)
-            if last + gap <= state.getCurrentWatermarkMs():
-                # the timer is already due (the key's rows came in behind the watermark)
-                out.append((key[0], key[1], last + gap))
-                state.remove()
-            else:
-                state.update((last,))
-                state.setTimeoutTimestamp(last + gap)
+                prev = last.get(c)
+                if prev is not None and t > prev + gap:
+                    out.append((key[0], c, prev + gap))
+                last[c] = t if prev is None else max(prev, t)
+        wm = state.getCurrentWatermarkMs()
+        for c in [c for c, t in last.items() if t + gap <= wm]:
+            out.append((key[0], c, last.pop(c) + gap))
+        if last:
+            state.update((list(last), list(last.values())))
+            state.setTimeoutTimestamp(min(last.values()) + gap)
+        else:
+            state.remove()
         yield pd.DataFrame(out, columns=["sid", "call_out", "alert_time"])
 
     return process
