@@ -18,6 +18,12 @@ def is_success(col: str = "call_type") -> Column:
     return F.coalesce(F.col(col) == F.lit(SUCCESS), F.lit(False))
 
 
+def success_only(col: str = "call_type") -> Column:
+    """Filter condition for successful calls.  A plain equality (null rows drop out of a filter
+    anyway), so Spark can push it into the Parquet scan."""
+    return F.col(col) == F.lit(SUCCESS)
+
+
 def is_type(value: str, col: str = "call_type") -> Column:
     return F.coalesce(F.col(col) == F.lit(value), F.lit(False))
 

@@ -67,14 +67,21 @@ class Indexed:
 
 
 def index_events(df: DataFrame, key: str, order: Sequence[str], block: Column, id_col: str,
-                 classes: dict[str, Column], time_col: str | None = None) -> Indexed:
-    """Positions and per-class running counts of every event of each key."""
+                 classes: dict[str, Column], time_col: str | None = None, materialize: bool = True) -> Indexed:
+    """Positions and per-class running counts of every event of each key.
+
+    Pattern steps join the index several times, so by default it is written once under the
+    checkpoint root and every step reads that table instead of recomputing the scan."""
     base = df.select(key, *dict.fromkeys([id_col, *order, *([time_col] if time_col else [])]),
                      *[pred.alias(f"is_{c}") for c, pred in classes.items()])
     aggs = {POS: ("count", F.lit(1))}
     for c in classes:
         aggs[f"n_{c}"] = ("count", F.when(F.col(f"is_{c}"), F.lit(1)))
     ranked = scan.running(base, [key], [F.col(c) for c in order], block, aggs)
+    if materialize:
+        from cellstream.session import materialize as write_once
+
+        ranked = write_once(ranked, "pattern-index")
     return Indexed(ranked, key, id_col, time_col, dict(classes))
 
 
@@ -189,16 +196,18 @@ def pattern_until(ix: Indexed, a: str, stop: str) -> DataFrame:
     return upto.select(ix.key, F.explode(suffixes).alias("start_ids"))
 
 
-def login_triples(ix: Indexed, fail: str, within: int) -> DataFrame:
-    """Three adjacent events of class ``fail`` with last time minus first time below ``within``."""
-    first = ix.of_class(fail, "f").select(ix.key, "f_id", "f_pos", "f_time")
-    out = first
-    for step, alias in ((1, "s"), (2, "t")):
-        nxt = ix.at_position(alias).filter(F.col(f"{alias}_is_{fail}")).select(
-            F.col(ix.key).alias(f"{alias}_key"), f"{alias}_pos", f"{alias}_id", f"{alias}_time")
-        out = out.join(nxt, [out[ix.key] == nxt[f"{alias}_key"],
-                             out["f_pos"] + F.lit(step) == nxt[f"{alias}_pos"]]).drop(f"{alias}_key")
-    return out.filter(F.col("t_time") - F.col("f_time") < F.lit(within))
+def adjacent_triples(df: DataFrame, key: str, order: Sequence[str], block: Column, id_col: str, time_col: str,
+                     is_match: Column, within: int) -> DataFrame:
+    """Three adjacent events of a key (in ``order``) all passing ``is_match``, with last time minus
+    first time below ``within``.  One balanced neighbour scan finds the next two events of every
+    event; columns ``f_id, s_id, t_id, f_time, t_time``."""
+    base = df.select(key, *dict.fromkeys([id_col, *order, time_col]), F.coalesce(is_match, F.lit(False)).alias("_m"))
+    out = scan.neighbours(base, [key], [F.col(c) for c in order], block, [id_col, time_col, "_m"], lead=2)
+    hit = F.col("_m") & F.coalesce(F.col("_next1._m"), F.lit(False)) & F.coalesce(F.col("_next2._m"), F.lit(False))
+    return (out.filter(hit & (F.col(f"_next2.{time_col}") - F.col(time_col) < F.lit(within)))
+            .select(key, F.col(id_col).alias("f_id"), F.col(f"_next1.{id_col}").alias("s_id"),
+                    F.col(f"_next2.{id_col}").alias("t_id"), F.col(time_col).alias("f_time"),
+                    F.col(f"_next2.{time_col}").alias("t_time")))
 
 
 def login_relaxed(ix: Indexed, fail: str, within: int) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellstream.functions.calls import FAIL, is_success, is_type
+from cellstream.functions.calls import FAIL, is_success, is_type, success_only
 from cellstream.functions.timefmt import format_epoch_ms, hour_start_ms
 from cellstream.functions.windows import floor_div
 from cellstream.operators import aggregates, alarms, joins, running, transforms
@@ -32,7 +32,7 @@ def calls(spark: SparkSession, data_dir: str) -> DataFrame:
 def call_total_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total seconds of successful calls per station."""
     df = calls(spark, data_dir)
-    return aggregates.group_sum(df, ["sid"], "duration", where=is_success(), name="total_duration")
+    return aggregates.group_sum(df, ["sid"], "duration", where=success_only(), name="total_duration")
 
 
 CALL_TOTAL_BY_STATION_SQL = """
@@ -51,7 +51,7 @@ CALL_COUNT_BY_STATION_SQL = "SELECT sid, count(*) AS log_count FROM call_log GRO
 
 def running_duration_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each successful call in arrival order, the station's successful seconds so far."""
-    df = calls(spark, data_dir).filter(is_success()).select("sid", "seq", "arrival_time", "duration")
+    df = calls(spark, data_dir).filter(success_only()).select("sid", "seq", "arrival_time", "duration")
     out = running.running_total(df, ["sid"], "duration", ARRIVAL, arrival_block())
     return out.select("sid", "seq", "running_total")
 
@@ -65,7 +65,7 @@ FROM call_log WHERE call_type = 'success'
 
 def call_total_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retract/add changelog of the per-station success total in arrival order."""
-    df = calls(spark, data_dir).filter(is_success()).select("sid", "seq", "arrival_time", "duration")
+    df = calls(spark, data_dir).filter(success_only()).select("sid", "seq", "arrival_time", "duration")
     out = running.changelog(df, ["sid"], "duration", ARRIVAL, arrival_block())
     return out.select("sid", "seq", "total", "is_add")
 
@@ -189,7 +189,7 @@ def failed_call_side_output(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def call_span_format(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start and end of every successful call as ``yyyy-MM-dd HH:mm:ss`` text (UTC)."""
-    df = calls(spark, data_dir).filter(is_success())
+    df = calls(spark, data_dir).filter(success_only())
     end = F.col("call_time") + F.col("duration") * F.lit(1000)
     return df.select("seq", "sid", "call_out", "call_in",
                      format_epoch_ms(F.col("call_time")).alias("start_text"),
@@ -206,7 +206,7 @@ FROM call_log WHERE call_type = 'success'
 
 def caller_name_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful calls with caller and callee numbers replaced by phone-book names."""
-    df = calls(spark, data_dir).filter(is_success())
+    df = calls(spark, data_dir).filter(success_only())
     book = read_table(spark, data_dir, "phone_book")
     out = joins.lookup_replace(df, book, ["call_out", "call_in"], "phone_number", "name")
     return out.select("seq", "sid", "call_out", "call_in", "call_type", "call_time", "duration")

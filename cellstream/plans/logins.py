@@ -31,8 +31,9 @@ def _out(df: DataFrame) -> DataFrame:
 
 def login_three_failures(spark: SparkSession, data_dir: str, within: int = 10) -> DataFrame:
     """Three adjacent failed logins of one user with last minus first time below ``within`` s."""
-    ix = index_logins(read_table(spark, data_dir, "login_events"))
-    return _out(patterns.login_triples(ix, "fail", within))
+    df = read_table(spark, data_dir, "login_events").filter(F.col("user_name").isNotNull())
+    return _out(patterns.adjacent_triples(df, "user_name", ORDER, floor_div(F.col("event_time"), BLOCK_S), "id",
+                                          "event_time", F.col("event_type") == F.lit(FAIL), within))
 
 
 LOGIN_THREE_FAILURES_SQL = """

@@ -12,9 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellstream.functions.calls import is_success
+from cellstream.functions.calls import success_only
 from cellstream.operators import lateness
-from cellstream.operators.lateness import assign_windows
 from cellstream.operators.windows import (WINDOW_COLS, arrival_window_count, event_window_agg,
                                           kept_in_windows, longest_record, unpack_longest)
 from cellstream.plans.calls import ARRIVAL, calls
@@ -42,7 +41,7 @@ def tumbling_duration_sum(spark: SparkSession, data_dir: str, size: int = 5000,
     """Successful call seconds per station in tumbling event-time windows, expressed in SQL over a
     view of the calls that the watermark kept."""
     df = calls(spark, data_dir)
-    cand = df.filter(is_success()).select("sid", "call_time", "duration", *ARRIVAL)
+    cand = df.filter(success_only()).select("sid", "call_time", "duration", *ARRIVAL)
     kept = kept_in_windows(cand, df, "call_time", ARRIVAL, size, size,
                            {"_closed": lateness.watermark_offset(size, delay)})
     view = f"kept_calls_{abs(hash((data_dir, size, delay))) % 10**8}"
@@ -65,7 +64,7 @@ def sliding_duration_sum(spark: SparkSession, data_dir: str, size: int = 10000,
                          delay: int = 3000) -> DataFrame:
     """Successful call seconds per station over sliding event-time windows under a watermark."""
     df = calls(spark, data_dir)
-    cand = df.filter(is_success()).select("sid", "call_time", "duration", *ARRIVAL)
+    cand = df.filter(success_only()).select("sid", "call_time", "duration", *ARRIVAL)
     return event_window_agg(cand, df, ["sid"], "call_time", ARRIVAL, size, slide,
                             lateness.watermark_offset(size, delay), [F.sum("duration").alias("total_duration")])
 
@@ -82,7 +81,7 @@ FROM b WHERE (mx IS NULL OR mx - 3000 < ws + 10000 - 1) AND call_type = 'success
 
 def _longest(spark: SparkSession, data_dir: str, size: int, slide: int, close_offset: int) -> DataFrame:
     df = calls(spark, data_dir)
-    cand = (df.filter(is_success() & F.col("duration").isNotNull())
+    cand = (df.filter(success_only() & F.col("duration").isNotNull())
             .select("sid", "call_time", "duration", "call_out", "call_in", *ARRIVAL))
     agg = event_window_agg(cand, df, ["sid"], "call_time", ARRIVAL, size, slide, close_offset,
                            [longest_record("duration", ARRIVAL, WINNER)])

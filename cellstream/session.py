@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for.  AQE re-plans joins from measured shuffle sizes (so a side
 # is broadcast only once its real size is known) and splits skewed join partitions.
@@ -57,3 +57,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder name under the shared checkpoint root (not created here)."""
     return os.path.join(checkpoint_root(spark), f"cellstream-{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint root and read it back.
+
+    Used where one intermediate result feeds several branches of a plan: the branches then scan
+    the written table (with column pruning) instead of each recomputing its shuffles, and the
+    lineage is cut, so a lost executor does not force recomputation from the source."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

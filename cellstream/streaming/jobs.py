@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cellstream.functions.calls import is_success
+from cellstream.functions.calls import success_only
 from cellstream.operators.aggregates import tokenize
-from cellstream.sources.schemas import CALL_RECORD, TEXT_LINES
+from cellstream.sources.schemas import CALL_RECORD
 from cellstream.sources.tables import stream_table
 from cellstream.streaming import sinks
 
@@ -67,7 +67,7 @@ def upgraded_word_count(spark: SparkSession, source: str, checkpoint: str, targe
 
 def station_totals(calls: DataFrame) -> DataFrame:
     """Running success seconds per station over a stream of call records."""
-    return calls.filter(is_success()).groupBy("sid").agg(F.sum("duration").alias("total_duration"))
+    return calls.filter(success_only()).groupBy("sid").agg(F.sum("duration").alias("total_duration"))
 
 
 def resumable_station_totals(spark: SparkSession, source: str, checkpoint: str, target: str,
@@ -78,9 +78,6 @@ def resumable_station_totals(spark: SparkSession, source: str, checkpoint: str,
     return sinks.latest_by_key(spark, target, ["sid"], ["total_duration"])
 
 
-__all__ = ["TEXT_LINES", "run_available", "word_counts", "stream_word_count", "upgraded_word_count",
-           "resumable_station_totals", "station_totals", "text_line_stream"]
-
 
 def call_feed_ingest(spark: SparkSession, folder: str, checkpoint: str, target: str, quarantine: str,
                      files_per_batch: int = 1) -> DataFrame:

@@ -176,7 +176,11 @@ def test_login_patterns(spark):
         df = spark.createDataFrame([(i, u, t, base + s) for i, u, t, s in rs],
                                    "id long, user_name string, event_type string, event_time long")
         ix = index_logins(df)
-        strict = sorted((r.f_id, r.s_id, r.t_id) for r in patterns.login_triples(ix, "fail", 10).collect())
+        blk = floor_div(F.col("event_time"), 2)
+        trip = patterns.adjacent_triples(df.filter(F.col("user_name").isNotNull()), "user_name",
+                                         ["event_time", "id"], blk, "id", "event_time",
+                                         F.col("event_type") == "fail", 10)
+        strict = sorted((r.f_id, r.s_id, r.t_id) for r in trip.collect())
         relaxed = sorted((r.f_id, r.s_id, r.t_id) for r in patterns.login_relaxed(ix, "fail", 10).collect())
         return strict, relaxed
 
