@@ -17,10 +17,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellstream.functions.windows import floor_div, last_window_index, window_indexes
+from cellstream.operators import scan
 
 ARRIVAL = "_arrival"
 
@@ -31,22 +32,22 @@ def arrival_key(cols: Sequence[str]) -> Column:
 
 
 def first_reach_table(df: DataFrame, time: str, arrival: Sequence[str], slide: int, offset: int,
-                      needed: DataFrame, name: str) -> DataFrame:
+                      needed: DataFrame, name: str, slots_per_block: int = 4096) -> DataFrame:
     """``(k, name)``: earliest arrival key of a row with ``time >= k * slide + offset``.
 
     ``needed`` holds a column ``k`` with the window indexes to answer; the table has one row per
-    index in ``needed``.
+    index in ``needed``.  The suffix minimum runs as a balanced scan over blocks of
+    ``slots_per_block`` indexes, so even a slot table spanning years is split across tasks.
     """
     slot = floor_div(F.col(time) - F.lit(offset), slide)
     marks = (df.select(slot.alias("k"), arrival_key(arrival).alias("_m"))
              .groupBy("k").agg(F.min("_m").alias("_m")))
     asks = needed.select("k").distinct().withColumn("_ask", F.lit(True))
-    both = (marks.join(asks, "k", "full_outer"))
-    # One row per populated slot or asked window: small, so a single ordered scan is fine.
-    suffix = Window.orderBy(F.col("k").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (both.withColumn(name, F.min("_m").over(suffix))
-            .filter(F.col("_ask").isNotNull())
-            .select("k", name))
+    both = marks.join(asks, "k", "full_outer")
+    # Scanning from the latest index down, the running minimum is the suffix minimum.
+    desc_block = -floor_div(F.col("k"), slots_per_block)
+    out = scan.running(both, [], [F.col("k").desc()], desc_block, {name: ("min", F.col("_m"))})
+    return out.filter(F.col("_ask").isNotNull()).select("k", name)
 
 
 def assign_windows(df: DataFrame, time: str, size: int, slide: int) -> DataFrame:

@@ -59,3 +59,27 @@ def dedup_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep one row per key.  Copies are collapsed inside each task before the shuffle, so a
     record replayed many times costs one row of shuffle per task."""
     return df.dropDuplicates(list(keys))
+
+
+def project_rename(df: DataFrame, mapping: dict[str, str | Column]) -> DataFrame:
+    """Select columns under new names; a value may be a column name or any expression (a
+    constant with ``F.lit``, for instance)."""
+    return df.select(*[(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in mapping.items()])
+
+
+def sql_over(spark, sql: str, **frames: DataFrame) -> DataFrame:
+    """Run Spark SQL over DataFrames registered under the given names; works the same for batch
+    and streaming DataFrames (a streaming input gives a streaming result)."""
+    for name, frame in frames.items():
+        frame.createOrReplaceTempView(name)
+    return spark.sql(sql)
+
+
+def format_records(df: DataFrame, template: str, cols: Sequence[str | Column], name: str = "line") -> DataFrame:
+    """Report lines from a ``printf``-style template, e.g. ``"%s called %s for %d s"``."""
+    return df.select(F.format_string(template, *[F.col(c) if isinstance(c, str) else c for c in cols]).alias(name))
+
+
+def with_load_time(df: DataFrame, name: str = "last_refresh_time", now: Column | None = None) -> DataFrame:
+    """Append the local load time (or the given ``now``) to every row."""
+    return df.withColumn(name, now if now is not None else F.localtimestamp())

@@ -271,3 +271,16 @@ def inactivity_alert_stream(spark: SparkSession, source: str, checkpoint: str, t
     schema = T.StructType([T.StructField("sid", T.StringType()), T.StructField("call_out", T.StringType()),
                            T.StructField("alert_time", T.LongType())])
     return sinks.all_batches(spark, target, schema).drop(sinks.BATCH)
+
+
+def station_window_counts(spark: SparkSession, source: str, checkpoint: str, target: str, size: str = "5 seconds",
+                          slide: str | None = None, delay: str = "3 seconds", files_per_batch: int = 1) -> DataFrame:
+    """Calls per station and event-time window on a live call stream with Spark's watermark;
+    every batch upserts the changed windows into ``target``.  Returns the current counts."""
+    from cellstream.streaming.windows import event_window_stream
+
+    calls = stream_table(spark, source, "call_log", files_per_batch).withColumn(
+        "event_ts", F.timestamp_millis("call_time"))
+    counts = event_window_stream(calls, ["sid"], "event_ts", size, slide, delay, [F.count(F.lit(1)).alias("call_count")])
+    run_available(counts, checkpoint, sinks.batch_writer(target))
+    return sinks.latest_by_key(spark, target, ["sid", "window_start", "window_end"], ["call_count"])

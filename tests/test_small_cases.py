@@ -195,3 +195,20 @@ def test_split_select_rejects_unknown_label(spark):
     assert transforms.select_label(df, "Success").count() == 6
     with pytest.raises(ValueError):
         transforms.select_label(df, "No Success")
+
+
+def test_csv_scan_and_report_lines(spark, tmp_path):
+    from cellstream.operators.transforms import format_records, project_rename, sql_over
+    from cellstream.sources.files import csv_scan
+    from cellstream.sources.schemas import CALL_RECORD
+
+    path = tmp_path / "calls.csv"
+    path.write_text("s1,A,X,success,1000,10\ns2,B,\"Y\",fail,2000,0\n")
+    df = csv_scan(spark, str(path), CALL_RECORD)
+    assert sorted(r.call_in for r in df.collect()) == ["X", '"Y"']  # no quoting
+    lines = format_records(df.orderBy("sid"), "%s called %s for %d s", ["call_out", "call_in", "duration"])
+    assert [r.line for r in lines.collect()] == ["A called X for 10 s", 'B called "Y" for 0 s']
+    proj = project_rename(df, {"station": "sid", "kind": F.lit("call")})
+    assert proj.columns == ["station", "kind"]
+    out = sql_over(spark, "SELECT sid, sum(duration) AS s FROM c GROUP BY sid", c=df)
+    assert sorted((r.sid, r.s) for r in out.collect()) == [("s1", 10), ("s2", 0)]
