@@ -205,7 +205,7 @@ def test_csv_scan_and_report_lines(spark, tmp_path):
     path = tmp_path / "calls.csv"
     path.write_text("s1,A,X,success,1000,10\ns2,B,\"Y\",fail,2000,0\n")
     df = csv_scan(spark, str(path), CALL_RECORD)
-    assert sorted(r.call_in for r in df.collect()) == ["X", '"Y"']  # no quoting
+    assert sorted(r.call_in for r in df.collect()) == sorted(["X", '"Y"'])  # no quoting
     lines = format_records(df.orderBy("sid"), "%s called %s for %d s", ["call_out", "call_in", "duration"])
     assert [r.line for r in lines.collect()] == ["A called X for 10 s", 'B called "Y" for 0 s']
     proj = project_rename(df, {"station": "sid", "kind": F.lit("call")})
