@@ -81,7 +81,9 @@ def declare_call_table(spark: SparkSession, lines: DataFrame, name: str) -> tupl
 def csv_call_total(spark: SparkSession, data_dir: str, lines: DataFrame | None = None) -> DataFrame:
     """Successful call seconds per station from the headerless feed, declared as a typed table.
 
-    Lines failing the schema are left out and stay available in the ``*_rejects`` view."""
+    ``lines`` are numbered feed lines, such as :func:`cellstream.sources.text.numbered_line_scan`
+    of a folder of call-log files; by default the ``call_feed`` table of ``data_dir``.  Lines failing
+    the schema are left out and stay available in the ``feed_calls_rejects`` view."""
     src = lines if lines is not None else feed_lines(spark, data_dir)
     table, _ = declare_call_table(spark, src, "feed_calls")
     return spark.sql(f"""

@@ -139,7 +139,7 @@ def _ids(df, names, cols=("start_ids", "next_ids")):
 SEQ = ["a1", "a2", "a12", "b11", "b12", "c3", "b13"]
 
 
-def test_pattern_rules_on_reference_sequence(spark):
+def test_pattern_rules_on_mixed_sequence(spark):
     ix = _ops(spark, SEQ)
     assert _ids(patterns.pattern_next(ix, "a", "c"), SEQ) == []
     assert _ids(patterns.pattern_followed_by(ix, "a", "c"), SEQ) == sorted(
