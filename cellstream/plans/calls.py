@@ -17,8 +17,12 @@ from cellstream.operators import aggregates, alarms, joins, running, transforms
 from cellstream.sources.tables import read_table
 
 ARRIVAL = ["arrival_time", "seq"]
-# Width of the time blocks that split one key's rows for balanced ordered scans (one minute).
+# Width of the time blocks that split one key's rows for balanced ordered scans.  Stations are few
+# and busy, so their blocks are one second (a station carrying a third of a very large day still
+# gives small blocks, and the carry table has stations x seconds rows); callers are many and
+# mostly quiet, so one minute keeps their carry table far smaller than the input.
 BLOCK_MS = 60_000
+STATION_BLOCK_MS = 1_000
 
 
 def arrival_block(block_ms: int = BLOCK_MS):
@@ -52,7 +56,7 @@ CALL_COUNT_BY_STATION_SQL = "SELECT sid, count(*) AS log_count FROM call_log GRO
 def running_duration_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each successful call in arrival order, the station's successful seconds so far."""
     df = calls(spark, data_dir).filter(success_only()).select("sid", "seq", "arrival_time", "duration")
-    out = running.running_total(df, ["sid"], "duration", ARRIVAL, arrival_block())
+    out = running.running_total(df, ["sid"], "duration", ARRIVAL, arrival_block(STATION_BLOCK_MS))
     return out.select("sid", "seq", "running_total")
 
 
@@ -66,7 +70,7 @@ FROM call_log WHERE call_type = 'success'
 def call_total_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retract/add changelog of the per-station success total in arrival order."""
     df = calls(spark, data_dir).filter(success_only()).select("sid", "seq", "arrival_time", "duration")
-    out = running.changelog(df, ["sid"], "duration", ARRIVAL, arrival_block())
+    out = running.changelog(df, ["sid"], "duration", ARRIVAL, arrival_block(STATION_BLOCK_MS))
     return out.select("sid", "seq", "total", "is_add")
 
 
@@ -116,7 +120,7 @@ def running_max_by_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station and row, the record of the longest call so far (earlier record on ties)."""
     df = (calls(spark, data_dir).filter(F.col("duration").isNotNull())
           .select("sid", "seq", "arrival_time", "call_out", "call_time", "duration"))
-    out = running.running_max_by(df, ["sid"], "duration", ARRIVAL, arrival_block(),
+    out = running.running_max_by(df, ["sid"], "duration", ARRIVAL, arrival_block(STATION_BLOCK_MS),
                                  carry=["seq", "call_out", "call_time", "duration"], prefix="held_")
     return out.select("sid", "seq", F.col("held_seq").alias("max_seq"), F.col("held_call_out").alias("call_out"),
                       F.col("held_call_time").alias("call_time"), F.col("held_duration").alias("duration"))
@@ -137,7 +141,7 @@ def running_max_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station and row, the largest duration so far with the station's first caller and time."""
     df = (calls(spark, data_dir).filter(F.col("duration").isNotNull())
           .select("sid", "seq", "arrival_time", "call_out", "call_time", "duration"))
-    out = running.running_max_first(df, ["sid"], "duration", ARRIVAL, arrival_block(),
+    out = running.running_max_first(df, ["sid"], "duration", ARRIVAL, arrival_block(STATION_BLOCK_MS),
                                     first=["call_out", "call_time"], max_name="max_duration")
     return out.select("sid", "seq", "max_duration", "first_call_out", "first_call_time")
 
