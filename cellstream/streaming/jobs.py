@@ -284,3 +284,16 @@ def station_window_counts(spark: SparkSession, source: str, checkpoint: str, tar
     counts = event_window_stream(calls, ["sid"], "event_ts", size, slide, delay, [F.count(F.lit(1)).alias("call_count")])
     run_available(counts, checkpoint, sinks.batch_writer(target))
     return sinks.latest_by_key(spark, target, ["sid", "window_start", "window_end"], ["call_count"])
+
+
+def dedup_stream(spark: SparkSession, source: str, checkpoint: str, target: str, keys: tuple[str, ...] = ("seq",),
+                 table: str = "call_log", files_per_batch: int = 1) -> DataFrame:
+    """Keep one row per key of records landing in ``source``, however far apart copies arrive.
+
+    Seen keys live in the query's state store (partitioned by key hash, so no key is hot) and
+    survive restarts with the checkpoint; each batch appends only first sightings to ``target``."""
+    from cellstream.sources.schemas import SCHEMAS
+
+    rows = stream_table(spark, source, table, files_per_batch).dropDuplicates(list(keys))
+    run_available(rows, checkpoint, sinks.batch_writer(target), output_mode="append")
+    return sinks.all_batches(spark, target, SCHEMAS[table]).drop(sinks.BATCH)
