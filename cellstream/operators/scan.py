@@ -27,23 +27,32 @@ def _agg(kind: str, col: Column) -> Column:
     return {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}[kind](col)
 
 
-def _join_on_keys(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "left") -> DataFrame:
-    """Join on ``cols`` treating null keys as equal; keeps the left side's key columns."""
+def _join_on_keys(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "left",
+                  null_keys: bool = False) -> DataFrame:
+    """Join on ``cols``; keeps the left side's key columns.
+
+    Plain equality lets the join reuse the hash partitioning the window already gave the left
+    side, so the large side is not shuffled again.  ``null_keys=True`` matches null keys too, at
+    the price of that second shuffle."""
     renamed = right
     for c in cols:
         renamed = renamed.withColumnRenamed(c, f"_r{c}")
-    cond = [left[c].eqNullSafe(renamed[f"_r{c}"]) for c in cols]
+    if null_keys:
+        cond = [left[c].eqNullSafe(renamed[f"_r{c}"]) for c in cols]
+    else:
+        cond = [left[c] == renamed[f"_r{c}"] for c in cols]
     out = left.join(renamed, cond, how)
     return out.drop(*[f"_r{c}" for c in cols])
 
 
 def running(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], block: Column,
-            aggs: dict[str, tuple[str, Column]], exclusive: bool = False) -> DataFrame:
+            aggs: dict[str, tuple[str, Column]], exclusive: bool = False, null_keys: bool = False) -> DataFrame:
     """Add one running aggregate column per entry of ``aggs`` (name -> (kind, expression)).
 
     ``kind`` is ``sum``, ``count``, ``max`` or ``min``; the frame is every earlier row of the key in
     ``order`` plus the current row (``exclusive=True`` leaves the current row out).  Nulls are
-    ignored as in SQL; a running sum over only nulls is null.
+    ignored as in SQL; a running sum over only nulls is null.  Keys must not be null unless
+    ``null_keys`` is set (null keys then form one group).
     """
     keys = list(keys)
     d = df.withColumn(BLK, block)
@@ -61,7 +70,7 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], b
         _agg("sum" if kind in ("sum", "count") else kind, F.col(f"_tot_{name}")).over(w_blk).alias(f"_pre_{name}")
         for name, (kind, _) in aggs.items()
     ])
-    out = _join_on_keys(d, carry, keys + [BLK])
+    out = _join_on_keys(d, carry, keys + [BLK], null_keys=null_keys)
     for name, (kind, _) in aggs.items():
         inner, pre = F.col(f"_in_{name}"), F.col(f"_pre_{name}")
         if kind == "count":
@@ -78,17 +87,17 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], b
 
 
 def rank(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], block: Column,
-         name: str = "rank") -> DataFrame:
+         name: str = "rank", null_keys: bool = False) -> DataFrame:
     """1-based position of each row within its key in ``order`` (ties broken arbitrarily)."""
-    return running(df, keys, order, block, {name: ("count", F.lit(1))})
+    return running(df, keys, order, block, {name: ("count", F.lit(1))}, null_keys=null_keys)
 
 
 def neighbours(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], block: Column,
-               cols: Sequence[str], lag: int = 0, lead: int = 0) -> DataFrame:
+               cols: Sequence[str], lag: int = 0, lead: int = 0, null_keys: bool = False) -> DataFrame:
     """Add the rows ``1..lag`` before and ``1..lead`` after each row of its key.
 
     Each neighbour is a struct of ``cols`` in a column named ``_prev{i}`` or ``_next{i}``, null
-    when the key has no such row.
+    when the key has no such row.  Keys must not be null unless ``null_keys`` is set.
     """
     keys = list(keys)
     d = df.withColumn(BLK, block)
@@ -121,7 +130,7 @@ def neighbours(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     if lag:
         sel.append(F.flatten(F.collect_list("_tail").over(w_blk.rowsBetween(-lag, -1))).alias("_before"))
     carry = edges.select(*carry_cols, *sel)
-    out = _join_on_keys(d, carry, carry_cols)
+    out = _join_on_keys(d, carry, carry_cols, null_keys=null_keys)
     for i in range(1, lead + 1):
         spill = F.col(_RN) + F.lit(i) - F.col(_CNT)
         out = out.withColumn(f"_next{i}", F.when(spill <= 0, F.col(f"_lead_in{i}"))

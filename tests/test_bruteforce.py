@@ -120,8 +120,8 @@ def test_block_scans_equal_plain_windows(spark):
     df = spark.createDataFrame(rows, "k string, t long, i long, v long")
     order = [F.col("t"), F.col("i")]
     got = scan.running(df, ["k"], order, floor_div(F.col("t"), 16),
-                       {"s": ("sum", F.col("v")), "n": ("count", F.lit(1)), "m": ("max", F.col("v"))})
-    got = scan.neighbours(got, ["k"], order, floor_div(F.col("t"), 16), ["i"], lag=2, lead=2)
+                       {"s": ("sum", F.col("v")), "n": ("count", F.lit(1)), "m": ("max", F.col("v"))}, null_keys=True)
+    got = scan.neighbours(got, ["k"], order, floor_div(F.col("t"), 16), ["i"], lag=2, lead=2, null_keys=True)
     w = Window.partitionBy("k").orderBy(*order)
     wr = w.rowsBetween(Window.unboundedPreceding, 0)
     exp = df.select("k", "i", F.sum("v").over(wr).alias("s"), F.count(F.lit(1)).over(wr).alias("n"),
