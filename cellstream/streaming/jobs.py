@@ -297,3 +297,41 @@ def dedup_stream(spark: SparkSession, source: str, checkpoint: str, target: str,
     rows = stream_table(spark, source, table, files_per_batch).dropDuplicates(list(keys))
     run_available(rows, checkpoint, sinks.batch_writer(target), output_mode="append")
     return sinks.all_batches(spark, target, SCHEMAS[table]).drop(sinks.BATCH)
+
+
+def keyed_running_stream(spark: SparkSession, source: str, checkpoint: str, target: str, rows: DataFrame,
+                         key: str, order: list[str], step, out_schema: str, buckets: int = 256) -> DataFrame:
+    """Run a per-key step function over a stream in ``order``, keeping each key's state across
+    micro-batches and restarts; every output row is appended to ``target``."""
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    from cellstream.streaming.state import BUCKET_STATE, per_key_steps
+
+    cols = [c.split()[0] for c in out_schema.split(", ")]
+    keyed = rows.withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
+    out = keyed.groupBy("_bucket").applyInPandasWithState(
+        per_key_steps(key, order, step, cols), out_schema, BUCKET_STATE, "append", GroupStateTimeout.NoTimeout)
+    run_available(out, checkpoint, sinks.batch_writer(target), output_mode="append")
+    return sinks.all_batches(spark, target, T._parse_datatype_string(out_schema)).drop(sinks.BATCH)
+
+
+def running_duration_stream(spark: SparkSession, source: str, checkpoint: str, target: str,
+                            files_per_batch: int = 1) -> DataFrame:
+    """For every successful call arriving in ``source``, its station's successful seconds so far."""
+    from cellstream.streaming.state import running_sum_step
+
+    rows = (stream_table(spark, source, "call_log", files_per_batch).filter(success_only())
+            .select("sid", "seq", "arrival_time", "duration"))
+    return keyed_running_stream(spark, source, checkpoint, target, rows, "sid", ["arrival_time", "seq"],
+                                running_sum_step("duration", "sid", ["seq"]), "sid string, seq long, running_total long")
+
+
+def gap_since_previous_stream(spark: SparkSession, source: str, checkpoint: str, target: str,
+                              files_per_batch: int = 1) -> DataFrame:
+    """For every call arriving in ``source``, milliseconds since its caller's previous call (zero
+    gaps dropped), with each caller's last time kept in state."""
+    from cellstream.streaming.state import gap_step
+
+    rows = stream_table(spark, source, "call_log", files_per_batch).select("call_out", "seq", "arrival_time", "call_time")
+    return keyed_running_stream(spark, source, checkpoint, target, rows, "call_out", ["arrival_time", "seq"],
+                                gap_step("call_time", "call_out", ["seq"]), "call_out string, seq long, gap_ms long")

@@ -115,3 +115,60 @@ def inactivity_timers(gap: int):
         yield pd.DataFrame(out, columns=["sid", "call_out", "alert_time"])
 
     return process
+
+
+BUCKET_STATE = "keys array<string>, states array<string>"
+
+
+def per_key_steps(key_col: str, order: list[str], step, out_columns: list[str]):
+    """Processor applying ``step(state, row) -> (state, outputs)`` to every row of every key, in
+    ``order``, with each key's state carried across micro-batches.
+
+    Groups are hash buckets of ``key_col`` (many keys per group, so per-group overhead stays
+    small and a busy key is one of many groups); the bucket's state maps each key to its own
+    JSON-encoded state.  ``outputs`` is a list of tuples laid out as ``out_columns``."""
+    import json
+
+    def process(bucket: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        states: dict = {}
+        if state.exists:
+            ks, vs = state.get
+            states = {k: json.loads(v) for k, v in zip(ks, vs)}
+        rows = pd.concat(list(batches)).sort_values(order)
+        out = []
+        for row in rows.itertuples(index=False):
+            k = getattr(row, key_col)
+            st, emitted = step(states.get(k), row)
+            states[k] = st
+            out.extend(emitted)
+        state.update((list(states), [json.dumps(v) for v in states.values()]))
+        yield pd.DataFrame(out, columns=out_columns)
+
+    return process
+
+
+def running_sum_step(value: str, out_key: str, carry: list[str]):
+    """Running sum of ``value`` per key (nulls add nothing, an all-null prefix gives 0)."""
+
+    def step(st, row):
+        total = (st or 0) + (0 if pd.isna(getattr(row, value)) else int(getattr(row, value)))
+        return total, [(getattr(row, out_key), *[getattr(row, c) for c in carry], total)]
+
+    return step
+
+
+def gap_step(time: str, out_key: str, carry: list[str], since: str = "previous"):
+    """Gap in ``time`` to the key's previous row (zero gaps dropped) or to its first row (zeros
+    kept, first row silent)."""
+
+    def step(st, row):
+        t = int(getattr(row, time))
+        emitted = []
+        if st is not None:
+            gap = abs(t - st)
+            if since == "first" or gap != 0:
+                emitted = [(getattr(row, out_key), *[getattr(row, c) for c in carry], gap)]
+        new = t if (since == "previous" or st is None) else st
+        return new, emitted
+
+    return step
