@@ -335,3 +335,20 @@ def gap_since_previous_stream(spark: SparkSession, source: str, checkpoint: str,
     rows = stream_table(spark, source, "call_log", files_per_batch).select("call_out", "seq", "arrival_time", "call_time")
     return keyed_running_stream(spark, source, checkpoint, target, rows, "call_out", ["arrival_time", "seq"],
                                 gap_step("call_time", "call_out", ["seq"]), "call_out string, seq long, gap_ms long")
+
+
+def failure_alarm_stream(spark: SparkSession, source: str, checkpoint: str, target: str, gap: int = 5000,
+                         delay: str = "0 seconds", buckets: int = 256, files_per_batch: int = 1) -> DataFrame:
+    """Repeated-failure alarms per callee on a live call stream, processing time being the
+    recorded ``arrival_time``; deadlines are event-time timers on it."""
+    from cellstream.operators.udfs import keyed_process
+    from cellstream.streaming.state import ALARM_OUT, ALARM_STATE, failure_deadlines
+
+    rows = (stream_table(spark, source, "call_log", files_per_batch).filter(F.col("call_in").isNotNull())
+            .select("call_in", "call_type", "arrival_time", "seq", F.timestamp_millis("arrival_time").alias("arrival_ts"),
+                    F.pmod(F.xxhash64("call_in"), F.lit(buckets)).alias("_bucket")))
+    alarms = keyed_process(rows, ["_bucket"], failure_deadlines(gap), ALARM_OUT, ALARM_STATE,
+                           event_time="arrival_ts", delay=delay)
+    run_available(alarms, checkpoint, sinks.batch_writer(target), output_mode="append")
+    schema = T.StructType([T.StructField("call_in", T.StringType()), T.StructField("alarm_time", T.LongType())])
+    return sinks.all_batches(spark, target, schema).drop(sinks.BATCH)

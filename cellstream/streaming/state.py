@@ -172,3 +172,47 @@ def gap_step(time: str, out_key: str, carry: list[str], since: str = "previous")
         return new, emitted
 
     return step
+
+
+ALARM_OUT = "call_in string, alarm_time long"
+ALARM_STATE = "callees array<string>, deadlines array<long>"
+
+
+def failure_deadlines(gap: int, fail: str = "fail"):
+    """Processor for the repeated-failure alarm with per-callee deadlines as event-time timers.
+
+    A failure with nothing pending arms ``time + gap``; later failures leave it; any other outcome
+    cancels it; a row at or after the deadline fires it first.  Deadlines the watermark passes fire
+    on their own.  Groups are hash buckets of callees; the group's timeout is the earliest pending
+    deadline in the bucket."""
+
+    def process(bucket: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        pending: dict = {}
+        if state.exists:
+            pending = {c: int(d) for c, d in zip(*state.get)}
+        out = []
+        if not state.hasTimedOut:
+            rows = pd.concat(list(batches)).sort_values(["arrival_time", "seq"])
+            for callee, t, typ in zip(rows["call_in"], rows["arrival_time"], rows["call_type"]):
+                t = int(t)
+                due = pending.get(callee)
+                if due is not None and t >= due:
+                    out.append((callee, due))
+                    pending.pop(callee)
+                    due = None
+                if typ == fail:
+                    if due is None:
+                        pending[callee] = t + gap
+                else:
+                    pending.pop(callee, None)
+        wm = state.getCurrentWatermarkMs()
+        for c in [c for c, d in pending.items() if d <= wm]:
+            out.append((c, pending.pop(c)))
+        if pending:
+            state.update((list(pending), list(pending.values())))
+            state.setTimeoutTimestamp(min(pending.values()))
+        else:
+            state.remove()
+        yield pd.DataFrame(out, columns=["call_in", "alarm_time"])
+
+    return process
