@@ -352,3 +352,76 @@ def failure_alarm_stream(spark: SparkSession, source: str, checkpoint: str, targ
     run_available(alarms, checkpoint, sinks.batch_writer(target), output_mode="append")
     schema = T.StructType([T.StructField("call_in", T.StringType()), T.StructField("alarm_time", T.LongType())])
     return sinks.all_batches(spark, target, schema).drop(sinks.BATCH)
+
+
+def changelog_stream(spark: SparkSession, source: str, checkpoint: str, target: str,
+                     files_per_batch: int = 1) -> DataFrame:
+    """Changelog of the per-station success total on a call stream (retractions and adds)."""
+    from cellstream.streaming.state import changelog_step
+
+    rows = (stream_table(spark, source, "call_log", files_per_batch).filter(success_only())
+            .select("sid", "seq", "arrival_time", "duration"))
+    return keyed_running_stream(spark, source, checkpoint, target, rows, "sid", ["arrival_time", "seq"],
+                                changelog_step("duration", "sid", ["seq"]),
+                                "sid string, seq long, total long, is_add boolean")
+
+
+def running_word_count_stream(spark: SparkSession, source: str, checkpoint: str, target: str,
+                              files_per_batch: int = 1) -> DataFrame:
+    """For every token occurrence of lines landing in ``source``, the count of that token so far."""
+    from cellstream.operators.aggregates import tokenize_with_position
+    from cellstream.streaming.state import running_count_step
+
+    toks = tokenize_with_position(text_line_stream(spark, source, files_per_batch), "line", keep=["line_id"])
+    return keyed_running_stream(spark, source, checkpoint, target, toks, "word", ["line_id", "pos"],
+                                running_count_step("word", ["line_id", "pos"]),
+                                "line_id long, pos int, word string, cnt long")
+
+
+def gap_since_first_stream(spark: SparkSession, source: str, checkpoint: str, target: str,
+                           files_per_batch: int = 1) -> DataFrame:
+    """For every call after a caller's first, milliseconds since that first call (zeros kept)."""
+    from cellstream.streaming.state import gap_step
+
+    rows = stream_table(spark, source, "call_log", files_per_batch).select("call_out", "seq", "arrival_time", "call_time")
+    return keyed_running_stream(spark, source, checkpoint, target, rows, "call_out", ["arrival_time", "seq"],
+                                gap_step("call_time", "call_out", ["seq"], since="first"),
+                                "call_out string, seq long, gap_ms long")
+
+
+def running_max_by_stream(spark: SparkSession, source: str, checkpoint: str, target: str,
+                          files_per_batch: int = 1) -> DataFrame:
+    """For every call with a duration, the record of its station's longest call so far."""
+    from cellstream.streaming.state import running_max_by_step
+
+    rows = (stream_table(spark, source, "call_log", files_per_batch).filter(F.col("duration").isNotNull())
+            .select("sid", "seq", "arrival_time", "call_out", "call_time", "duration"))
+    return keyed_running_stream(spark, source, checkpoint, target, rows, "sid", ["arrival_time", "seq"],
+                                running_max_by_step("duration", "sid", ["seq"], ["seq", "call_out", "call_time", "duration"]),
+                                "sid string, seq long, max_seq long, call_out string, call_time long, duration long")
+
+
+def enrich_stream(calls: DataFrame, phone_book: DataFrame) -> DataFrame:
+    """Stream-static lookup: successful calls on a stream with numbers replaced by names from a
+    static phone book (the book is reduced to one row per number before the join)."""
+    from cellstream.operators.joins import lookup_replace
+
+    return lookup_replace(calls.filter(success_only()), phone_book, ["call_out", "call_in"], "phone_number", "name")
+
+
+def longest_call_windows_stream(spark: SparkSession, source: str, checkpoint: str, target: str,
+                                size: str = "10 seconds", slide: str = "5 seconds", delay: str = "3 seconds",
+                                files_per_batch: int = 1) -> DataFrame:
+    """Longest successful call per station and sliding event-time window on a live stream (ties
+    to the later arrival), upserted per batch into ``target``."""
+    from cellstream.streaming.windows import event_window_stream
+
+    calls = (stream_table(spark, source, "call_log", files_per_batch)
+             .filter(success_only() & F.col("duration").isNotNull())
+             .withColumn("event_ts", F.timestamp_millis("call_time")))
+    best = F.max(F.struct("duration", "arrival_time", "seq", "call_out", "call_in", "call_time")).alias("best")
+    agg = event_window_stream(calls, ["sid"], "event_ts", size, slide, delay, [best])
+    run_available(agg, checkpoint, sinks.batch_writer(target))
+    latest = sinks.latest_by_key(spark, target, ["sid", "window_start", "window_end"], ["best"])
+    return latest.select("sid", "window_start", "window_end", *[F.col(f"best.{c}").alias(c) for c in
+                                                                ("seq", "call_out", "call_in", "call_time", "duration")])

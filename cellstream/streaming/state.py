@@ -216,3 +216,47 @@ def failure_deadlines(gap: int, fail: str = "fail"):
         yield pd.DataFrame(out, columns=["call_in", "alarm_time"])
 
     return process
+
+
+def changelog_step(value: str, out_key: str, carry: list[str]):
+    """Retract/add changelog of a running SQL sum per key: the first row adds, a changed total
+    retracts the old total and adds the new one.  State: ``[total or None, rows seen]``."""
+
+    def step(st, row):
+        total, n = st if st is not None else (None, 0)
+        v = getattr(row, value)
+        new = total if pd.isna(v) else (int(v) if total is None else total + int(v))
+        k, extra = getattr(row, out_key), [getattr(row, c) for c in carry]
+        if n == 0:
+            emitted = [(k, *extra, new, True)]
+        elif new != total:
+            emitted = [(k, *extra, total, False), (k, *extra, new, True)]
+        else:
+            emitted = []
+        return [new, n + 1], emitted
+
+    return step
+
+
+def running_count_step(out_key: str, carry: list[str]):
+    """Occurrences of the key so far, one output per row."""
+
+    def step(st, row):
+        n = (st or 0) + 1
+        return n, [(*[getattr(row, c) for c in carry], getattr(row, out_key), n)]
+
+    return step
+
+
+def running_max_by_step(value: str, out_key: str, carry: list[str], held: list[str]):
+    """The whole record with the largest ``value`` so far per key; an equal value keeps the
+    earlier record."""
+
+    def step(st, row):
+        v = int(getattr(row, value))
+        if st is None or v > st[0]:
+            # numpy scalars become plain Python values so the state can be stored as JSON
+            st = [v, [x.item() if hasattr(x, "item") else x for x in (getattr(row, h) for h in held)]]
+        return st, [(getattr(row, out_key), *[getattr(row, c) for c in carry], *st[1])]
+
+    return step
