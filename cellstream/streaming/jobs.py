@@ -287,14 +287,24 @@ def station_window_counts(spark: SparkSession, source: str, checkpoint: str, tar
 
 
 def dedup_stream(spark: SparkSession, source: str, checkpoint: str, target: str, keys: tuple[str, ...] = ("seq",),
-                 table: str = "call_log", files_per_batch: int = 1) -> DataFrame:
-    """Keep one row per key of records landing in ``source``, however far apart copies arrive.
+                 table: str = "call_log", files_per_batch: int = 1, horizon: str | None = None,
+                 arrival: str = "arrival_time") -> DataFrame:
+    """Keep one row per key of records landing in ``source``.
 
     Seen keys live in the query's state store (partitioned by key hash, so no key is hot) and
-    survive restarts with the checkpoint; each batch appends only first sightings to ``target``."""
+    survive restarts with the checkpoint; each batch appends only first sightings to ``target``.
+    Without ``horizon`` every key is remembered, so copies are caught however far apart they
+    arrive.  With ``horizon`` (such as ``"1 hour"``) a key is forgotten once the arrival-time
+    watermark passes it by that much, which bounds the state and stays exact for copies that
+    arrive within the horizon of each other."""
     from cellstream.sources.schemas import SCHEMAS
 
-    rows = stream_table(spark, source, table, files_per_batch).dropDuplicates(list(keys))
+    rows = stream_table(spark, source, table, files_per_batch)
+    if horizon is None:
+        rows = rows.dropDuplicates(list(keys))
+    else:
+        stamped = rows.withColumn("_arrival_ts", F.timestamp_millis(arrival)).withWatermark("_arrival_ts", horizon)
+        rows = stamped.dropDuplicatesWithinWatermark(list(keys)).drop("_arrival_ts")
     run_available(rows, checkpoint, sinks.batch_writer(target), output_mode="append")
     return sinks.all_batches(spark, target, SCHEMAS[table]).drop(sinks.BATCH)
 
