@@ -435,3 +435,49 @@ def longest_call_windows_stream(spark: SparkSession, source: str, checkpoint: st
     latest = sinks.latest_by_key(spark, target, ["sid", "window_start", "window_end"], ["best"])
     return latest.select("sid", "window_start", "window_end", *[F.col(f"best.{c}").alias(c) for c in
                                                                 ("seq", "call_out", "call_in", "call_time", "duration")])
+
+
+def consume_values(spark: SparkSession, source: str, checkpoint: str, target: str,
+                   files_per_batch: int = 1) -> DataFrame:
+    """Consume broker records landing in ``source`` as ``partition, offset, value`` text.
+
+    A consumer with no stored position starts at what is there when it first runs (for a live
+    topic use :func:`cellstream.sources.broker.kafka_stream` with ``startingOffsets=latest``);
+    consumed positions are stored in the checkpoint, so a restart continues after them."""
+    from cellstream.sources.broker import value_strings
+
+    records = stream_table(spark, source, "kv_records", files_per_batch)
+    run_available(value_strings(records), checkpoint, sinks.batch_writer(target), output_mode="append")
+    schema = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
+                           T.StructField("value", T.StringType())])
+    return sinks.all_batches(spark, target, schema).drop(sinks.BATCH)
+
+
+def merge_latest_grid_state(spark: SparkSession, source: str, checkpoint: str, target: str,
+                            files_per_batch: int = 1) -> DataFrame:
+    """Maintain the latest state of every voltage level from broker records landing in
+    ``source``: each micro-batch merges its newest record per mRID into the table.
+
+    Version ``N`` of the table is written from version ``N - 1`` and batch ``N`` (the newer record
+    per mRID wins: later timestamp, then partition, then offset), so re-running a batch rewrites the
+    same version and replaying records already merged changes nothing.  Returns the newest version."""
+    from cellstream.plans.grid import decode_grid, latest_state
+
+    records = stream_table(spark, source, "grid_messages", files_per_batch)
+    state_cols = ["mRID", "timestamp", "partition", "offset", "ok",
+                  "pathName", "Substation", "BaseVoltage", "system_id", "Num", "name", "lowkV", "type", "highkV"]
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        new = decode_grid(batch).filter(F.col("ok") & F.col("mRID").isNotNull()).select(*state_cols)
+        prev = sinks.batch_folder(target, batch_id - 1)
+        if batch_id > 0 and sinks.path_exists(spark, prev):
+            new = new.unionByName(spark.read.parquet(prev).select(*state_cols))
+        newest = F.max(F.struct("timestamp", "partition", "offset", *[c for c in state_cols if c not in
+                                                                     ("mRID", "timestamp", "partition", "offset")]))
+        merged = new.groupBy("mRID").agg(newest.alias("_n")).select("mRID", "_n.*")
+        sinks.write_batch(merged.select(*state_cols), target, batch_id)
+
+    run_available(records, checkpoint, merge, output_mode="append")
+    versions = sinks.all_batches(spark, target)
+    last = versions.agg(F.max(sinks.BATCH)).first()[0]
+    return latest_state(versions.filter(F.col(sinks.BATCH) == F.lit(last)))
