@@ -481,3 +481,33 @@ def merge_latest_grid_state(spark: SparkSession, source: str, checkpoint: str, t
     versions = sinks.all_batches(spark, target)
     last = versions.agg(F.max(sinks.BATCH)).first()[0]
     return latest_state(versions.filter(F.col(sinks.BATCH) == F.lit(last)))
+
+
+def ingest_grid_json(spark: SparkSession, source: str, checkpoint: str, target: str, quarantine: str,
+                     strict: bool = False, jdbc: dict[str, str] | None = None, files_per_batch: int = 1) -> DataFrame:
+    """Read voltage-level records landing in ``source`` from the first one on, decode them with the
+    fixed schema, stamp the load time and append them; records that do not decode (or, with
+    ``strict``, lack a declared field) go to ``quarantine`` with the reason.
+
+    With ``jdbc`` options (see :func:`cellstream.streaming.sinks.jdbc_options`, batches of 10 rows
+    by default) rows are inserted into that database table; otherwise each batch is written to its
+    own folder under ``target``.  Returns what ``target`` holds (folder form)."""
+    from cellstream.plans.grid import LOADED_OUT, decode_grid
+
+    records = stream_table(spark, source, "grid_messages", files_per_batch)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        decoded = decode_grid(batch, strict=strict).persist()
+        try:
+            good = decoded.filter("ok").select(*LOADED_OUT)
+            if jdbc:
+                sinks.jdbc_append(good, jdbc)
+            else:
+                sinks.write_batch(good, target, batch_id)
+            sinks.write_batch(decoded.filter(~F.col("ok")).select("partition", "offset", "raw", "reason"),
+                              quarantine, batch_id)
+        finally:
+            decoded.unpersist()
+
+    run_available(records, checkpoint, write, output_mode="append")
+    return sinks.all_batches(spark, target).drop(sinks.BATCH)
