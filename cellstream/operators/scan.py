@@ -20,9 +20,6 @@ BLK = "_blk"
 _RN = "_rn_in"
 _CNT = "_cnt_in"
 
-KINDS = ("sum", "count", "max", "min")
-
-
 def _agg(kind: str, col: Column) -> Column:
     return {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}[kind](col)
 
