@@ -310,17 +310,32 @@ def dedup_stream(spark: SparkSession, source: str, checkpoint: str, target: str,
 
 
 def keyed_running_stream(spark: SparkSession, source: str, checkpoint: str, target: str, rows: DataFrame,
-                         key: str, order: list[str], step, out_schema: str, buckets: int = 256) -> DataFrame:
+                         key: str, order: list[str], step, out_schema: str, buckets: int = 256,
+                         state: str = "map") -> DataFrame:
     """Run a per-key step function over a stream in ``order``, keeping each key's state across
-    micro-batches and restarts; every output row is appended to ``target``."""
+    micro-batches and restarts; every output row is appended to ``target``.
+
+    Rows are grouped by a hash bucket of the key (few, busy groups instead of many tiny ones).
+    ``state="map"`` keeps each key's state as an entry of the bucket's map state in the RocksDB
+    store, so a batch reads and writes only the keys it touches: the right choice when keys keep
+    appearing (callers, words).  ``state="bucket"`` stores the bucket's keys as one value, which is
+    cheaper when there are only a few keys (stations)."""
     from pyspark.sql.streaming.state import GroupStateTimeout
 
-    from cellstream.streaming.state import BUCKET_STATE, per_key_steps
+    from cellstream.streaming.state import BUCKET_STATE, keyed_steps_processor, per_key_steps
 
     cols = [c.split()[0] for c in out_schema.split(", ")]
     keyed = rows.withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
-    out = keyed.groupBy("_bucket").applyInPandasWithState(
-        per_key_steps(key, order, step, cols), out_schema, BUCKET_STATE, "append", GroupStateTimeout.NoTimeout)
+    if state == "map":
+        provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != provider:
+            # keyed map state needs the RocksDB store; the choice is recorded in each new checkpoint
+            spark.conf.set("spark.sql.streaming.stateStore.providerClass", provider)
+        out = keyed.groupBy("_bucket").transformWithStateInPandas(
+            keyed_steps_processor(key, order, step, cols), out_schema, "Append", "None")
+    else:
+        out = keyed.groupBy("_bucket").applyInPandasWithState(
+            per_key_steps(key, order, step, cols), out_schema, BUCKET_STATE, "append", GroupStateTimeout.NoTimeout)
     run_available(out, checkpoint, sinks.batch_writer(target), output_mode="append")
     return sinks.all_batches(spark, target, T._parse_datatype_string(out_schema)).drop(sinks.BATCH)
 
@@ -333,7 +348,8 @@ def running_duration_stream(spark: SparkSession, source: str, checkpoint: str, t
     rows = (stream_table(spark, source, "call_log", files_per_batch).filter(success_only())
             .select("sid", "seq", "arrival_time", "duration"))
     return keyed_running_stream(spark, source, checkpoint, target, rows, "sid", ["arrival_time", "seq"],
-                                running_sum_step("duration", "sid", ["seq"]), "sid string, seq long, running_total long")
+                                running_sum_step("duration", "sid", ["seq"]), "sid string, seq long, running_total long",
+                                state="bucket")
 
 
 def gap_since_previous_stream(spark: SparkSession, source: str, checkpoint: str, target: str,
@@ -373,7 +389,7 @@ def changelog_stream(spark: SparkSession, source: str, checkpoint: str, target:
             .select("sid", "seq", "arrival_time", "duration"))
     return keyed_running_stream(spark, source, checkpoint, target, rows, "sid", ["arrival_time", "seq"],
                                 changelog_step("duration", "sid", ["seq"]),
-                                "sid string, seq long, total long, is_add boolean")
+                                "sid string, seq long, total long, is_add boolean", state="bucket")
 
 
 def running_word_count_stream(spark: SparkSession, source: str, checkpoint: str, target: str,
@@ -408,7 +424,8 @@ def running_max_by_stream(spark: SparkSession, source: str, checkpoint: str, tar
             .select("sid", "seq", "arrival_time", "call_out", "call_time", "duration"))
     return keyed_running_stream(spark, source, checkpoint, target, rows, "sid", ["arrival_time", "seq"],
                                 running_max_by_step("duration", "sid", ["seq"], ["seq", "call_out", "call_time", "duration"]),
-                                "sid string, seq long, max_seq long, call_out string, call_time long, duration long")
+                                "sid string, seq long, max_seq long, call_out string, call_time long, duration long",
+                                state="bucket")
 
 
 def enrich_stream(calls: DataFrame, phone_book: DataFrame) -> DataFrame:

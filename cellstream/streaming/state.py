@@ -260,3 +260,37 @@ def running_max_by_step(value: str, out_key: str, carry: list[str], held: list[s
         return st, [(getattr(row, out_key), *[getattr(row, c) for c in carry], *st[1])]
 
     return step
+
+
+def keyed_steps_processor(key_col: str, order: list[str], step, out_columns: list[str]):
+    """A ``StatefulProcessor`` applying ``step(state, row) -> (state, outputs)`` per key, in
+    ``order``, for use with ``transformWithStateInPandas`` grouped by a hash bucket of the key.
+
+    Each key's state is one entry of a map state, so a micro-batch reads and writes only the keys
+    it touches, however many keys the bucket has seen before."""
+    import json
+
+    from pyspark.sql.streaming.stateful_processor import StatefulProcessor
+
+    class KeyedSteps(StatefulProcessor):
+        def init(self, handle) -> None:
+            self.states = handle.getMapState("per_key", "k string", "v string")
+
+        def handleInputRows(self, key, rows, timerValues):
+            pdf = pd.concat(list(rows)).sort_values(order)
+            cache: dict = {}
+            out = []
+            for row in pdf.itertuples(index=False):
+                k = getattr(row, key_col)
+                if k not in cache:
+                    cache[k] = json.loads(self.states.getValue((k,))[0]) if self.states.containsKey((k,)) else None
+                cache[k], emitted = step(cache[k], row)
+                out.extend(emitted)
+            for k, st in cache.items():
+                self.states.updateValue((k,), (json.dumps(st),))
+            yield pd.DataFrame(out, columns=out_columns)
+
+        def close(self) -> None:
+            pass
+
+    return KeyedSteps()
