@@ -300,3 +300,14 @@ SELECT strftime(make_timestamp(arrival_time * 1000), '%Y-%m-%d--%H') AS bucket,
     coalesce(CAST(duration AS VARCHAR), 'null')) AS line
 FROM call_log
 """
+
+
+def failed_call_side_output_written(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write successful calls to the main output and all others to the side output in one pass
+    (folders ``branch=main`` and ``branch=side`` under ``path``, a new scratch folder under the
+    checkpoint root by default) and return what was written."""
+    from cellstream.session import scratch_path
+
+    target = path or scratch_path(spark, "side-output")
+    transforms.write_with_side_output(calls(spark, data_dir).select("seq", "sid", "call_type"), is_success(), target)
+    return spark.read.parquet(target).select("seq", "sid", "call_type", "branch")

@@ -134,3 +134,16 @@ SELECT c.file_name, c.line_no, c.sid,
 FROM c LEFT JOIN names o ON c.call_out = o.phone_number LEFT JOIN names i ON c.call_in = i.phone_number
 WHERE c.call_type = 'success'
 """
+
+
+def call_feed_parse_written(spark: SparkSession, data_dir: str, target: str | None = None,
+                            quarantine: str | None = None) -> DataFrame:
+    """Parse every feed line once, write typed rows to ``target`` and rejected lines (file, line
+    number, text, reason) to ``quarantine`` (new scratch folders under the checkpoint root by
+    default), and return the typed rows."""
+    from cellstream.session import scratch_path
+
+    target = target or scratch_path(spark, "feed-parsed")
+    quarantine = quarantine or scratch_path(spark, "feed-quarantine")
+    write_parsed_feed(feed_lines(spark, data_dir), target, quarantine)
+    return spark.read.parquet(target)

@@ -133,3 +133,16 @@ def test_block_scans_equal_plain_windows(spark):
           r["_next2"]["i"] if r["_next2"] else None) for r in got.collect()}
     e = {tuple(r) for r in exp.collect()}
     assert g == e
+
+
+def test_written_side_output_and_parsed_feed(spark, odd_dir, duck_odd, tmp_path):
+    from cellstream.plans import feed
+    from tests.compare import assert_same_rows
+
+    written = calls.failed_call_side_output_written(spark, odd_dir, str(tmp_path / "branches"))
+    tagged = calls.failed_call_side_output(spark, odd_dir)
+    assert sorted(tuple(r) for r in written.collect()) == sorted(tuple(r) for r in tagged.collect())
+    parsed = feed.call_feed_parse_written(spark, odd_dir, str(tmp_path / "ok"), str(tmp_path / "bad"))
+    assert_same_rows(parsed, duck_odd, feed.CALL_FEED_PARSE_SQL)
+    bad = spark.read.parquet(str(tmp_path / "bad"))
+    assert parsed.count() + bad.count() == len(_rows(odd_dir, "call_feed"))
