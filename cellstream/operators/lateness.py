@@ -61,14 +61,14 @@ def assign_windows(df: DataFrame, time: str, size: int, slide: int) -> DataFrame
 
 
 def flag_past(df_windows: DataFrame, df_all: DataFrame, time: str, arrival: Sequence[str],
-              slide: int, offsets: dict[str, int]) -> DataFrame:
+              slide: int, offsets: dict[str, int], slots_per_block: int = 4096) -> DataFrame:
     """For each threshold offset add a boolean column: an earlier arrival (any key) reached
     ``window_start + offset``.  ``df_windows`` must carry ``k`` and the arrival columns;
     ``df_all`` is every row that moves the watermark."""
     out = df_windows.withColumn(ARRIVAL, arrival_key(arrival))
     needed = df_windows.select("k")
     for flag, offset in offsets.items():
-        table = first_reach_table(df_all, time, arrival, slide, offset, needed, f"_reach_{flag}")
+        table = first_reach_table(df_all, time, arrival, slide, offset, needed, f"_reach_{flag}", slots_per_block)
         out = out.join(table, "k", "left")
         out = (out.withColumn(flag, F.coalesce(F.col(f"_reach_{flag}") < F.col(ARRIVAL), F.lit(False)))
                .drop(f"_reach_{flag}"))
