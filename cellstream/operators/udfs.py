@@ -133,12 +133,14 @@ def window_udaf(df: DataFrame, keys: Sequence[str], time: str, size: int, slide:
                 yield st[[*group, *state_cols]]
 
     def combine(batches):
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        allp = pd.concat(frames, ignore_index=True)
-        merged = merge(allp.groupby(group, sort=False, dropna=False)).reset_index()
-        yield finish(merged)
+        # Merge batch by batch: memory holds one merged row per group of the partition.
+        acc = None
+        for b in batches:
+            if len(b):
+                both = b if acc is None else pd.concat([acc, b], ignore_index=True)
+                acc = merge(both.groupby(group, sort=False, dropna=False)).reset_index()[[*group, *state_cols]]
+        if acc is not None:
+            yield finish(acc)
 
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parts = w.mapInPandas(partials, partial_schema)
