@@ -5,8 +5,9 @@ overlap: the first ``OVERLAP`` ids of a window only serve as context, except in
 so each id is scored once.  All windows of a block of texts go through masked attention in batches.
 The next id is predicted in two steps, first its class, then the id within the class.
 
-Frequent words also have a probability of their own, from counts over the whole training corpus.  The
-probability of a word is a mixture of that and of the product over its ids.
+The probability of a word is a mixture of the product over its ids and of the word's share in the
+whole training corpus.  The counts of the most frequent words are sent to every task; those of all
+others are joined.
 """
 
 from __future__ import annotations
@@ -24,11 +25,11 @@ from cellstream.llm.bpe import CACHED_WORDS, encoder, vocabulary_path
 from cellstream.session import materialize
 from cellstream.sources.tables import read_table
 
-CONTEXT, OVERLAP, WIDTH, CLASS_SIZE = 32, 8, 16, 64
+CONTEXT, OVERLAP, WIDTH, CLASS_SIZE = 32, 4, 16, 64
 MAX_IDS = 4095
 # Bounds of the training sample, of the steps over it, and of the table of frequent words.
 SAMPLE_TEXTS, STEPS, STEP_WINDOWS, RATE = 2_000, 1_500, 48, 4e-3
-FREQUENT_WORDS, FREQUENT_SHARE = 1 << 18, 0.8
+FREQUENT_WORDS, COUNT_SHARE = 1 << 16, 0.75
 HELD_WORDS = 4_000_000
 START = 0
 
@@ -51,21 +52,21 @@ class SubwordModel:
                   "out_bias": (size // CLASS_SIZE, CLASS_SIZE)}
         self.weights = {k: (random.normal(0, 0.3 if k == "embed" else d ** -0.5, s) * (0 if "bias" in k else 1)).astype(np.float32) for k, s in shapes.items()}
         self.weights["out_bias"].reshape(-1)[len(ids) + 1:] = -30  # padding of the last class
-        self.mask = np.triu(np.full((CONTEXT, CONTEXT), -1e9, np.float32), 1)
+        self.mask = np.tri(CONTEXT, dtype=np.float32)  # a position sees itself and what came before
 
     def hidden(self, inputs: np.ndarray) -> tuple[np.ndarray, tuple]:
         """State after each position of the windows ``inputs``, and what the gradient needs."""
         w, d = self.weights, WIDTH
         x = w["embed"][inputs] + w["place"]
         q, k, v = np.split(x @ w["attend"], 3, -1)
-        share = q @ k.transpose(0, 2, 1) * np.float32(d ** -0.5) + self.mask
-        share -= share.max(-1, keepdims=True)
-        np.exp(share, out=share)
-        share /= share.sum(-1, keepdims=True)
-        seen = share @ v
+        share = (q * np.float32(d ** -0.5)) @ k.transpose(0, 2, 1)
+        np.exp(share, out=share)  # the trained weights keep all exponents small
+        share *= self.mask
+        total = share.sum(-1, keepdims=True)
+        seen = (share @ v) / total
         middle = x + seen @ w["join"]
         wide = np.maximum(middle @ w["widen"], 0)
-        return middle + wide @ w["narrow"], (x, q, k, v, share, seen, middle, wide)
+        return middle + wide @ w["narrow"], (x, q, k, v, share, total, seen, middle, wide)
 
     def log_probabilities(self, state: np.ndarray, targets: np.ndarray, slopes: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """Natural log-probability of each target; with ``slopes`` also fills in the gradients of the
@@ -73,7 +74,6 @@ class SubwordModel:
         w = self.weights
         group, slot = targets // CLASS_SIZE, targets % CLASS_SIZE
         first = state @ w["classes"] + w["class_bias"]
-        first -= first.max(-1, keepdims=True)
         rows = np.arange(len(targets))
         result = first[rows, group].copy()
         np.exp(first, out=first)
@@ -86,13 +86,12 @@ class SubwordModel:
             slopes["classes"], slopes["class_bias"] = state.T @ first, first.sum(0)
             slopes["out"], slopes["out_bias"] = np.zeros_like(w["out"]), np.zeros_like(w["out_bias"])
             back = first @ w["classes"].T
-        order = np.argsort(group, kind="stable")
+        order = np.argsort(group.astype(np.uint8 if len(w["out"]) <= 256 else np.int64), kind="stable")
         cuts = np.searchsorted(group[order], np.arange(len(w["out"]) + 1))
         for c in np.flatnonzero(np.diff(cuts)):
             at = order[cuts[c]:cuts[c + 1]]
             own = state[at]
             inner = own @ w["out"][c] + w["out_bias"][c]
-            inner -= inner.max(-1, keepdims=True)
             chosen = inner[np.arange(len(at)), slot[at]].copy()
             np.exp(inner, out=inner)
             total = inner.sum(-1, keepdims=True)
@@ -107,7 +106,8 @@ class SubwordModel:
     def gradients(self, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> tuple[float, dict]:
         """Mean loss over the counted positions and its gradient for every weight."""
         w, d = self.weights, WIDTH
-        state, (x, q, k, v, share, seen, middle, wide) = self.hidden(inputs)
+        state, (x, q, k, v, share, total, seen, middle, wide) = self.hidden(inputs)
+        share = share / total
         slopes: dict = {}
         found, back = self.log_probabilities(state[counted], targets[counted], slopes)
         slope = np.zeros_like(state)
@@ -248,7 +248,9 @@ def score_texts(docs: DataFrame, training: DataFrame, path: str, key: str = "doc
     counts = materialize(count_words(training, text), "word-counts")
     ends = training.count()
     words, total = counts.agg(F.count("*"), F.sum("count")).first()
-    frequent = counts.orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).toPandas().sort_values("word")
+    # About as many words as asked are above this count, so the driver gets no more than these.
+    least = counts.agg(F.percentile_approx("count", max(0.0, 1 - FREQUENT_WORDS / max(1, words)), 1_000_000)).first()[0]
+    frequent = counts.where(F.col("count") > (least or 0)).toPandas().sort_values("word")
     corpus = CorpusCounts((total or 0) + ends, words + (ends > 0), ends, frequent["word"].to_numpy(np.int64), frequent["count"].to_numpy(np.int64))
 
     share = min(1.0, SAMPLE_TEXTS / max(1, ends))
@@ -278,28 +280,32 @@ def score_texts(docs: DataFrame, training: DataFrame, path: str, key: str = "doc
             sizes = np.array([len(w) // 4 for text in ids for w in (*text, end)], np.int64)
             stops = np.cumsum(sizes)
             word_scores = scores[stops] - scores[stops - sizes]
-            frequency = np.insert(seen, found.bounds[1:], corpus.ends) / scale
-            mixed = np.log10(FREQUENT_SHARE * frequency + (1 - FREQUENT_SHARE) * np.exp(word_scores) + 1e-300)
-            mixed = np.where(frequency > 0, mixed, (word_scores + np.log(1 - FREQUENT_SHARE)) / np.log(10))
-            owner = np.insert(row, found.bounds[1:], np.arange(n))
+            spoken = np.ones(len(word_scores), bool)
+            spoken[found.bounds[1:] + np.arange(n)] = False
+            ends, word_scores = np.exp(word_scores[~spoken]), word_scores[spoken]
+            mixed = np.log10(COUNT_SHARE * seen / scale + (1 - COUNT_SHARE) * np.exp(word_scores) + 1e-300)
             rare = seen == 0
             base = np.log10((seen + 1) / (scale + corpus.distinct + 1))
-            lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(np.bincount(row[rare], minlength=n)))).astype(np.int32)), pa.array(hashes[rare]))
+            stops = pa.array(np.concatenate(([0], np.cumsum(np.bincount(row[rare], minlength=n)))).astype(np.int32))
             yield pa.RecordBatch.from_arrays([
                 block.column(key), pa.array(np.diff(found.bounds) + 1), pa.array(np.bincount(row[~rare], minlength=n) + int(corpus.ends > 0)),
                 pa.array(np.bincount(row[~rare], base[~rare], n) + np.log10((corpus.ends + 1) / (scale + corpus.distinct + 1))),
-                pa.array(np.bincount(owner, mixed, n)), lists], ["key", "n_tokens", "n_frequent", "frequent_score", "score", "rare"])
+                pa.array(np.bincount(row[~rare], mixed[~rare], n) + np.log10(COUNT_SHARE * corpus.ends / scale + (1 - COUNT_SHARE) * ends)),
+                pa.ListArray.from_arrays(stops, pa.array(hashes[rare])), pa.ListArray.from_arrays(stops, pa.array(word_scores[rare].astype(np.float32)))],
+                ["key", "n_tokens", "n_frequent", "frequent_base", "frequent_score", "rare", "rare_scores"])
 
     kind = docs.schema[key].dataType.simpleString()
-    rows = materialize(docs.mapInArrow(run, f"key {kind}, n_tokens long, n_frequent long, frequent_score double, score double, rare array<long>"), "text-scores")
-    rare = rows.select("key", F.explode("rare").alias("word")).groupBy("key", "word").agg(F.count("*").alias("times")).join(counts, "word", "left")
-    size = float(max(1, corpus.total) + corpus.distinct + 1)
-    times = F.col("times")
-    sums = rare.groupBy("key").agg(F.sum(times * F.log10((F.coalesce("count", F.lit(0)) + 1) / F.lit(size))).alias("rare_score"),
-                                   F.sum(F.when(F.col("count").isNotNull(), times).otherwise(0)).alias("n_rare"))
-    return rows.drop("rare").join(sums, "key", "left").select(
-        F.col("key").alias(key), "n_tokens", (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-        F.lit(corpus.total).cast("long").alias("train_tokens"), (F.col("frequent_score") + F.coalesce("rare_score", F.lit(0.0))).alias("base_score"), "score")
+    rows = materialize(docs.mapInArrow(run, f"key {kind}, n_tokens long, n_frequent long, frequent_base double, frequent_score double, "
+                                            "rare array<long>, rare_scores array<float>"), "text-scores")
+    rare = rows.select("key", F.inline(F.arrays_zip(F.col("rare").alias("word"), F.col("rare_scores").alias("by_ids")))).join(counts, "word", "left")
+    times, tokens = F.coalesce("count", F.lit(0)), max(1, corpus.total)
+    mixed = COUNT_SHARE * times / F.lit(float(tokens)) + (1 - COUNT_SHARE) * F.exp("by_ids") + F.lit(1e-300)
+    sums = rare.groupBy("key").agg(F.sum(F.log10((times + 1) / F.lit(float(tokens + corpus.distinct + 1)))).alias("rare_base"),
+                                   F.sum(F.log10(mixed)).alias("rare_score"), F.count("count").alias("n_rare"))
+    both = lambda one, other: F.col(one) + F.coalesce(other, F.lit(0))
+    return rows.select("key", "n_tokens", "n_frequent", "frequent_base", "frequent_score").join(sums, "key", "left").select(
+        F.col("key").alias(key), "n_tokens", both("n_frequent", "n_rare").alias("n_known"), F.lit(corpus.total).cast("long").alias("train_tokens"),
+        both("frequent_base", "rare_base").alias("base_score"), both("frequent_score", "rare_score").alias("score"))
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
