@@ -6,17 +6,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECOND_PATTERN = "yyyy-MM-dd HH:mm:ss"
+# First and last millisecond of the years 1 to 9999.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
 
 
 def format_epoch_ms(col: Column, pattern: str = SECOND_PATTERN) -> Column:
     """Epoch milliseconds as text in UTC, milliseconds truncated.
 
     The value is turned into a zone-free timestamp by arithmetic, so the result does not depend on
-    the session time zone.
+    the session time zone.  A time outside the years 1 to 9999 gives null.
     """
     seconds = F.floor(col / F.lit(1000))
     ntz = F.expr("timestamp_ntz'1970-01-01 00:00:00'") + F.make_dt_interval(secs=seconds)
-    return F.date_format(ntz, pattern)
+    return F.when(col.between(FIRST_MS, LAST_MS), F.date_format(ntz, pattern))
 
 
 def epoch_ms_to_ts(col: Column) -> Column:

@@ -222,24 +222,19 @@ def login_relaxed(ix: Indexed, fail: str, within: int) -> DataFrame:
     return out.filter(F.col("t_time") - F.col("f_time") < F.lit(within))
 
 
-def pattern_followed_by_any(ix: Indexed, a: str, c: str, within: int, times: Sequence[int] = (1, 2)) -> DataFrame:
-    """One or two ``a``, then *any* later ``c`` (one match per later ``c``), optionally the next
-    ``c`` after it, with the last event less than ``within`` time units after the first.
+def pattern_followed_by_any(ix: Indexed, a: str, c: str, times: Sequence[int] = (1, 2)) -> DataFrame:
+    """One or two ``a``, then *any* later ``c``, optionally the next ``c`` after it.
 
-    Branching on every later ``c`` makes the output grow with the number of pairs, so the time
-    limit is required: candidates are paired by an equi-join on ``(key, time bucket)`` over the
-    bucket of the run's first event and the following one, then filtered exactly."""
+    Every later ``c`` starts a branch, so matches are not listed one by one: each run of ``a`` has one
+    row with its first and last later ``c`` and the number of them.  The branches are these ``c`` in
+    order, each alone and, but for the last, with the next one."""
     runs = _starts(ix, a, times)
-    cs = ix.of_class(c, "x").select(F.col(ix.key).alias("x_key"), "x_id", "x_pos", "x_time", F.col(f"x_n_{c}"))
-    bucket = F.floor(F.col("first_time") / F.lit(within)).cast("long")
-    probe = runs.withColumn("_b", F.explode(F.array(bucket, bucket + F.lit(1))))
-    cands = cs.withColumn("_b", F.floor(F.col("x_time") / F.lit(within)).cast("long"))
-    first = probe.join(cands, [probe[ix.key] == cands["x_key"], probe["_b"] == cands["_b"]]).drop("x_key", "_b")
-    first = first.filter((F.col("x_pos") > F.col("last_pos")) & (F.col("x_time") - F.col("first_time") < F.lit(within)))
-    one = first.select(ix.key, "start_ids", F.array("x_id").alias("next_ids"))
-    two = _nth_of_class_after(ix, first, c, f"x_n_{c}", 1, "z")
-    two = two.filter(F.col("z_time") - F.col("first_time") < F.lit(within))
-    return one.unionByName(two.select(ix.key, "start_ids", F.array("x_id", "z_id").alias("next_ids")))
+    cs = ix.of_class(c, "x").select(F.col(ix.key).alias("x_key"), "x_rank", "x_id")
+    ends = cs.groupBy("x_key").agg(F.max("x_rank").alias("total"), F.max_by("x_id", "x_rank").alias("last_next_id"))
+    later = runs.join(ends, (runs[ix.key] == ends["x_key"]) & (runs[f"last_n_{c}"] < ends["total"])).drop("x_key")
+    first = later.join(cs, (later[ix.key] == cs["x_key"]) & (later[f"last_n_{c}"] + F.lit(1) == cs["x_rank"]))
+    return first.select(ix.key, "start_ids", F.col("x_id").alias("first_next_id"), "last_next_id",
+                        (F.col("total") - F.col(f"last_n_{c}")).alias("next_count"))
 
 
 @dataclass

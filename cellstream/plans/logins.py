@@ -29,11 +29,15 @@ def _out(df: DataFrame) -> DataFrame:
                      F.col("t_time").alias("last_time"))
 
 
+def match_failures(events: DataFrame, within: int) -> DataFrame:
+    """Three adjacent failures per user among ``events``, which all name their user."""
+    return _out(patterns.adjacent_triples(events, "user_name", ORDER, floor_div(F.col("event_time"), BLOCK_S), "id",
+                                          "event_time", F.col("event_type") == F.lit(FAIL), within))
+
+
 def login_three_failures(spark: SparkSession, data_dir: str, within: int = 10) -> DataFrame:
     """Three adjacent failed logins of one user with last minus first time below ``within`` s."""
-    df = read_table(spark, data_dir, "login_events").filter(F.col("user_name").isNotNull())
-    return _out(patterns.adjacent_triples(df, "user_name", ORDER, floor_div(F.col("event_time"), BLOCK_S), "id",
-                                          "event_time", F.col("event_type") == F.lit(FAIL), within))
+    return match_failures(read_table(spark, data_dir, "login_events").filter(F.col("user_name").isNotNull()), within)
 
 
 LOGIN_THREE_FAILURES_SQL = """

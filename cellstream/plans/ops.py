@@ -167,25 +167,19 @@ GROUP BY i.source_id, i.stretch, i.k, j.k
 """
 
 
-def op_pattern_followed_by_any(spark: SparkSession, data_dir: str, within: int = 60) -> DataFrame:
-    """One or two a-events, then any later c-event (branching on each) and optionally the next
-    c-event, all within ``within`` seconds of the first a-event."""
-    return _out(patterns.pattern_followed_by_any(ops(spark, data_dir), "a", "c", within))
+def op_pattern_followed_by_any(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One or two a-events, then any later c-event: per run of a-events the first and the last later
+    c-event and how many there are, with no limit on the time between."""
+    found = patterns.pattern_followed_by_any(ops(spark, data_dir), "a", "c")
+    return found.select("source_id", "start_ids", "first_next_id", "last_next_id", "next_count")
 
 
 OP_PATTERN_FOLLOWED_BY_ANY_SQL = f"""
-WITH {_E.replace("row_number() OVER (PARTITION BY source_id ORDER BY id) AS pos", "row_number() OVER (PARTITION BY source_id ORDER BY id) AS pos, time")},
-a2 AS (SELECT a.*, e.time AS t_last, p.time AS t_prev FROM a JOIN e ON e.source_id = a.source_id AND e.id = a.id
-  LEFT JOIN e p ON p.source_id = a.source_id AND p.id = a.prev_a),
-starts AS (SELECT source_id, [id] AS start_ids, pos, t_last AS t0 FROM a2
-  UNION ALL SELECT source_id, [prev_a, id], pos, t_prev FROM a2 WHERE prev_a IS NOT NULL),
-c2 AS (SELECT c.*, e.time AS ct, n.time AS nt FROM c JOIN e ON e.source_id = c.source_id AND e.id = c.id
-  LEFT JOIN e n ON n.source_id = c.source_id AND n.id = c.next_c)
-SELECT s.source_id, s.start_ids, [c2.id] AS next_ids FROM starts s JOIN c2 ON c2.source_id = s.source_id
-  AND c2.pos > s.pos AND c2.ct - s.t0 < 60
-UNION ALL
-SELECT s.source_id, s.start_ids, [c2.id, c2.next_c] FROM starts s JOIN c2 ON c2.source_id = s.source_id
-  AND c2.pos > s.pos AND c2.ct - s.t0 < 60 AND c2.next_c IS NOT NULL AND c2.nt - s.t0 < 60
+WITH {_E},
+starts AS (SELECT source_id, [id] AS start_ids, pos FROM a
+  UNION ALL SELECT source_id, [prev_a, id], pos FROM a WHERE prev_a IS NOT NULL)
+SELECT s.source_id, s.start_ids, min_by(c.id, c.pos) AS first_next_id, max_by(c.id, c.pos) AS last_next_id, count(*) AS next_count
+FROM starts s JOIN c ON c.source_id = s.source_id AND c.pos > s.pos GROUP BY 1, 2
 """
 
 

@@ -33,7 +33,7 @@ def line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | N
 def numbered_lines(files: DataFrame) -> DataFrame:
     """Split whole-file rows (``file_name``, ``value``) into ``file_name``, ``line_no`` (1-based)
     and ``value``.  A final line terminator does not start an extra line."""
-    body = F.regexp_replace(F.col("value"), r"\n$", "")
+    body = F.regexp_replace(F.col("value"), r"\n\z", "")
     lines = F.when(F.col("value") == F.lit(""), F.array().cast("array<string>")).otherwise(F.split(body, "\n", -1))
     return (files.select("file_name", F.posexplode(lines).alias("pos", "value"))
             .select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "value"))

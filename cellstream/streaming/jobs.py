@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -170,11 +170,12 @@ def rolling_call_files(spark: SparkSession, source: str, checkpoint: str, path:
 
 def drop_out_of_order(spark: SparkSession, source: str, checkpoint: str, kept: str, late: str, carry: str,
                       order: str = "id", time: str = "event_time", schema_name: str = "login_events",
-                      files_per_batch: int = 1) -> None:
-    """First stage of an in-order event-time stream: an event is late when an event earlier in
-    ``order`` (any key) has a larger ``time``.  Kept events go to ``kept`` and late ones to
-    ``late``, one folder per batch; the highest time seen so far is carried per batch in ``carry``
-    so a retried batch sees the same value."""
+                      files_per_batch: int = 1,
+                      then: Callable[[DataFrame, int, int | None], None] | None = None) -> None:
+    """In-order event-time stream: an event is late when an event earlier in ``order`` (any key) has
+    a larger ``time``.  Kept events go to ``kept`` and late ones to ``late``, one folder per batch;
+    the highest time seen so far is carried per batch in ``carry`` so a retried batch sees the same
+    value.  ``then`` gets each batch's kept events as a whole, its number and that highest time."""
     from cellstream.operators.lateness import first_reach_table
 
     stream = stream_table(spark, source, schema_name, files_per_batch)
@@ -182,9 +183,8 @@ def drop_out_of_order(spark: SparkSession, source: str, checkpoint: str, kept: s
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            prev = sinks.batch_folder(carry, batch_id - 1)
-            carried = (spark.read.parquet(prev).first()["max_time"]
-                       if batch_id > 0 and sinks.path_exists(spark, prev) else None)
+            carried = (spark.read.parquet(sinks.batch_folder(carry, batch_id - 1)).first()["max_time"]
+                       if batch_id > 0 else None)
             needed = batch.select(F.col(time).alias("k"))
             reach = first_reach_table(batch, time, [order], 1, 1, needed, "_reach")
             flagged = batch.join(reach, batch[time] == reach["k"], "left").drop("k")
@@ -197,6 +197,8 @@ def drop_out_of_order(spark: SparkSession, source: str, checkpoint: str, kept: s
             top = batch.agg(F.max(time).alias("m")).first()["m"]
             seen = [x for x in (carried, top) if x is not None]
             new_max = max(seen) if seen else None
+            if then is not None:
+                then(spark.read.schema(batch.schema).parquet(sinks.batch_folder(kept, batch_id)), batch_id, new_max)
             spark.createDataFrame([(new_max,)], "max_time long").write.mode("overwrite").parquet(
                 sinks.batch_folder(carry, batch_id))
         finally:
@@ -210,28 +212,30 @@ def login_failure_alerts(spark: SparkSession, source: str, work: str, within: in
     """Three adjacent failed logins within ``within`` seconds on a live login stream whose event
     time must arrive in order.  Returns (matches, late events).
 
-    Stage one drops out-of-order events (reported, not matched); stage two keeps each user's last
-    two kept events in the state store and reports every completed triple once."""
+    Out-of-order events are reported, not matched.  Each batch is matched as a whole, however many
+    files it came in, together with the last two kept events of every user; of these, only events
+    young enough to be part of a later match are carried on, so the carried table stays small."""
     import os
 
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
+    from cellstream.plans.logins import match_failures
     from cellstream.sources.schemas import LOGIN_EVENTS
-    from cellstream.streaming.state import TRIPLE_OUT, TRIPLE_STATE, adjacent_failures
-
-    p = {k: os.path.join(work, k) for k in ("ck1", "ck2", "kept", "late", "carry", "matches")}
-    drop_out_of_order(spark, source, p["ck1"], p["kept"], p["late"], p["carry"], files_per_batch=files_per_batch)
-    kept = (spark.readStream.schema(T.StructType(LOGIN_EVENTS.fields + [T.StructField(sinks.BATCH, T.IntegerType())]))
-            .option("maxFilesPerTrigger", str(max(1, files_per_batch)))
-            .parquet(p["kept"]).filter(F.col("user_name").isNotNull()).drop(sinks.BATCH))
-    matches = kept.groupBy("user_name").applyInPandasWithState(
-        adjacent_failures(within), TRIPLE_OUT, TRIPLE_STATE, "append", GroupStateTimeout.NoTimeout)
-    run_available(matches, p["ck2"], sinks.batch_writer(p["matches"]), output_mode="append")
-    out_schema = T.StructType([T.StructField(c.split()[0], T.StringType() if c.split()[1] == "string" else T.LongType())
-                               for c in TRIPLE_OUT.split(", ")])
-    late_schema = LOGIN_EVENTS
+
+    p = {k: os.path.join(work, k) for k in ("checkpoint", "kept", "late", "carry", "recent", "matches")}
+
+    def match(kept: DataFrame, batch_id: int, newest: int | None) -> None:
+        events = kept.filter(F.col("user_name").isNotNull())
+        if batch_id > 0:
+            events = events.unionByName(spark.read.schema(kept.schema).parquet(sinks.batch_folder(p["recent"], batch_id - 1)))
+        sinks.write_batch(match_failures(events, within), p["matches"], batch_id)
+        place = F.row_number().over(Window.partitionBy("user_name").orderBy(F.desc("event_time"), F.desc("id")))
+        young = events.filter(F.col("event_time") > F.lit(newest) - F.lit(within)).withColumn("_place", place)
+        sinks.write_batch(young.filter("_place <= 2").drop("_place"), p["recent"], batch_id)
+
+    drop_out_of_order(spark, source, p["checkpoint"], p["kept"], p["late"], p["carry"], files_per_batch=files_per_batch, then=match)
+    out_schema = T.StructType([T.StructField(c, T.StringType() if c == "user_name" else T.LongType())
+                               for c in ("user_name", "first_id", "second_id", "third_id", "first_time", "last_time")])
     return (sinks.all_batches(spark, p["matches"], out_schema).drop(sinks.BATCH),
-            sinks.all_batches(spark, p["late"], late_schema).drop(sinks.BATCH))
+            sinks.all_batches(spark, p["late"], LOGIN_EVENTS).drop(sinks.BATCH))
 
 
 def greedy_pattern_stream(spark: SparkSession, source: str, checkpoint: str, target: str,

@@ -12,33 +12,6 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql.streaming.state import GroupState
 
-TRIPLE_OUT = "user_name string, first_id long, second_id long, third_id long, first_time long, last_time long"
-TRIPLE_STATE = "ids array<long>, types array<string>, times array<long>"
-
-
-def adjacent_failures(within: int, fail: str = "fail"):
-    """Processor for three adjacent ``fail`` events of a key with last minus first time below
-    ``within``.  State: the key's last two events."""
-
-    def process(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        ids, types, times = ([], [], [])
-        if state.exists:
-            ids, types, times = (list(x) for x in state.get)
-        new = pd.concat(list(batches)).sort_values(["event_time", "id"])
-        out = []
-        for i, ty, t in zip(new["id"], new["event_type"], new["event_time"]):
-            ids.append(int(i))
-            types.append(ty)
-            times.append(int(t))
-            if len(ids) >= 3 and all(x == fail for x in types[-3:]) and times[-1] - times[-3] < within:
-                out.append((key[0], ids[-3], ids[-2], ids[-1], times[-3], times[-1]))
-            ids, types, times = ids[-2:], types[-2:], times[-2:]
-        state.update((ids, types, times))
-        yield pd.DataFrame(out, columns=["user_name", "first_id", "second_id", "third_id", "first_time", "last_time"])
-
-    return process
-
-
 GREEDY_OUT = "source_id long, start_ids array<long>, next_ids array<long>"
 GREEDY_STATE = "last_a array<long>, prev_is_a boolean, pending array<array<long>>, pending_b long"
 

@@ -8,7 +8,7 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 TABLES = ["call_log", "call_feed", "login_events", "op_events", "text_lines", "grid_messages",
-          "kv_records", "base_voltage", "voltage_level", "phone_book"]
+          "kv_records", "base_voltage", "voltage_level", "phone_book", "base_voltage_reads", "voltage_level_reads"]
 
 
 def data_root():
@@ -21,12 +21,8 @@ def spark():
 
     from cellstream.session import build_session
 
-    existing = SparkSession.getActiveSession()
-    spark = existing or build_session("local[*]", shuffle_partitions=8)
-    if not spark.conf.get("spark.checkpoint.dir", None):
-        spark.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="cellstream-ckpt-"))
-    spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
-    yield spark
+    yield SparkSession.getActiveSession() or build_session(
+        "local[*]", shuffle_partitions=8, extra={"spark.checkpoint.dir": tempfile.mkdtemp(prefix="cellstream-ckpt-")})
 
 
 @pytest.fixture(scope="session")
