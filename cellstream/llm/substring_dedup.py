@@ -8,7 +8,7 @@ passages get equal symbols inside, wherever they stand.  Only near its ends do a
 depend on what surrounds it; each symbol keeps the range of words that decided it.
 
 A high-level symbol that only one document has proves that no window of words around it is repeated.
-The remaining windows are compared by two hashes of all their words, which settles every case; the
+The remaining windows are compared by 80 bits of hashes of all their words, which settles every case; the
 symbols only decide how few windows must be compared.
 """
 
@@ -135,14 +135,15 @@ def _repeated_windows(docs: DataFrame, width: int, key: str, text: str) -> DataF
             np.add.at(change, low + 1, -1)
             open_ = np.flatnonzero((np.cumsum(change[:-1]) == 0) & row_windows(words.bounds, width))
             found = window_hashes(words.hashes, width)[open_].astype(np.int64)
-            check = window_hashes(mix(words.hashes), width)[open_].astype(np.int64).astype(np.int32)
+            check = window_hashes(mix(words.hashes), width)[open_].astype(np.int64).astype(np.int16)
             owner = words.row[open_]
             one = _distinct(owner, found)
             yield pa.RecordBatch.from_arrays([block.column(key).take(pa.array(owner[one])), pa.array(found[one]), pa.array(check[one])],
                                              ["doc", "window", "check"])
 
+    docs = docs.where(F.length(text) >= 2 * width - 1)  # shorter texts have no window
     rows = docs.join(_shared_names(docs, key, text).withColumnRenamed("doc", key), key, "left")
-    found = rows.mapInArrow(run, f"doc {docs.schema[key].dataType.simpleString()}, window long, check int")
+    found = rows.mapInArrow(run, f"doc {docs.schema[key].dataType.simpleString()}, window long, check short")
     first = F.min("doc").over(Window.partitionBy("window", "check"))
     return found.withColumn("first", first).where("first < doc").groupBy("doc").agg(F.collect_list("window").alias("windows"))
 
