@@ -27,6 +27,7 @@ from cellstream.sources.tables import read_table
 ROUNDS = 4
 # One symbol name in so many is looked up; a window of 50 words has several such symbols inside.
 NAMES_PER_PROBE = 3
+NAME_BITS = (1 << 31) - 1
 
 
 def recompress(hashes: np.ndarray, bounds: np.ndarray, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -107,7 +108,8 @@ def _fresh(name: str, columns: list[str]) -> str:
 
 
 def _shared_names(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Per document, the probed symbol names that another document has as well."""
+    """Per document, the probed symbol names that another document has as well, cut to 31 bits: names
+    that are alike only in these could add a window to compare, never hide one."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, text):
             name, row, _, _ = _probes(split_words(block.column(text)))
@@ -117,7 +119,7 @@ def _shared_names(docs: DataFrame, key: str, text: str) -> DataFrame:
     found = docs.mapInArrow(run, f"doc {docs.schema[key].dataType.simpleString()}, name long")
     alike = Window.partitionBy("name")
     found = found.withColumns({"low": F.min("doc").over(alike), "high": F.max("doc").over(alike)}).where("low < high")
-    return found.groupBy("doc").agg(F.collect_list("name").alias("names"))
+    return found.groupBy("doc").agg(F.collect_list(F.col("name").bitwiseAND(F.lit(NAME_BITS)).cast("int")).alias("names"))
 
 
 def _repeated_windows(docs: DataFrame, width: int, key: str, text: str) -> DataFrame:
@@ -126,7 +128,7 @@ def _repeated_windows(docs: DataFrame, width: int, key: str, text: str) -> DataF
         for block in text_blocks(batches, text):
             words = split_words(block.column(text))
             name, row, low, high = _probes(words)
-            alone = ~_listed(row, name, _lists(block.column("names"))) & (high - low <= width)
+            alone = ~_listed(row, name & NAME_BITS, _lists(block.column("names"))) & (high - low <= width)
             row, low, high = row[alone], low[alone], high[alone]
             inside = (low >= words.bounds[row]) & (high <= words.bounds[row + 1])
             row, low, high = row[inside], low[inside], high[inside]
