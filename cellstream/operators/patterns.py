@@ -240,63 +240,93 @@ def pattern_followed_by_any(ix: Indexed, a: str, c: str, times: Sequence[int] =
 @dataclass
 class Step:
     """One step of a pattern: events matching ``cls`` (a class of the index), ``lo..hi`` times
-    (other events skipped between repetitions), reached from the previous step by ``next`` (the
-    very next event) or ``followed_by`` (the first later matching event)."""
+    (other events skipped between repetitions), reached from the previous step by ``contiguity``:
+
+    * ``next``: the very next event; ``followed_by``: the first later matching event;
+    * ``not_next``: the next event exists and does not match (it may still belong to a later step);
+    * ``not_followed_by``: no match from the start of the previous step to the next step.
+
+    An ``optional`` step may be missing.  After a ``greedy`` step the next event must not match it."""
 
     cls: str
     contiguity: str = "next"
     lo: int = 1
     hi: int = 1
+    optional: bool = False
+    greedy: bool = False
 
 
 def match_steps(ix: Indexed, steps: Sequence[Step], within: int | None = None) -> DataFrame:
-    """Every match of a sequence of steps per key; one row per match with the key and one id
-    array per step (``step_0``, ``step_1``, ...).  ``within`` bounds last minus first time.
+    """Every match of a sequence of steps per key; one row per match with the key and one id array
+    per step that takes events (``step_0``, ``step_1``, ...; empty where an optional step is missing).
+    ``within`` bounds last minus first time.
 
     The first step may start at any event; each later step extends the partial matches by an
-    equi-join on the next position or on the class rank, so the work per step is one join."""
-    first = steps[0]
-    runs = _starts(ix, first.cls, range(first.lo, first.hi + 1)).withColumnRenamed("start_ids", "step_0")
-    cur = runs.select(ix.key, "step_0", "last_pos", "first_time", "last_time",
-                      *[F.col(f"last_n_{c}") for c in ix.classes])
-    for j, st in enumerate(steps[1:], start=1):
-        if st.contiguity == "next":
-            nxt = ix.at_position("e").withColumnRenamed(ix.key, "e_key")
-            head = cur.join(nxt, [cur[ix.key] == nxt["e_key"], cur["last_pos"] + F.lit(1) == nxt["e_pos"]]).drop("e_key")
-            head = head.filter(F.col(f"e_is_{st.cls}")).select(
-                *[c for c in cur.columns if not c.startswith("last_") or c == "last_pos"],
-                F.col("e_id").alias("_id"), F.col("e_pos").alias("_pos"), F.col("e_time").alias("_time"),
-                F.col(f"e_n_{st.cls}").alias("_rank"))
-        elif st.contiguity == "followed_by":
-            tbl = ix.of_class(st.cls, "e").withColumnRenamed(ix.key, "e_key")
-            head = cur.join(tbl, [cur[ix.key] == tbl["e_key"], cur[f"last_n_{st.cls}"] + F.lit(1) == tbl["e_rank"]])
-            head = head.select(*[c for c in cur.columns if not c.startswith("last_") or c == "last_pos"],
-                               F.col("e_id").alias("_id"), F.col("e_pos").alias("_pos"),
-                               F.col("e_time").alias("_time"), F.col("e_rank").alias("_rank"))
+    equi-join on the next position or on the class rank, so the work per step is one join.  For runs
+    up to a stop event and for any later event, whose matches multiply, there are
+    :func:`pattern_until` and :func:`pattern_followed_by_any`."""
+    ways = [list(enumerate(steps))]
+    for j, step in enumerate(steps):
+        if step.optional:
+            ways += [[s for s in way if s[0] != j] for way in ways]
+    shown = [f"step_{j}" for j, step in enumerate(steps) if not step.contiguity.startswith("not_")]
+    none = F.array().cast(f"array<{ix.events.schema[ix.id_col].dataType.simpleString()}>")
+    out = None
+    for way in ways:
+        found = _match_way(ix, way, within)
+        found = found.select(ix.key, *[F.col(s) if s in found.columns else none.alias(s) for s in shown])
+        out = found if out is None else out.unionByName(found)
+    return out
+
+
+def _match_way(ix: Indexed, way: Sequence[tuple[int, Step]], within: int | None) -> DataFrame:
+    """Matches in which every given (number, step) takes part."""
+    (j, step), shown = way[0], [f"step_{way[0][0]}"]
+    if step.contiguity.startswith("not_") or way[-1][1].contiguity == "not_followed_by":
+        raise ValueError("a pattern starts with a step that takes events and does not end with not_followed_by")
+    counts = [f"{edge}_n_{c}" for edge in ("first", "last") for c in ix.classes]
+    cur = _starts(ix, step.cls, range(step.lo, step.hi + 1)).withColumnRenamed("start_ids", shown[0])
+    greedy, banned = step.cls if step.greedy else None, []
+    for j, step in way[1:]:
+        if greedy and step.contiguity != "next":
+            raise ValueError("a greedy step needs a step reached by next after it")
+        if step.contiguity == "not_next":
+            cur = _next_event(ix, cur).filter(~F.col(f"x_is_{step.cls}")).select(cur.columns)
+            continue
+        if step.contiguity == "not_followed_by":
+            banned.append(step.cls)
+            continue
+        if step.contiguity == "next":
+            head = _next_event(ix, cur).filter(F.col(f"x_is_{step.cls}"))
+            if greedy:
+                head = head.filter(~F.col(f"x_is_{greedy}"))
+        elif step.contiguity == "followed_by":
+            later = ix.at_position("x").filter(F.col(f"x_is_{step.cls}")).withColumnRenamed(ix.key, "x_key")
+            head = cur.join(later, [cur[ix.key] == later["x_key"],
+                                    cur[f"last_n_{step.cls}"] + F.lit(1) == later[f"x_n_{step.cls}"]])
         else:
-            raise ValueError(f"unknown contiguity {st.contiguity!r}")
-        head = head.withColumn(f"step_{j}", F.array("_id"))
-        grown = [head]
-        prev = head
-        for _ in range(st.lo, st.hi):
-            tbl = ix.of_class(st.cls, "r").select(F.col(ix.key).alias("r_key"), "r_rank", "r_id", "r_pos", "r_time")
-            prev = prev.join(tbl, [prev[ix.key] == tbl["r_key"], prev["_rank"] + F.lit(1) == tbl["r_rank"]])
-            prev = (prev.withColumn(f"step_{j}", F.concat(F.col(f"step_{j}"), F.array("r_id")))
-                    .withColumn("_pos", F.col("r_pos")).withColumn("_time", F.col("r_time"))
-                    .withColumn("_rank", F.col("r_rank")).drop("r_key", "r_rank", "r_id", "r_pos", "r_time"))
-            grown.append(prev)
-        sized = [g for n, g in enumerate(grown, start=1) if n >= st.lo]
-        nxt_cur = sized[0]
-        for g in sized[1:]:
-            nxt_cur = nxt_cur.unionByName(g)
-        # carry the class counts at the new last event for the following step
-        pos_tbl = ix.at_position("q").select(F.col(ix.key).alias("q_key"), "q_pos",
-                                             *[F.col(f"q_n_{c}").alias(f"last_n_{c}") for c in ix.classes])
-        nxt_cur = nxt_cur.join(pos_tbl, [nxt_cur[ix.key] == pos_tbl["q_key"], nxt_cur["_pos"] == pos_tbl["q_pos"]])
-        cur = (nxt_cur.drop("q_key", "q_pos", "last_pos", "_id", "_rank", "last_time")
-               .withColumnRenamed("_pos", "last_pos").withColumnRenamed("_time", "last_time"))
+            raise ValueError(f"unknown contiguity {step.contiguity!r}")
+        for cls in banned:
+            head = head.filter(F.col(f"x_n_{cls}") - F.col(f"x_is_{cls}").cast("int") == F.col(f"first_n_{cls}"))
+        grown = head.select(ix.key, *shown, "first_time", F.array("x_id").alias(f"step_{j}"), F.col("x_pos").alias("_pos"),
+                            F.col(f"x_n_{step.cls}").alias("_rank"), *[F.col(f"x_n_{c}").alias(f"first_n_{c}") for c in ix.classes])
+        sized = grown if step.lo == 1 else None
+        for n in range(2, step.hi + 1):
+            more = ix.of_class(step.cls, "r").select(F.col(ix.key).alias("r_key"), "r_rank", "r_id", "r_pos")
+            grown = grown.join(more, [grown[ix.key] == more["r_key"], grown["_rank"] + F.lit(1) == more["r_rank"]])
+            grown = (grown.withColumn(f"step_{j}", F.concat(F.col(f"step_{j}"), F.array("r_id"))).withColumn("_pos", F.col("r_pos"))
+                     .withColumn("_rank", F.col("r_rank")).drop("r_key", "r_rank", "r_id", "r_pos"))
+            if n >= step.lo:
+                sized = grown if sized is None else sized.unionByName(grown)
+        shown.append(f"step_{j}")
+        # The class counts and the time at the new last event, for the step after it.
+        last = ix.at_position("q").select(F.col(ix.key).alias("q_key"), F.col("q_pos").alias("last_pos"), F.col("q_time").alias("last_time"),
+                                          *[F.col(f"q_n_{c}").alias(f"last_n_{c}") for c in ix.classes])
+        cur = sized.join(last, [sized[ix.key] == last["q_key"], sized["_pos"] == last["last_pos"]]).select(
+            ix.key, *shown, "last_pos", "first_time", "last_time", *counts)
         if within is not None:
             cur = cur.filter(F.col("last_time") - F.col("first_time") < F.lit(within))
+        greedy, banned = step.cls if step.greedy else None, []
     if within is not None:
         cur = cur.filter(F.col("last_time") - F.col("first_time") < F.lit(within))
-    return cur.select(ix.key, *[f"step_{j}" for j in range(len(steps))])
+    return cur

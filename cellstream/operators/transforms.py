@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from cellstream.functions.calls import is_success
 
@@ -25,10 +26,12 @@ def route_labels(df: DataFrame, routes: dict[str, Column], name: str = "labels")
 
 
 def select_label(df: DataFrame, label: str, known: Sequence[str] = OUTCOME_LABELS, col: str = "label") -> DataFrame:
-    """Rows carrying ``label``; a label no route produces is an error, not an empty result."""
+    """Rows carrying ``label``, alone or in a list of labels; a label no route produces is an error,
+    not an empty result."""
     if label not in known:
         raise ValueError(f"unknown label {label!r}; routes produce {list(known)}")
-    return df.filter(F.col(col) == F.lit(label))
+    several = isinstance(df.schema[col].dataType, ArrayType)
+    return df.filter(F.array_contains(col, label) if several else F.col(col) == F.lit(label))
 
 
 def side_output_branch(df: DataFrame, predicate: Column, name: str = "branch") -> DataFrame:

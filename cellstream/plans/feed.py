@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cellstream.functions.calls import SUCCESS, parse_call_line
 from cellstream.functions.timefmt import format_epoch_ms
 from cellstream.operators import joins, transforms
+from cellstream.session import scratch_path
 from cellstream.sources.schemas import CALL_COLUMNS
 from cellstream.sources.tables import read_table
 
@@ -78,14 +79,16 @@ def declare_call_table(spark: SparkSession, lines: DataFrame, name: str) -> tupl
     return name, f"{name}_rejects"
 
 
-def csv_call_total(spark: SparkSession, data_dir: str, lines: DataFrame | None = None) -> DataFrame:
+def csv_call_total(spark: SparkSession, data_dir: str, lines: DataFrame | None = None,
+                   rejects: str | None = None) -> DataFrame:
     """Successful call seconds per station from the headerless feed, declared as a typed table.
 
     ``lines`` are numbered feed lines, such as :func:`cellstream.sources.text.numbered_line_scan`
     of a folder of call-log files; by default the ``call_feed`` table of ``data_dir``.  Lines failing
-    the schema are left out and stay available in the ``feed_calls_rejects`` view."""
+    the schema are written to ``rejects`` with the reason (by default a new scratch folder)."""
     src = lines if lines is not None else feed_lines(spark, data_dir)
-    table, _ = declare_call_table(spark, src, "feed_calls")
+    table, failed = declare_call_table(spark, src, "feed_calls")
+    spark.table(failed).write.mode("append").parquet(rejects or scratch_path(spark, "feed-rejects"))
     return spark.sql(f"""
         SELECT sid, sum(duration) AS total_duration FROM {table}
         WHERE call_type = '{SUCCESS}' GROUP BY sid""")
@@ -111,8 +114,10 @@ SELECT sid, call_out, call_in, call_type, call_time, duration, 'feed' AS source
 """
 
 
-def enriched_success_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From raw feed lines to successful calls with subscriber names and start and end text."""
+def enriched_success_report(spark: SparkSession, data_dir: str, rejects: str | None = None) -> DataFrame:
+    """From raw feed lines to successful calls with subscriber names and start and end text.  Lines
+    that do not parse are written to ``rejects`` with the reason (by default a new scratch folder)."""
+    call_feed_quarantine(spark, data_dir).write.mode("append").parquet(rejects or scratch_path(spark, "feed-rejects"))
     calls = call_feed_parse(spark, data_dir).filter(F.col("call_type") == F.lit(SUCCESS))
     book = read_table(spark, data_dir, "phone_book")
     named = joins.lookup_replace(calls, book, ["call_out", "call_in"], "phone_number", "name")
@@ -141,8 +146,6 @@ def call_feed_parse_written(spark: SparkSession, data_dir: str, target: str | No
     """Parse every feed line once, write typed rows to ``target`` and rejected lines (file, line
     number, text, reason) to ``quarantine`` (new scratch folders under the checkpoint root by
     default), and return the typed rows."""
-    from cellstream.session import scratch_path
-
     target = target or scratch_path(spark, "feed-parsed")
     quarantine = quarantine or scratch_path(spark, "feed-quarantine")
     write_parsed_feed(feed_lines(spark, data_dir), target, quarantine)

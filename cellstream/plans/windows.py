@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellstream.functions.calls import success_only
+from cellstream.functions.windows import floor_div
 from cellstream.operators import lateness
 from cellstream.operators.windows import (WINDOW_COLS, arrival_window_count, event_window_agg,
                                           kept_in_windows, longest_record, unpack_longest)
 from cellstream.plans.calls import ARRIVAL, calls
+from cellstream.session import scratch_path
 
 WINNER = ["seq", "call_out", "call_in", "call_time", "duration"]
 
@@ -137,20 +139,42 @@ GROUP BY 1, 2, 3
 """
 
 
-def late_call_count_sliding(spark: SparkSession, data_dir: str, size: int = 10000, slide: int = 5000,
-                            delay: int = 2000, allowed: int = 5000) -> DataFrame:
-    """Calls per station and sliding window with allowed lateness.  Rows after the watermark but
-    within ``allowed`` still count and re-emit the window; ``emissions`` is one plus the number of
-    such late rows."""
-    df = calls(spark, data_dir).select("sid", "call_time", *ARRIVAL)
-    flagged = kept_in_windows(df, df, "call_time", ARRIVAL, size, slide, {
+def write_window_emissions(df: DataFrame, target: str, side: str, size: int = 10000, slide: int = 5000,
+                           delay: int = 2000, allowed: int = 5000) -> None:
+    """Write every emission of the call count of each station and sliding window to ``target``, and
+    the rows too late for all their windows to ``side``, from one pass over the calls.
+
+    The first emission is the count when the watermark closed the window (0 if nothing was on time).
+    Each row that comes later, but within ``allowed``, emits the window again with one call more."""
+    flagged = kept_in_windows(df.select("seq", "sid", "call_time", "arrival_time"), df, "call_time", ARRIVAL, size, slide, {
         "_late": lateness.watermark_offset(size, delay),
         "_too_late": lateness.watermark_offset(size, delay, allowed),
-    })
-    return (flagged.filter(~F.col("_too_late"))
-            .groupBy("sid", *WINDOW_COLS)
-            .agg(F.count(F.lit(1)).alias("call_count"),
-                 (F.count(F.when(F.col("_late"), 1)) + F.lit(1)).alias("emissions")))
+    }).persist()
+    try:
+        counted = flagged.filter(~F.col("_too_late")).groupBy("sid", *WINDOW_COLS).agg(
+            F.count_if(~F.col("_late")).alias("_on_time"), F.count_if("_late").alias("_again"))
+        emitted = counted.withColumn("_more", F.explode(F.sequence(F.lit(0).cast("long"), "_again")))
+        emitted.select("sid", *WINDOW_COLS, (F.col("_more") + 1).alias("emission"),
+                       (F.col("_on_time") + F.col("_more")).alias("call_count")).write.mode("append").parquet(target)
+        # A row's last window closes last, so a row too late for that one is too late for all.
+        missed = flagged.filter(F.col("_too_late") & (F.col("k") == floor_div(F.col("call_time"), slide)))
+        missed.select("seq", "sid", "call_time", "arrival_time").write.mode("append").parquet(side)
+    finally:
+        flagged.unpersist()
+
+
+def late_call_count_sliding(spark: SparkSession, data_dir: str, size: int = 10000, slide: int = 5000,
+                            delay: int = 2000, allowed: int = 5000, target: str | None = None,
+                            side: str | None = None) -> DataFrame:
+    """Calls per station and sliding window with allowed lateness: the last emission of every window
+    and the number of its ``emissions``.
+
+    All emissions and the rows that came too late are written first (see
+    :func:`write_window_emissions`), by default to new scratch folders under the checkpoint root."""
+    target = target or scratch_path(spark, "window-emissions")
+    write_window_emissions(calls(spark, data_dir), target, side or scratch_path(spark, "late-calls"), size, slide, delay, allowed)
+    return spark.read.parquet(target).groupBy("sid", *WINDOW_COLS).agg(
+        F.max("call_count").alias("call_count"), F.count(F.lit(1)).alias("emissions"))
 
 
 LATE_CALL_COUNT_SLIDING_SQL = """

@@ -462,11 +462,18 @@ def consume_values(spark: SparkSession, source: str, checkpoint: str, target: st
                    files_per_batch: int = 1) -> DataFrame:
     """Consume broker records landing in ``source`` as ``partition, offset, value`` text.
 
-    A consumer with no stored position starts at what is there when it first runs (for a live
-    topic use :func:`cellstream.sources.broker.kafka_stream` with ``startingOffsets=latest``);
-    consumed positions are stored in the checkpoint, so a restart continues after them."""
+    A consumer with no stored position starts at the latest one: records that are there when it
+    first runs are passed over.  Positions are stored in the checkpoint, so a restart continues
+    after them.  (For a live topic use :func:`cellstream.sources.broker.kafka_stream` with
+    ``startingOffsets=latest``.)"""
     from cellstream.sources.broker import value_strings
 
+    started = f"{checkpoint}/started"
+    if not (sinks.path_exists(spark, started) or sinks.path_exists(spark, f"{checkpoint}/commits/0")):
+        # One batch over all files that nothing reads, so that only their names are stored.
+        run_available(stream_table(spark, source, "kv_records", 2**31 - 1), checkpoint, lambda batch, number: None,
+                      output_mode="append")
+        spark.range(1).write.mode("overwrite").parquet(started)
     records = stream_table(spark, source, "kv_records", files_per_batch)
     run_available(value_strings(records), checkpoint, sinks.batch_writer(target), output_mode="append")
     schema = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),

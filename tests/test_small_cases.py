@@ -161,6 +161,45 @@ def test_pattern_rules_on_short_sequences(spark):
     assert _ids(patterns.pattern_followed_by(_ops(spark, s), "a", "c"), s) == ["a1 / c1", "a1 / c1 c2"]
 
 
+def test_step_matcher_reproduces_the_patterns(spark):
+    step = patterns.Step
+    names = ["a1", "c3", "a2", "b1", "a12", "c4", "c5", "a3", "a4", "b11", "b12", "a5", "x", "a6"]
+    ix, starts = _ops(spark, names), step("a", lo=1, hi=2)
+    cases = [
+        (patterns.pattern_next(ix, "a", "c"), [starts, step("c", hi=2)]),
+        (patterns.pattern_followed_by(ix, "a", "c"), [starts, step("c", "followed_by", hi=2)]),
+        (patterns.pattern_not_next(ix, "a", "c"), [starts, step("c", "not_next")]),
+        (patterns.pattern_not_followed_by(ix, "a", "b", "c"), [starts, step("b", "not_followed_by"), step("c")]),
+        (patterns.pattern_greedy(ix, "a", "t3", (2, 3)), [step("a", lo=2, hi=3, greedy=True), step("t3", hi=2)]),
+    ]
+    for expected, steps in cases:
+        cols = [f"step_{j}" for j, s in enumerate(steps) if not s.contiguity.startswith("not_")]
+        got = _ids(patterns.match_steps(ix, steps), names, cols)
+        assert got and got == _ids(expected, names)
+    found = patterns.match_steps(ix, [step("b"), step("c", "followed_by", optional=True)])
+    assert _ids(found, names, ("step_0", "step_1")) == ["b1 / ", "b1 / c4", "b11 / ", "b12 / "]
+
+
+def test_window_emissions_and_late_rows(spark, tmp_path):
+    from cellstream.plans.windows import write_window_emissions
+
+    target, side = str(tmp_path / "emissions"), str(tmp_path / "late")
+    rows = [(1, 1000), (2, 13000), (3, 2000), (4, 3000), (5, 40000), (6, 4000)]
+    df = spark.createDataFrame([(s, "s1", t, s) for s, t in rows], "seq long, sid string, call_time long, arrival_time long")
+    write_window_emissions(df, target, side, size=10000, slide=10000)
+    got = sorted((r.window_start, r.emission, r.call_count) for r in spark.read.parquet(target).collect())
+    assert got == [(0, 1, 1), (0, 2, 2), (0, 3, 3), (10000, 1, 1), (40000, 1, 1)]
+    assert [r.seq for r in spark.read.parquet(side).collect()] == [6]
+
+
+def test_rows_with_several_labels(spark):
+    df = transforms.route_labels(call_df(spark), {"long": F.col("duration") >= 10, "failed": F.col("call_type") == "fail",
+                                                  "s1": F.col("sid") == "s1"})
+    known = ["long", "failed", "s1"]
+    got = {label: sorted(r.seq for r in transforms.select_label(df, label, known, "labels").collect()) for label in known}
+    assert got == {"long": [1, 2, 6, 8], "failed": [3, 9], "s1": [1, 2, 4, 6, 8, 9]}
+
+
 def test_patterns_ignore_odd_names(spark):
     s = ["A1", " a2", "", None, "a3", "c4"]
     assert _ids(patterns.pattern_next(_ops(spark, s), "a", "c"), s) == ["a3 / c4"]

@@ -66,3 +66,15 @@ def test_keyed_state_stream_equals_batch_running_total(spark, tmp_path):
     batch = running_total(df, ["sid"], "duration", ["arrival_time", "seq"], floor_div(F.col("arrival_time"), 1000))
     assert sorted(tuple(r) for r in live.collect()) == sorted(
         tuple(r) for r in batch.select("sid", "seq", "running_total").collect())
+
+
+def test_consumer_without_a_position_starts_at_the_latest_record(spark, sf_dir, tmp_path):
+    from cellstream.sources.tables import read_table
+
+    src, ck, out = str(tmp_path / "src"), str(tmp_path / "ck"), str(tmp_path / "out")
+    records = read_table(spark, sf_dir, "kv_records")
+    old, new = records.filter("offset % 2 = 0"), records.filter("offset % 2 = 1")
+    old.write.parquet(src)
+    assert jobs.consume_values(spark, src, ck, out).count() == 0
+    new.write.mode("append").parquet(src)
+    assert jobs.consume_values(spark, src, ck, out).count() == new.count() > 0
