@@ -32,6 +32,8 @@ from cellstream.sources.tables import read_table
 COUNTERS = 1 << 21
 PARTS = 64
 FRAGMENTS = 8
+# Pairs of this size at most are sent to every executor; larger ones are exchanged with the sets.
+BROADCAST_BYTES = 128 << 20
 
 
 def shingles(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -110,8 +112,14 @@ def _profiles(docs: DataFrame, width: int, percent: int, classes, key: str, text
     return docs.select(key, text).mapInArrow(run, f"`{key}` {kind}, n long, sign long, check long, front array<long>")
 
 
-def _fragments(docs: DataFrame, nodes: DataFrame, width: int, classes, cuts: np.ndarray, key: str, text: str) -> DataFrame:
-    """The shingle sets of ``nodes``, one row per document and non-empty fragment."""
+def _small(pairs: DataFrame) -> bool:
+    """Whether a written table of pairs fits the bound for a broadcast."""
+    size = sum(F.octet_length(F.col(c).cast("string")) + 16 for c in ("a", "b"))
+    return (pairs.agg(F.sum(size)).first()[0] or 0) <= BROADCAST_BYTES
+
+
+def _fragments(docs: DataFrame, pairs: DataFrame, width: int, classes, cuts: np.ndarray, key: str, text: str) -> DataFrame:
+    """The shingle sets of the nodes in ``pairs``, one row per document and non-empty fragment."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, text):
             row, fragment, keys = [], [], []
@@ -125,7 +133,8 @@ def _fragments(docs: DataFrame, nodes: DataFrame, width: int, classes, cuts: np.
                                               pa.array(keys, pa.list_(pa.int64()))], ["node", "fragment", "keys"])
 
     kind = docs.schema[key].dataType.simpleString()
-    chosen = docs.select(key, text).join(nodes.select(F.col("node").alias(key)), key, "left_semi")
+    nodes = pairs.select(F.col("a").alias(key)).union(pairs.select(F.col("b").alias(key))).distinct()
+    chosen = docs.select(key, text).join(F.broadcast(nodes) if _small(pairs) else nodes, key, "left_semi")
     return materialize(chosen.mapInArrow(run, f"node {kind}, fragment int, keys array<long>"), "shingle-fragments")
 
 
@@ -133,7 +142,7 @@ def _linked(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
     """The pairs whose overlap, summed over the fragments, reaches the threshold."""
     one = fragments.select(F.col("node").alias("a"), "fragment", F.col("keys").alias("keys_a"))
     other = fragments.select(F.col("node").alias("b"), "fragment", F.col("keys").alias("keys_b"))
-    partial = pairs.join(one, "a").join(other, ["b", "fragment"]).select(
+    partial = one.join(F.broadcast(pairs) if _small(pairs) else pairs, "a").join(other, ["b", "fragment"]).select(
         "a", "b", "total", "fragment", F.size(F.array_intersect("keys_a", "keys_b")).alias("shared"))
     # A key on several rows has several sets of fragments; the best match of each fragment counts.
     partial = partial.groupBy("a", "b", "total", "fragment").agg(F.max("shared").alias("shared"))
@@ -178,8 +187,7 @@ def shingle_components(docs: DataFrame, width: int = 5, percent: int = 80, fragm
         col("n"), col("place"), col("first_n"), F.shiftright("first_rank", 40)))
     stars = materialize(stars.select(F.least("node", "first").alias("a"), F.greatest("node", "first").alias("b"),
                                      (col("n") + col("first_n")).alias("total")).distinct(), "star-pairs")
-    ends = lambda pairs: pairs.select(col("a").alias("node")).union(pairs.select(col("b").alias("node"))).distinct()
-    links = materialize(_linked(stars, _fragments(docs, ends(stars), width, classes, cuts, key, text), percent), "near-links")
+    links = materialize(_linked(stars, _fragments(docs, stars, width, classes, cuts, key, text), percent), "near-links")
     found = connected_components(links)
 
     labelled = shared.select("shingle", "node", "n", "place").join(found, "node", "left")
@@ -193,7 +201,7 @@ def shingle_components(docs: DataFrame, width: int = 5, percent: int = 80, fragm
     rest = rest.select(col("one.node").alias("a"), col("other.node").alias("b"), (col("one.n") + col("other.n")).alias("total"))
     rest = materialize(rest.distinct().join(stars, ["a", "b"], "left_anti"), "rest-pairs")
     if not rest.isEmpty():
-        more = _linked(rest, _fragments(docs, ends(rest), width, classes, cuts, key, text), percent)
+        more = _linked(rest, _fragments(docs, rest, width, classes, cuts, key, text), percent)
         found = connected_components(links.union(more))
     return members.join(found, "node", "left").select(
         key, col("n").alias("n_shingles"), F.coalesce("component", "node").alias("component_id"))

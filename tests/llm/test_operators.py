@@ -93,7 +93,9 @@ def test_packing_places_every_token_once(docs, rows):
     assert found.sequence_id.nunique() <= 1.02 * found.length.sum() / 64 + 1
 
 
-def test_components_of_similar_texts(docs, rows):
+@pytest.mark.parametrize("limit", [shingle_join.BROADCAST_BYTES, -1], ids=["sent", "exchanged"])
+def test_components_of_similar_texts(docs, rows, monkeypatch, limit):
+    monkeypatch.setattr(shingle_join, "BROADCAST_BYTES", limit)
     sets = {}
     for key, text, *_ in rows:
         w = WORD.findall((text or "").translate(LOWER))
