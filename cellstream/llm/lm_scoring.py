@@ -1,7 +1,10 @@
 """Log-probabilities of texts by a small causal self-attention model over subword ids.
 
-The model is trained in numpy on a bounded sample of texts.  It reads windows of ``CONTEXT`` ids that
-overlap: the first ``OVERLAP`` ids of a window only serve as context, except in a text's first window,
+The model is trained in numpy on every window of the training texts: first on the driver on a bounded
+draw of them, then on all of them in ``TURNS`` turns.  In each turn all tasks go on from the same
+weights with their own windows, and the mean of their weights starts the next turn.
+
+The model reads windows of ``CONTEXT`` ids that overlap: the first ``OVERLAP`` ids of a window only serve as context, except in a text's first window,
 so each id is scored once.  All windows of a block of texts go through masked attention in batches.
 The next id is predicted in two steps, first its class, then the id within the class.
 
@@ -12,11 +15,13 @@ others are joined.
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +32,11 @@ from cellstream.sources.tables import read_table
 
 CONTEXT, OVERLAP, WIDTH, CLASS_SIZE = 32, 4, 16, 64
 MAX_IDS = 4095
-# Bounds of the training sample, of the steps over it, and of the table of frequent words.
-SAMPLE_TEXTS, STEPS, STEP_WINDOWS, RATE = 2_000, 1_500, 48, 4e-3
+# The first steps, on the driver, and about how many windows they draw from.
+FIRST_WINDOWS, STEPS, STEP_WINDOWS, RATE = 1 << 16, 1_500, 48, 4e-3
+# The turns over all windows; the weights are averaged in so many parts.
+TURNS, TURN_WINDOWS, TURN_RATE, WEIGHT_PARTS = 4, 256, 1e-3, 64
+BLOCK_IDS_BYTES = 1 << 19
 FREQUENT_WORDS, COUNT_SHARE = 1 << 16, 0.75
 HELD_WORDS = 4_000_000
 START = 0
@@ -129,22 +137,21 @@ class SubwordModel:
         np.add.at(slopes["embed"], inputs.ravel(), flat(d_x))
         return -float(found.mean()), {key: s / len(found) for key, s in slopes.items()}
 
-    def train(self, ids: list[np.ndarray], steps: int = STEPS, seed: int = 1) -> list[float]:
-        """Fit on texts given as numbered ids, by Adam on random batches of windows."""
-        inputs, targets, counted, _ = windows(ids)
-        random, losses = np.random.default_rng(seed), []
-        speed, energy = ({k: np.zeros_like(v) for k, v in self.weights.items()} for _ in range(2))
+    def train(self, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray, steps: int = STEPS, seed: int = 1) -> list[float]:
+        """Take ``steps`` steps on random batches of the windows."""
+        random, losses, adam = np.random.default_rng(seed), [], Adam(self)
         for step in range(1, steps + 1 if len(inputs) else 1):
             some = random.integers(0, len(inputs), STEP_WINDOWS)
-            loss, slopes = self.gradients(inputs[some], targets[some], counted[some])
-            losses.append(loss)
-            rate = RATE * min(1, step / 100) * (1 - 0.9 * step / steps)
-            for key, slope in slopes.items():
-                speed[key] += 0.1 * (slope - speed[key])
-                energy[key] += 0.01 * (slope ** 2 - energy[key])
-                self.weights[key] -= (rate * speed[key] / (1 - 0.9 ** step) / (np.sqrt(energy[key] / (1 - 0.99 ** step)) + 1e-8)).astype(np.float32)
+            losses.append(adam.step(inputs[some], targets[some], counted[some], RATE * min(1, step / 100) * (1 - 0.9 * step / steps)))
         return losses
 
+    def flat_weights(self) -> np.ndarray:
+        return np.concatenate([w.ravel() for w in self.weights.values()])
+
+    def set_weights(self, flat: np.ndarray) -> None:
+        cuts = np.cumsum([w.size for w in self.weights.values()])[:-1]
+        self.weights = {k: part.reshape(w.shape).astype(np.float32) for (k, w), part in zip(self.weights.items(), np.split(flat, cuts))}
+
     def score(self, ids: list[np.ndarray]) -> np.ndarray:
         """Natural log-probability of every id of the texts, in a row."""
         inputs, targets, counted, order = windows(ids)
@@ -160,6 +167,25 @@ class SubwordModel:
         return out - np.log(self.rest) * (flat == 0)
 
 
+class Adam:
+    """Steps of gradient descent with a mean and a scale kept for every weight."""
+
+    def __init__(self, model: SubwordModel):
+        self.model, self.steps = model, 0
+        self.speed, self.energy = ({k: np.zeros_like(v) for k, v in model.weights.items()} for _ in range(2))
+
+    def step(self, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray, rate: float) -> float:
+        """Change the weights by one batch of windows and return its loss."""
+        loss, slopes = self.model.gradients(inputs, targets, counted)
+        self.steps += 1
+        for key, slope in slopes.items():
+            speed, energy = self.speed[key], self.energy[key]
+            speed += 0.1 * (slope - speed)
+            energy += 0.01 * (slope ** 2 - energy)
+            self.model.weights[key] -= (rate * speed / (1 - 0.9 ** self.steps) / (np.sqrt(energy / (1 - 0.99 ** self.steps)) + 1e-8)).astype(np.float32)
+        return loss
+
+
 def windows(ids: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Cut texts into overlapping windows: inputs, targets, which positions count, and for those the
     place of the target in the joined texts."""
@@ -235,11 +261,87 @@ def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.select(text).mapInArrow(run, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def training_ids(training: DataFrame, path: str, key: str, text: str) -> DataFrame:
+    """Ids of every whole text with its end, as bytes, and the ``turn`` in which it is learned."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, text):
+            own = encoder(path)
+            last = len(own.vocabulary.tokens)
+            found = [np.append(np.frombuffer(i, "<u4"), last).astype(np.min_scalar_type(last)).tobytes() for i in own.encode(block.column(text).to_pylist())]
+            yield pa.RecordBatch.from_arrays([block.column("turn"), pa.array(found, pa.binary())], ["turn", "ids"])
+
+    turn = F.pmod(F.xxhash64(F.lit("turn"), key), F.lit(TURNS)).cast("int").alias("turn")
+    return materialize(training.select(turn, text).mapInArrow(run, "turn int, ids binary"), "training-ids")
+
+
+def train_model(stored: DataFrame, last: int) -> tuple[SubwordModel, int]:
+    """A model trained on all texts of ``training_ids``, whose ends are the id ``last``, and the number
+    of windows that it learned from after the first steps."""
+    spark, kind = stored.sparkSession, np.min_scalar_type(last)
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(last + 1, np.int64)
+        for block in text_blocks(batches, "ids", BLOCK_IDS_BYTES):
+            total += np.bincount(np.frombuffer(b"".join(block.column("ids").to_pylist()), kind), minlength=last + 1)
+        there = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(there), pa.array(total[there])], ["id", "n"])
+
+    found = stored.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas().sort_values("id")
+    usual = np.zeros(last + 1, np.int64)
+    usual[found["id"].to_numpy(np.int64)] = found["n"]
+    model = SubwordModel(np.argsort(-usual, kind="stable")[:min(MAX_IDS, int((usual > 0).sum()))], last + 1)
+    number = spark.sparkContext.broadcast(model.number)
+    # A text has at most one window more than its ids fill.
+    share = min(1.0, FIRST_WINDOWS / max(1, int(usual.sum()) // (CONTEXT - OVERLAP) + int(usual[last])))
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        for block in text_blocks(batches, "ids", BLOCK_IDS_BYTES):
+            yield windows([number.value[np.frombuffer(i, kind)] for i in block.column("ids").to_pylist()])[:3]
+
+    def draw(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        random = np.random.default_rng(TaskContext.get().partitionId())
+        for parts in cut(batches):
+            some = random.random(len(parts[0])) < share
+            yield pa.RecordBatch.from_arrays([pa.array([p[some].astype(np.int16).tobytes()]) for p in parts], ["inputs", "targets", "counted"])
+
+    drawn = stored.select("ids").mapInArrow(draw, "inputs binary, targets binary, counted binary").collect()
+    inputs, targets, counted = (np.frombuffer(b"".join(r[i] for r in drawn), np.int16).reshape(-1, CONTEXT).astype(np.int64) for i in range(3))
+    model.train(inputs, targets, counted > 0)
+    learned = 0
+    for turn in range(TURNS):
+        start = spark.sparkContext.broadcast(model)
+
+        def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own, n = copy.deepcopy(start.value), 0
+            adam, random = Adam(own), np.random.default_rng(turn)
+            for parts in cut(batches):
+                order = random.permutation(len(parts[0]))
+                for at in range(0, len(order), TURN_WINDOWS):
+                    some = order[at:at + TURN_WINDOWS]
+                    adam.step(*(p[some] for p in parts), TURN_RATE * min(1, (adam.steps + 1) / 100) * (1 - turn / TURNS))
+                n += len(order)
+            if n:
+                flat = np.array_split(own.flat_weights(), WEIGHT_PARTS)
+                yield pa.RecordBatch.from_arrays([pa.array(range(WEIGHT_PARTS), pa.int32()), pa.array([n] * WEIGHT_PARTS), pa.array([f.tobytes() for f in flat])],
+                                                 ["part", "n", "weights"])
+
+        def mean(rows: pa.Table) -> pa.Table:
+            n = rows.column("n").to_numpy()
+            total = sum(k * np.frombuffer(w.as_py(), np.float32).astype(np.float64) for k, w in zip(n, rows.column("weights")))
+            return pa.table({"part": rows.column("part")[:1], "n": [int(n.sum())], "weights": [(total / n.sum()).astype(np.float32).tobytes()]})
+
+        schema = "part int, n long, weights binary"
+        parts = stored.where(F.col("turn") == turn).select("ids").mapInArrow(learn, schema).groupBy("part").applyInArrow(mean, schema).collect()
+        if parts:
+            model.set_weights(np.frombuffer(b"".join(r["weights"] for r in sorted(parts)), np.float32))
+            learned += parts[0]["n"]
+    return model, learned
+
+
 def score_texts(docs: DataFrame, training: DataFrame, path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Log10-probabilities of all texts, by the model and by plain word frequencies.
 
-    Both learn from ``training``: the frequencies from all of it, the attention weights from about
-    ``SAMPLE_TEXTS`` texts.  A text's tokens are its words and one end.  Returns the key, ``n_tokens``,
+    Both learn from all of ``training``.  A text's tokens are its words and one end.  Returns the key, ``n_tokens``,
     ``n_known`` (tokens that occur in training), ``train_tokens``, ``base_score`` (add-one frequencies)
     and ``score``.  A null text has only its end.  Rows with a null key are left out, and rows that
     share a key must be equal."""
@@ -253,16 +355,8 @@ def score_texts(docs: DataFrame, training: DataFrame, path: str, key: str = "doc
     frequent = counts.where(F.col("count") > (least or 0)).toPandas().sort_values("word")
     corpus = CorpusCounts((total or 0) + ends, words + (ends > 0), ends, frequent["word"].to_numpy(np.int64), frequent["count"].to_numpy(np.int64))
 
-    share = min(1.0, SAMPLE_TEXTS / max(1, ends))
-    chosen = training.where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1 << 30)) < int(share * (1 << 30)))
-    own = encoder(path)
-    last = len(own.vocabulary.tokens)  # the end of a text is an id of its own
-    sample = [np.append(np.frombuffer(i, "<u4").astype(np.int64), last) for i in own.encode([r[0] for r in chosen.select(F.substring(text, 1, 1 << 16)).collect()])]
-    own.ids.clear()
-    usual = np.bincount(np.concatenate(sample), minlength=last + 1) if sample else np.zeros(last + 1, np.int64)
-    listed = np.argsort(-usual, kind="stable")[:min(MAX_IDS, int((usual > 0).sum()))]
-    model = SubwordModel(listed, last + 1)
-    model.train([model.number[s] for s in sample])
+    last = len(encoder(path).vocabulary.tokens)  # the end of a text is an id of its own
+    model, _ = train_model(training_ids(training, path, key, text), last)
     shared = spark.sparkContext.broadcast((model, corpus))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

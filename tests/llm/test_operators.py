@@ -227,6 +227,19 @@ def test_scores_and_gradients(docs, rows):
     assert slopes["attend"][3, 5] == pytest.approx((loss[0] - loss[1]) / 2e-5, rel=1e-3)
 
 
+def test_model_learns_from_every_window_of_whole_texts(spark):
+    # Made-up texts: a fixed cycle of words comes only behind the first 70,000 characters.
+    cycle = "amber river stone cloud winter garden silver candle bridge meadow".split()
+    training = spark.createDataFrame([(1, "one two " * 9_000 + " ".join(cycle * 900)), (2, "one two"), (3, None)], "doc_id long, text string")
+    found = lm_scoring.score_texts(spark.createDataFrame([(9, " ".join(cycle * 20))], "doc_id long, text string"), training, bpe.vocabulary_path()).first()
+    assert found.score / found.n_tokens > -0.7  # by the share of each word alone it is below -1.5
+    path = bpe.vocabulary_path()
+    last = len(bpe.encoder(path).vocabulary.tokens)
+    stored = lm_scoring.training_ids(training, path, "doc_id", "text")
+    sizes = [len(r.ids) // 2 for r in stored.collect()]
+    assert lm_scoring.train_model(stored, last)[1] == len(lm_scoring.windows([np.zeros(n, np.int64) for n in sizes])[0])
+
+
 def test_empty_tables_give_no_rows(empty):
     path = bpe.vocabulary_path()
     model = language_id.fit_languages(empty)
