@@ -28,6 +28,19 @@ def inactivity_alert(df: DataFrame, keys: Sequence[str], time: str, order: Seque
     return out.filter(nxt.isNull() | (nxt > due)).select(*keys, due.alias(name))
 
 
+def inactivity_alert_of_spans(spans: DataFrame, keys: Sequence[str], first: str, last: str, block: Column,
+                              gap: int, name: str = "alert_time") -> DataFrame:
+    """The alerts of :func:`inactivity_alert` from spans of rows without a longer silence inside.
+
+    Spans of a key may overlap, touch or repeat each other; those at most ``gap`` apart are one.
+    ``block`` must not decrease with ``first``."""
+    spans = spans.groupBy(*keys, first).agg(F.max(last).alias(last))
+    ends = scan.running(spans, keys, [F.col(first)], block, {"_end": ("max", F.col(last))})
+    out = scan.neighbours(ends, keys, [F.col(first)], block, [first], lead=1)
+    nxt, due = F.col(f"_next1.{first}"), F.col("_end") + F.lit(gap)
+    return out.filter(nxt.isNull() | (nxt > due)).select(*keys, due.alias(name))
+
+
 def _chain_deadlines(times: np.ndarray, gap: int) -> np.ndarray:
     """Deadlines armed inside one run of consecutive failures (times sorted).
 

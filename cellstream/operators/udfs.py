@@ -12,6 +12,7 @@ from contextlib import AbstractContextManager
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellstream.operators.lateness import assign_windows
@@ -148,18 +149,25 @@ def window_udaf(df: DataFrame, keys: Sequence[str], time: str, size: int, slide:
 
 
 def keyed_process(df: DataFrame, keys: Sequence[str], processor: Callable, out_schema: str, state_schema: str,
-                  event_time: str | None = None, delay: str = "0 seconds") -> DataFrame:
+                  event_time: str | None = None, delay: str = "0 seconds", keep_late: bool = False) -> DataFrame:
     """Run ``processor(key, batches, state)`` per key over a stream with Spark's keyed state.
 
     With ``event_time`` set, the stream is watermarked on that timestamp column and the processor
     may register an event-time timer with ``state.setTimeoutTimestamp(ms)``; when the watermark
-    passes it the processor is called again with ``state.hasTimedOut`` true and no rows.
+    passes it the processor is called again with ``state.hasTimedOut`` true and no rows.  Spark drops
+    rows behind the watermark, unless ``keep_late`` is set: the processor then gets every row, with
+    a null in ``event_time``.
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
     src = df
     timeout = GroupStateTimeout.NoTimeout
     if event_time:
+        if keep_late:
+            # One copy of each row moves the watermark and ends there; the other has no time to be late by.
+            src = src.withColumn(event_time, F.explode(F.array(F.col(event_time), F.lit(None).cast("timestamp"))))
         src = src.withWatermark(event_time, delay)
+        if keep_late:
+            src = src.where(F.col(event_time).isNull())
         timeout = GroupStateTimeout.EventTimeTimeout
     return src.groupBy(*keys).applyInPandasWithState(processor, out_schema, state_schema, "append", timeout)

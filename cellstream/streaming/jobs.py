@@ -262,19 +262,24 @@ def inactivity_alert_stream(spark: SparkSession, source: str, checkpoint: str, t
                             delay: str = "3 seconds", files_per_batch: int = 1, buckets: int = 64) -> DataFrame:
     """User logic with keyed state and an event-time timer per (station, caller): alert when the
     caller makes no further call within ``gap`` ms.  Timers fire as the watermark (highest call
-    time minus ``delay``) passes them."""
+    time minus ``delay``) passes them, and ``target`` then gets a silent span of calls.
+
+    Calls behind the watermark are kept as spans of their own.  The returned alerts are those of all
+    spans together, so a late call moves or withdraws an alert that was raised without it, and callers
+    whose timers are pending when the input ends count as silent."""
+    from cellstream.functions.windows import floor_div
+    from cellstream.operators.alarms import inactivity_alert_of_spans
     from cellstream.operators.udfs import keyed_process
     from cellstream.streaming.state import INACTIVITY_OUT, INACTIVITY_STATE, inactivity_timers
 
     rows = (stream_table(spark, source, "call_log", files_per_batch)
             .select("sid", "call_out", "call_time", "seq", F.timestamp_millis("call_time").alias("event_ts"),
                     F.pmod(F.xxhash64("call_out"), F.lit(buckets)).alias("_bucket")))
-    alerts = keyed_process(rows, ["sid", "_bucket"], inactivity_timers(gap), INACTIVITY_OUT, INACTIVITY_STATE,
-                           event_time="event_ts", delay=delay)
-    run_available(alerts, checkpoint, sinks.batch_writer(target), output_mode="append")
-    schema = T.StructType([T.StructField("sid", T.StringType()), T.StructField("call_out", T.StringType()),
-                           T.StructField("alert_time", T.LongType())])
-    return sinks.all_batches(spark, target, schema).drop(sinks.BATCH)
+    spans = keyed_process(rows, ["sid", "_bucket"], inactivity_timers(gap), INACTIVITY_OUT, INACTIVITY_STATE,
+                          event_time="event_ts", delay=delay, keep_late=True)
+    run_available(spans, checkpoint, sinks.batch_writer(target), output_mode="append")
+    written = sinks.all_batches(spark, target, T.StructType.fromDDL(INACTIVITY_OUT))
+    return inactivity_alert_of_spans(written, ["sid", "call_out"], "first_time", "last_time", floor_div(F.col("first_time"), 60_000), gap)
 
 
 def station_window_counts(spark: SparkSession, source: str, checkpoint: str, target: str, size: str = "5 seconds",

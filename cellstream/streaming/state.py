@@ -50,42 +50,51 @@ def greedy_pattern(lo: int = 2, hi: int = 3):
     return process
 
 
-INACTIVITY_OUT = "sid string, call_out string, alert_time long"
-INACTIVITY_STATE = "callers array<string>, last_times array<long>"
+INACTIVITY_OUT = "sid string, call_out string, first_time long, last_time long, silent boolean"
+INACTIVITY_STATE = "callers array<string>, first_times array<long>, last_times array<long>"
 
 
 def inactivity_timers(gap: int):
-    """Processor with one event-time timer per caller: every call re-arms its caller's timer at
-    the call time plus ``gap``; a timer that passes (the watermark goes beyond it, or a later call
-    of the caller comes after it) raises an alert at the timer's time.
+    """Processor with one event-time timer per caller: every call re-arms its caller's timer at the
+    last call time plus ``gap``.
+
+    It returns spans of calls that follow each other within ``gap``.  A span is ``silent`` once its
+    timer has passed (the watermark goes beyond it, or a later call of the caller comes after it),
+    which is the alert.  Spans changed by the batch whose timers are still pending are returned too,
+    and a call too old for its caller's pending span makes a span of its own, so together the spans
+    cover every call, in whatever order they came.
 
     A group is a station and a hash bucket of callers, so a busy station spreads over many groups
     while each group holds the timers of its callers; the group's event-time timeout is set to the
     earliest pending caller timer."""
 
     def process(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        last: dict = {}
+        spans: dict = {}
         if state.exists:
-            callers, times = state.get
-            last = {c: int(t) for c, t in zip(callers, times)}
-        out = []
+            spans = {c: (int(first), int(last)) for c, first, last in zip(*state.get)}
+        out, changed = [], {}
         if not state.hasTimedOut:
             rows = pd.concat(list(batches)).sort_values(["call_time", "seq"])
-            for c, t in zip(rows["call_out"], rows["call_time"]):
-                t = int(t)
-                prev = last.get(c)
-                if prev is not None and t > prev + gap:
-                    out.append((key[0], c, prev + gap))
-                last[c] = t if prev is None else max(prev, t)
+            for c, t in zip(rows["call_out"], rows["call_time"].tolist()):
+                first, last = spans.get(c, (t, t))
+                if t < first - gap:
+                    out.append((key[0], c, t, t, True))
+                    continue
+                if t > last + gap:
+                    out.append((key[0], c, first, last, True))
+                    first = last = t
+                spans[c] = changed[c] = (min(first, t), max(last, t))
         wm = state.getCurrentWatermarkMs()
-        for c in [c for c, t in last.items() if t + gap <= wm]:
-            out.append((key[0], c, last.pop(c) + gap))
-        if last:
-            state.update((list(last), list(last.values())))
-            state.setTimeoutTimestamp(min(last.values()) + gap)
+        for c in [c for c, (_, last) in spans.items() if last + gap <= wm]:
+            out.append((key[0], c, *spans.pop(c), True))
+            changed.pop(c, None)
+        out.extend((key[0], c, *span, False) for c, span in changed.items())
+        if spans:
+            state.update((list(spans), [first for first, _ in spans.values()], [last for _, last in spans.values()]))
+            state.setTimeoutTimestamp(min(last for _, last in spans.values()) + gap)
         else:
             state.remove()
-        yield pd.DataFrame(out, columns=["sid", "call_out", "alert_time"])
+        yield pd.DataFrame(out, columns=["sid", "call_out", "first_time", "last_time", "silent"])
 
     return process
 

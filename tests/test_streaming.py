@@ -68,6 +68,22 @@ def test_keyed_state_stream_equals_batch_running_total(spark, tmp_path):
         tuple(r) for r in batch.select("sid", "seq", "running_total").collect())
 
 
+def test_inactivity_alerts_count_calls_behind_the_watermark(spark, tmp_path):
+    from cellstream.operators.alarms import inactivity_alert
+
+    src, now = str(tmp_path / "src"), time.time()
+    # Made-up calls: after a minute, late ones fall before, between, next to and inside older spans.
+    times = [[10_000, 14_000, 30_000], [100_000], [200_000], [300_000, 1_000, 12_000, 18_000, 24_000], [301_000, 35_000, 35_001, 104_999, 205_001]]
+    rows = [[("s1", "A", None, None, t, None, 10 * i + k, 0) for k, t in enumerate(part)] for i, part in enumerate(times)]
+    for i, part in enumerate(rows):
+        _land(spark, part, CALL_LOG, src, f"part{i}", now + i)
+        if i in (2, 4):
+            found = jobs.inactivity_alert_stream(spark, src, str(tmp_path / "ck"), str(tmp_path / "out"))
+            calls = spark.createDataFrame(sum(rows[:i + 1], []), CALL_LOG)
+            expected = inactivity_alert(calls, ["sid", "call_out"], "call_time", ["call_time", "seq"], F.lit(0), 5000)
+            assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
+
+
 def test_consumer_without_a_position_starts_at_the_latest_record(spark, sf_dir, tmp_path):
     from cellstream.sources.tables import read_table
 
