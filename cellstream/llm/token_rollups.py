@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cellstream.llm.blocks import text_blocks
 from cellstream.llm.bpe import VOCABULARY_FILE, encoder, vocabulary_path
-from cellstream.session import scratch_path
+from cellstream.session import materialize, scratch_path
 from cellstream.sources.tables import read_table
 
 GROUPS = ["source", "lang", "tokenizer"]
@@ -73,8 +73,22 @@ def token_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_token_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Commit the counts of all documents as the first batch of a new rollup and return its totals."""
-    target = scratch_path(spark, "token-rollup")
-    counts = count_tokens(read_table(spark, folder, "documents"), vocabulary_path(), VOCABULARY_FILE.removesuffix(".json"))
-    commit_batch(spark, target, "documents", signed_changes(None, counts))
+    """Totals of all documents, followed through three versions of their table.
+
+    Of 16 parts of the documents, one comes only with the last version and one is missing from the
+    second.  In the first version one part has only the first half of its texts, and one is counted
+    in plain words.  The second batch is committed again at the end, as by a restarted job."""
+    target, tokenizer = scratch_path(spark, "token-rollup"), VOCABULARY_FILE.removesuffix(".json")
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(16))
+    docs = read_table(spark, folder, "documents")
+    third = materialize(count_tokens(docs, vocabulary_path(), tokenizer), "token-counts")
+    second = third.where(part > 1)
+    halves = docs.where(part == 2).withColumn("text", F.expr("left(text, int(length(text) / 2))"))
+    words = F.size(F.filter(F.split(F.coalesce("text", F.lit("")), r"\s+"), lambda w: w != "")).cast("long")
+    plain = docs.where(part == 3).select("doc_id", "source", "lang", words.alias("n_tokens"), F.lit("words").alias("tokenizer"))
+    first = materialize(third.where((part == 1) | (part > 3)).unionByName(count_tokens(halves, vocabulary_path(), tokenizer)).unionByName(plain), "token-counts")
+    commit_batch(spark, target, "first", signed_changes(None, first))
+    commit_batch(spark, target, "second", signed_changes(first, second))
+    commit_batch(spark, target, "third", signed_changes(second, third))
+    commit_batch(spark, target, "second", signed_changes(first, second))
     return token_totals(spark, target)

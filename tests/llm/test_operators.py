@@ -19,6 +19,7 @@ from cellstream.llm import (bpe, fingerprints, language_id, lm_scoring, packing,
                             token_rollups, toxicity)
 from cellstream.llm.components import connected_components
 from cellstream.session import scratch_path
+from cellstream.sources.tables import read_table
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -205,6 +206,21 @@ def test_rollups_follow_changes_and_repeated_commits(spark):
     assert total() == sorted(map(str, [("s", "de", "t", 2, 12), (None, None, "t", 1, 1)]))
 
 
+def test_document_totals_follow_deletions_and_recounts(spark, sf_dir, monkeypatch):
+    signs, commit = [], token_rollups.commit_batch
+
+    def watched(spark, folder, batch, changes):
+        signs.append((batch, sorted(r.sign for r in changes.select("sign").distinct().collect())))
+        commit(spark, folder, batch, changes)
+
+    monkeypatch.setattr(token_rollups, "commit_batch", watched)
+    found = token_rollups.document_token_totals(spark, sf_dir).collect()
+    assert signs == [("first", [1]), ("second", [-1, 1]), ("third", [1]), ("second", [-1, 1])]
+    counts = token_rollups.count_tokens(read_table(spark, sf_dir, "documents"), bpe.vocabulary_path(), found[0].tokenizer)
+    plain = counts.groupBy("source", "lang", "tokenizer").agg(F.count("*"), F.sum("n_tokens")).collect()
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, map(tuple, plain)))
+
+
 def test_scores_and_gradients(docs, rows):
     found = {r.doc_id: r for r in lm_scoring.score_texts(docs, docs, bpe.vocabulary_path()).collect()}
     tokens = {k: [*WORD.findall((t or "").translate(LOWER)), "\n"] for k, t, *_ in rows}
