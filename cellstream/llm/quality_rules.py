@@ -85,15 +85,21 @@ def _vector() -> dict[str, Column]:
 
 def _peers(rows: DataFrame) -> DataFrame:
     """Add ``peers``: language and source, or where these have few documents the language, or else
-    one group for all the rest."""
+    one group for all the rest.
+
+    Languages differ in how long their words are, so in that last group ``length`` is taken from the
+    median of the document's own language; only its spread, and all of the other statistics, are shared."""
     pair, own = F.struct("lang_", "source_"), F.struct("lang_", F.lit(None).cast("string").alias("source_"))
     sizes = rows.groupBy("lang_", "source_").agg(F.count("*").alias("n"))
     small = sizes.where(F.col("n") < MIN_GROUP).groupBy(F.col("lang_").alias("of")).agg(F.sum("n").alias("left"))
     sizes = sizes.join(small, F.col("lang_").eqNullSafe(F.col("of")), "left")
+    usual = rows.groupBy(F.col("lang_").alias("in")).agg(F.percentile_approx("length", 0.5, 1000).alias("usual_length"))
+    sizes = sizes.join(usual, F.col("lang_").eqNullSafe(F.col("in")))
     peers = F.when(F.col("n") >= MIN_GROUP, F.to_json(pair)).when(F.col("left") >= MIN_GROUP, F.to_json(own)).otherwise("all")
-    sizes = sizes.select(F.col("lang_").alias("l"), F.col("source_").alias("s"), peers.alias("peers"))
+    sizes = sizes.select(F.col("lang_").alias("l"), F.col("source_").alias("s"), peers.alias("peers"),
+                         F.when(peers == "all", F.col("usual_length")).otherwise(0.0).alias("centre"))
     same = rows["lang_"].eqNullSafe(sizes["l"]) & rows["source_"].eqNullSafe(sizes["s"])
-    return rows.join(sizes, same).drop("l", "s")
+    return rows.join(sizes, same).withColumn("length", F.col("length") - F.col("centre")).drop("l", "s", "centre")
 
 
 def _distance(rows: DataFrame, estimate: DataFrame) -> DataFrame:

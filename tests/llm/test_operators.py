@@ -221,6 +221,16 @@ def test_document_totals_follow_deletions_and_recounts(spark, sf_dir, monkeypatc
     assert sorted(map(str, map(tuple, found))) == sorted(map(str, map(tuple, plain)))
 
 
+def test_rare_languages_keep_their_own_word_length(spark):
+    # Made-up words: one rare language has short ones, another, rarer one long ones.
+    random = np.random.default_rng(5)
+    text = lambda size: " ".join("".join(random.choice(list("abcdefghij"), max(1, size + random.integers(-1, 2)))) for _ in range(200))
+    rows = [(i, text(4), "aa", "s") for i in range(80)] + [(100 + i, text(14), "bb", "s") for i in range(8)]
+    judged = quality_rules.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    kept = {r.doc_id for r in judged.where("kept").collect()}
+    assert kept >= set(range(100, 108)) and len(kept) > 80
+
+
 def test_scores_and_gradients(docs, rows):
     found = {r.doc_id: r for r in lm_scoring.score_texts(docs, docs, bpe.vocabulary_path()).collect()}
     tokens = {k: [*WORD.findall((t or "").translate(LOWER)), "\n"] for k, t, *_ in rows}
