@@ -244,6 +244,7 @@ def test_scores_and_gradients(docs, rows):
     model.weights = {k: v.astype(float) for k, v in model.weights.items()}
     inputs, targets, counted, order = lm_scoring.windows([np.arange(1, 80), np.arange(5), np.arange(0)])
     assert sorted(order.tolist()) == list(range(84))
+    assert counted[1:3].argmax(1).tolist() == [8, 8]  # a later window scores no id without 8 more before it
     _, slopes = model.gradients(inputs, targets, counted)
     weight = model.weights["attend"]
     loss = []
