@@ -8,13 +8,14 @@ alarm, independent runs of consecutive failures).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from cellstream.functions.windows import floor_div
 from cellstream.operators import scan
 
 
@@ -41,54 +42,92 @@ def inactivity_alert_of_spans(spans: DataFrame, keys: Sequence[str], first: str,
     return out.filter(nxt.isNull() | (nxt > due)).select(*keys, due.alias(name))
 
 
-def _chain_deadlines(times: np.ndarray, gap: int) -> np.ndarray:
-    """Deadlines armed inside one run of consecutive failures (times sorted).
-
-    The first failure arms ``t + gap``; failures before the deadline leave it; the first failure at
-    or after it fires it and arms a new one.  Returns every armed deadline in order.
-    """
-    out = []
-    i = 0
-    n = len(times)
-    while i < n:
-        d = times[i] + gap
-        out.append(d)
-        i = int(np.searchsorted(times, d, side="left"))
-    return np.asarray(out, dtype="int64")
-
-
-def failure_alarm(df: DataFrame, key: str, time: str, order: Sequence[str], block: Column,
-                  is_failure: Column, gap: int, name: str = "alarm_time") -> DataFrame:
+def _after_each(times: np.ndarray, gap: int) -> np.ndarray:
+    """Deadline pending after the last of ``times`` if each of them in turn is the first to arm one."""
+    again = np.searchsorted(times, times + gap)
+    last = np.where(again < len(times), again, np.arange(len(times)))
+    while (last[last] != last).any():
+        last = last[last]
+    return times[last] + gap
+
+
+def _armed(times: np.ndarray, gap: int, due: int | None) -> list[int]:
+    """Deadlines armed by failures at ``times`` (sorted) while ``due`` may be pending from before."""
+    out: list[int] = []
+    at = 0 if due is None else int(np.searchsorted(times, due))
+    while at < len(times):
+        out.append(int(times[at]) + gap)
+        at = int(np.searchsorted(times, out[-1]))
+    return out
+
+
+def _long_run_deadlines(fails: DataFrame, key: str, time: str, gap: int, stretch: int) -> DataFrame:
+    """Deadlines armed in runs of failures that outlast one, as ``(key, _run, _due)``.
+
+    A run is cut into stretches of time.  For each, a short table tells which deadline it leaves
+    pending for every one it may be entered with; the tables of a run are linked in order, and then the
+    stretches are resolved apart.  A task holds one stretch, whose distinct times are bounded."""
+    names = [key, "_run", "_stretch"]
+    parts = fails.groupBy(key, "_run", floor_div(F.col(time), stretch).alias("_stretch")).agg(F.sort_array(F.collect_set(time)).alias("_times"))
+    kind = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in parts.select(names).schema)
+
+    def outcomes(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            first, leaves = [], []
+            for number, times in zip(batch["_stretch"], batch["_times"]):
+                after = _after_each(times, gap)
+                # Deadlines from before the stretch end at most one gap into it.
+                near = int(np.searchsorted(times, number * stretch + gap)) + 1
+                kept = np.flatnonzero(np.diff(after[:near], append=-1))
+                first.append(times[kept])
+                leaves.append(after[kept])
+            yield batch[names].assign(_first=first, _leaves=leaves)
+
+    def link(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for owner, run, found in zip(batch[key], batch["_run"], batch["_found"]):
+                due = None
+                for part in found:
+                    out.append((owner, run, part["_stretch"], due))
+                    at = 0 if due is None else int(np.searchsorted(part["_first"], due))
+                    if at < len(part["_first"]):
+                        due = int(part["_leaves"][at])
+            yield pd.DataFrame(out, columns=[*names, "_pending"]).astype({"_pending": "Int64"})
+
+    def resolve(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            due = [_armed(times, gap, None if pd.isna(p) else int(p)) for times, p in zip(batch["_times"], batch["_pending"])]
+            yield batch[[key, "_run"]].assign(_due=due).explode("_due").dropna(subset="_due").astype({"_due": "int64"})
+
+    found = parts.mapInPandas(outcomes, kind + ", _first array<long>, _leaves array<long>")
+    found = found.groupBy(key, "_run").agg(F.sort_array(F.collect_list(F.struct("_stretch", "_first", "_leaves"))).alias("_found"))
+    entered = found.mapInPandas(link, kind + ", _pending long")
+    return parts.join(entered, names).mapInPandas(resolve, kind.rsplit(", ", 1)[0] + ", _due long")
+
+
+def failure_alarm(df: DataFrame, key: str, time: str, order: Sequence[str], block: Column, is_failure: Column, gap: int,
+                  name: str = "alarm_time", pending: str | None = None, stretch: int = 600_000) -> DataFrame:
     """Alarm per key when failures continue for ``gap`` after a first failure.
 
-    A failure with no pending deadline arms ``time + gap``; later failures do not move it; any
-    other row cancels it.  The deadline fires when the key's next row arrives at or after it (that
-    row is then handled with nothing pending) or at end of input.  Each run of consecutive failures
-    is independent, so runs are the unit of parallel work; the deadline chain inside a run is
-    resolved in one vectorised pass.
-    """
+    A failure with no pending deadline arms ``time + gap``; later failures do not move it; any other row
+    cancels it.  The deadline fires when the key's next row arrives at or after it (that row is then handled
+    with nothing pending) or at end of input.  ``pending`` names a column that tells the latter apart.
+
+    Each run of consecutive failures is independent.  Most are shorter than ``gap`` and arm one deadline;
+    longer ones are cut into pieces of ``stretch``, so one key that always fails is spread over tasks."""
     base = df.select(key, *dict.fromkeys([time, *order]), F.coalesce(is_failure, F.lit(False)).alias("_fail"))
-    ranked = scan.running(base, [key], [F.col(c) for c in order], block,
-                          {"_other_seen": ("count", F.when(~F.col("_fail"), F.lit(1)))})
-    fails = ranked.filter(F.col("_fail")).select(key, time, F.col("_other_seen").alias("_run"))
-    # The row ending run r is the (r + 1)-th non-failure of the key.
-    enders = (ranked.filter(~F.col("_fail"))
-              .select(key, (F.col("_other_seen") - 1).alias("_run"), F.col(time).alias("_end_time")))
-    runs = fails.join(enders, [key, "_run"], "left")
-
-    out_schema = T.StructType([T.StructField(key, T.StringType()), T.StructField(name, T.LongType())])
-
-    import pyarrow as pa
-
-    from cellstream.operators.udfs import sorted_groups
-
-    def per_run(group_key, rows):
-        times = np.sort(rows.column(time).to_numpy())
-        deadlines = _chain_deadlines(times, gap)
-        end = rows.column("_end_time")[0].as_py()
-        # Every deadline but the last fired on a later failure; the last needs the run's end.
-        kept = deadlines if end is None or end >= int(deadlines[-1]) else deadlines[:-1]
-        return pa.table({key: pa.array([group_key[0].as_py()] * len(kept), pa.string()),
-                         name: pa.array(kept, pa.int64())})
-
-    return sorted_groups(runs, [key, "_run"], [time], per_run, out_schema)
+    ranked = scan.running(base, [key], [F.col(c) for c in order], block, {"_run": ("count", F.when(~F.col("_fail"), F.lit(1)))})
+    fails = ranked.where("_fail").select(key, time, "_run")
+    spans = fails.groupBy(key, "_run").agg(F.min(time).alias("_start"), F.max(time).alias("_last"))
+    short = F.col("_last") < F.col("_start") + F.lit(gap)
+    armed = spans.where(short).select(key, "_run", (F.col("_start") + F.lit(gap)).alias("_due")).unionByName(
+        _long_run_deadlines(fails.join(spans.where(~short).select(key, "_run"), [key, "_run"]), key, time, gap, stretch))
+    # The row ending a run is the key's next one of another kind.
+    enders = ranked.where(~F.col("_fail")).select(key, (F.col("_run") - 1).alias("_run"), F.col(time).alias("_end"))
+    runs = spans.select(key, "_run", "_last").join(enders, [key, "_run"], "left")
+    out = armed.join(runs, [key, "_run"])
+    # A later failure fires a deadline too; only a run's last one can be cancelled or wait.
+    waits = (F.col("_last") < F.col("_due")) & F.col("_end").isNull()
+    kept = out.where((F.col("_last") >= F.col("_due")) | F.col("_end").isNull() | (F.col("_end") >= F.col("_due")))
+    return kept.select(key, F.col("_due").alias(name), *([waits.alias(pending)] if pending else []))

@@ -15,6 +15,7 @@ from cellstream.operators.aggregates import tokenize
 from cellstream.sources.schemas import CALL_RECORD
 from cellstream.sources.tables import stream_table
 from cellstream.streaming import sinks
+from cellstream.streaming.keyed_table import current_rows, table_writer
 
 
 PARSED_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
@@ -49,9 +50,8 @@ def stream_word_count(spark: SparkSession, source: str, checkpoint: str, target:
                       files_per_batch: int = 1) -> DataFrame:
     """Count tokens of lines arriving in ``source``; every batch upserts the changed counts into
     ``target``.  Returns the current counts."""
-    run_available(word_counts(text_line_stream(spark, source, files_per_batch)), checkpoint,
-                  sinks.batch_writer(target), name=None)
-    return sinks.latest_by_key(spark, target, ["word"], ["cnt"])
+    run_available(word_counts(text_line_stream(spark, source, files_per_batch)), checkpoint, table_writer(target, ["word"]))
+    return current_rows(spark, target, ["word"])
 
 
 def upgraded_word_count(spark: SparkSession, source: str, checkpoint: str, target: str,
@@ -61,8 +61,8 @@ def upgraded_word_count(spark: SparkSession, source: str, checkpoint: str, targe
     its saved state and source position carry over and only unread files are processed."""
     counts = word_counts(text_line_stream(spark, source, files_per_batch))
     counts = counts.withColumn("word_length", F.char_length("word"))
-    run_available(counts, checkpoint, sinks.batch_writer(target))
-    return sinks.latest_by_key(spark, target, ["word"], ["cnt"])
+    run_available(counts, checkpoint, table_writer(target, ["word"]))
+    return current_rows(spark, target, ["word"]).select("word", "cnt")
 
 
 def station_totals(calls: DataFrame) -> DataFrame:
@@ -74,8 +74,8 @@ def resumable_station_totals(spark: SparkSession, source: str, checkpoint: str,
                              files_per_batch: int = 1) -> DataFrame:
     """Per-station success totals from call-log files landing in ``source``; restartable."""
     calls = stream_table(spark, source, "call_log", files_per_batch)
-    run_available(station_totals(calls), checkpoint, sinks.batch_writer(target))
-    return sinks.latest_by_key(spark, target, ["sid"], ["total_duration"])
+    run_available(station_totals(calls), checkpoint, table_writer(target, ["sid"]))
+    return current_rows(spark, target, ["sid"])
 
 
 
@@ -291,8 +291,8 @@ def station_window_counts(spark: SparkSession, source: str, checkpoint: str, tar
     calls = stream_table(spark, source, "call_log", files_per_batch).withColumn(
         "event_ts", F.timestamp_millis("call_time"))
     counts = event_window_stream(calls, ["sid"], "event_ts", size, slide, delay, [F.count(F.lit(1)).alias("call_count")])
-    run_available(counts, checkpoint, sinks.batch_writer(target))
-    return sinks.latest_by_key(spark, target, ["sid", "window_start", "window_end"], ["call_count"])
+    run_available(counts, checkpoint, table_writer(target, ["sid", "window_start", "window_end"]))
+    return current_rows(spark, target, ["sid", "window_start", "window_end"])
 
 
 def dedup_stream(spark: SparkSession, source: str, checkpoint: str, target: str, keys: tuple[str, ...] = ("seq",),
@@ -318,125 +318,6 @@ def dedup_stream(spark: SparkSession, source: str, checkpoint: str, target: str,
     return sinks.all_batches(spark, target, SCHEMAS[table]).drop(sinks.BATCH)
 
 
-def keyed_running_stream(spark: SparkSession, source: str, checkpoint: str, target: str, rows: DataFrame,
-                         key: str, order: list[str], step, out_schema: str, buckets: int = 256,
-                         state: str = "map") -> DataFrame:
-    """Run a per-key step function over a stream in ``order``, keeping each key's state across
-    micro-batches and restarts; every output row is appended to ``target``.
-
-    Rows are grouped by a hash bucket of the key (few, busy groups instead of many tiny ones).
-    ``state="map"`` keeps each key's state as an entry of the bucket's map state in the RocksDB
-    store, so a batch reads and writes only the keys it touches: the right choice when keys keep
-    appearing (callers, words).  ``state="bucket"`` stores the bucket's keys as one value, which is
-    cheaper when there are only a few keys (stations)."""
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    from cellstream.streaming.state import BUCKET_STATE, keyed_steps_processor, per_key_steps
-
-    cols = [c.split()[0] for c in out_schema.split(", ")]
-    keyed = rows.withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
-    if state == "map":
-        provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != provider:
-            # keyed map state needs the RocksDB store; the choice is recorded in each new checkpoint
-            spark.conf.set("spark.sql.streaming.stateStore.providerClass", provider)
-        out = keyed.groupBy("_bucket").transformWithStateInPandas(
-            keyed_steps_processor(key, order, step, cols), out_schema, "Append", "None")
-    else:
-        out = keyed.groupBy("_bucket").applyInPandasWithState(
-            per_key_steps(key, order, step, cols), out_schema, BUCKET_STATE, "append", GroupStateTimeout.NoTimeout)
-    run_available(out, checkpoint, sinks.batch_writer(target), output_mode="append")
-    return sinks.all_batches(spark, target, T._parse_datatype_string(out_schema)).drop(sinks.BATCH)
-
-
-def running_duration_stream(spark: SparkSession, source: str, checkpoint: str, target: str,
-                            files_per_batch: int = 1) -> DataFrame:
-    """For every successful call arriving in ``source``, its station's successful seconds so far."""
-    from cellstream.streaming.state import running_sum_step
-
-    rows = (stream_table(spark, source, "call_log", files_per_batch).filter(success_only())
-            .select("sid", "seq", "arrival_time", "duration"))
-    return keyed_running_stream(spark, source, checkpoint, target, rows, "sid", ["arrival_time", "seq"],
-                                running_sum_step("duration", "sid", ["seq"]), "sid string, seq long, running_total long",
-                                state="bucket")
-
-
-def gap_since_previous_stream(spark: SparkSession, source: str, checkpoint: str, target: str,
-                              files_per_batch: int = 1) -> DataFrame:
-    """For every call arriving in ``source``, milliseconds since its caller's previous call (zero
-    gaps dropped), with each caller's last time kept in state."""
-    from cellstream.streaming.state import gap_step
-
-    rows = stream_table(spark, source, "call_log", files_per_batch).select("call_out", "seq", "arrival_time", "call_time")
-    return keyed_running_stream(spark, source, checkpoint, target, rows, "call_out", ["arrival_time", "seq"],
-                                gap_step("call_time", "call_out", ["seq"]), "call_out string, seq long, gap_ms long")
-
-
-def failure_alarm_stream(spark: SparkSession, source: str, checkpoint: str, target: str, gap: int = 5000,
-                         delay: str = "0 seconds", buckets: int = 256, files_per_batch: int = 1) -> DataFrame:
-    """Repeated-failure alarms per callee on a live call stream, processing time being the
-    recorded ``arrival_time``; deadlines are event-time timers on it."""
-    from cellstream.operators.udfs import keyed_process
-    from cellstream.streaming.state import ALARM_OUT, ALARM_STATE, failure_deadlines
-
-    rows = (stream_table(spark, source, "call_log", files_per_batch).filter(F.col("call_in").isNotNull())
-            .select("call_in", "call_type", "arrival_time", "seq", F.timestamp_millis("arrival_time").alias("arrival_ts"),
-                    F.pmod(F.xxhash64("call_in"), F.lit(buckets)).alias("_bucket")))
-    alarms = keyed_process(rows, ["_bucket"], failure_deadlines(gap), ALARM_OUT, ALARM_STATE,
-                           event_time="arrival_ts", delay=delay)
-    run_available(alarms, checkpoint, sinks.batch_writer(target), output_mode="append")
-    schema = T.StructType([T.StructField("call_in", T.StringType()), T.StructField("alarm_time", T.LongType())])
-    return sinks.all_batches(spark, target, schema).drop(sinks.BATCH)
-
-
-def changelog_stream(spark: SparkSession, source: str, checkpoint: str, target: str,
-                     files_per_batch: int = 1) -> DataFrame:
-    """Changelog of the per-station success total on a call stream (retractions and adds)."""
-    from cellstream.streaming.state import changelog_step
-
-    rows = (stream_table(spark, source, "call_log", files_per_batch).filter(success_only())
-            .select("sid", "seq", "arrival_time", "duration"))
-    return keyed_running_stream(spark, source, checkpoint, target, rows, "sid", ["arrival_time", "seq"],
-                                changelog_step("duration", "sid", ["seq"]),
-                                "sid string, seq long, total long, is_add boolean", state="bucket")
-
-
-def running_word_count_stream(spark: SparkSession, source: str, checkpoint: str, target: str,
-                              files_per_batch: int = 1) -> DataFrame:
-    """For every token occurrence of lines landing in ``source``, the count of that token so far."""
-    from cellstream.operators.aggregates import tokenize_with_position
-    from cellstream.streaming.state import running_count_step
-
-    toks = tokenize_with_position(text_line_stream(spark, source, files_per_batch), "line", keep=["line_id"])
-    return keyed_running_stream(spark, source, checkpoint, target, toks, "word", ["line_id", "pos"],
-                                running_count_step("word", ["line_id", "pos"]),
-                                "line_id long, pos int, word string, cnt long")
-
-
-def gap_since_first_stream(spark: SparkSession, source: str, checkpoint: str, target: str,
-                           files_per_batch: int = 1) -> DataFrame:
-    """For every call after a caller's first, milliseconds since that first call (zeros kept)."""
-    from cellstream.streaming.state import gap_step
-
-    rows = stream_table(spark, source, "call_log", files_per_batch).select("call_out", "seq", "arrival_time", "call_time")
-    return keyed_running_stream(spark, source, checkpoint, target, rows, "call_out", ["arrival_time", "seq"],
-                                gap_step("call_time", "call_out", ["seq"], since="first"),
-                                "call_out string, seq long, gap_ms long")
-
-
-def running_max_by_stream(spark: SparkSession, source: str, checkpoint: str, target: str,
-                          files_per_batch: int = 1) -> DataFrame:
-    """For every call with a duration, the record of its station's longest call so far."""
-    from cellstream.streaming.state import running_max_by_step
-
-    rows = (stream_table(spark, source, "call_log", files_per_batch).filter(F.col("duration").isNotNull())
-            .select("sid", "seq", "arrival_time", "call_out", "call_time", "duration"))
-    return keyed_running_stream(spark, source, checkpoint, target, rows, "sid", ["arrival_time", "seq"],
-                                running_max_by_step("duration", "sid", ["seq"], ["seq", "call_out", "call_time", "duration"]),
-                                "sid string, seq long, max_seq long, call_out string, call_time long, duration long",
-                                state="bucket")
-
-
 def enrich_stream(calls: DataFrame, phone_book: DataFrame) -> DataFrame:
     """Stream-static lookup: successful calls on a stream with numbers replaced by names from a
     static phone book (the book is reduced to one row per number before the join)."""
@@ -457,8 +338,8 @@ def longest_call_windows_stream(spark: SparkSession, source: str, checkpoint: st
              .withColumn("event_ts", F.timestamp_millis("call_time")))
     best = F.max(F.struct("duration", "arrival_time", "seq", "call_out", "call_in", "call_time")).alias("best")
     agg = event_window_stream(calls, ["sid"], "event_ts", size, slide, delay, [best])
-    run_available(agg, checkpoint, sinks.batch_writer(target))
-    latest = sinks.latest_by_key(spark, target, ["sid", "window_start", "window_end"], ["best"])
+    run_available(agg, checkpoint, table_writer(target, ["sid", "window_start", "window_end"]))
+    latest = current_rows(spark, target, ["sid", "window_start", "window_end"])
     return latest.select("sid", "window_start", "window_end", *[F.col(f"best.{c}").alias(c) for c in
                                                                 ("seq", "call_out", "call_in", "call_time", "duration")])
 

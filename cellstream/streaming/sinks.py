@@ -2,7 +2,7 @@
 
 Every batch is written to its own ``batch_id=N`` folder with overwrite, so re-running a batch after
 a failure replaces its earlier partial output instead of adding to it.  Tables written this way are
-read back through :func:`latest_by_key` (the last value per key wins) or :func:`all_batches`.
+read back through :func:`all_batches`; :mod:`cellstream.streaming.keyed_table` keeps one row per key.
 """
 
 from __future__ import annotations
@@ -55,16 +55,6 @@ def all_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
-def latest_by_key(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Merge-on-read view of an upsert table: per key, the values of the latest batch.
-
-    Batches hold one row per changed key (update output mode), so the newest batch holding a key
-    has its current value.  Reduced per task before the shuffle."""
-    df = all_batches(spark, path)
-    newest = F.max(F.struct(F.col(BATCH), *[F.col(v) for v in values])).alias("_n")
-    return df.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_n.{v}").alias(v) for v in values])
-
-
 def format_writer(fmt: str, options: dict[str, str], mode: str = "append") -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function writing each batch with a batch writer of ``fmt`` (for example
     ``kafka`` with ``kafka.bootstrap.servers`` and ``topic``, or ``jdbc``)."""

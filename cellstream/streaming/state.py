@@ -97,182 +97,3 @@ def inactivity_timers(gap: int):
         yield pd.DataFrame(out, columns=["sid", "call_out", "first_time", "last_time", "silent"])
 
     return process
-
-
-BUCKET_STATE = "keys array<string>, states array<string>"
-
-
-def per_key_steps(key_col: str, order: list[str], step, out_columns: list[str]):
-    """Processor applying ``step(state, row) -> (state, outputs)`` to every row of every key, in
-    ``order``, with each key's state carried across micro-batches.
-
-    Groups are hash buckets of ``key_col`` (many keys per group, so per-group overhead stays
-    small and a busy key is one of many groups); the bucket's state maps each key to its own
-    JSON-encoded state.  ``outputs`` is a list of tuples laid out as ``out_columns``."""
-    import json
-
-    def process(bucket: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        states: dict = {}
-        if state.exists:
-            ks, vs = state.get
-            states = {k: json.loads(v) for k, v in zip(ks, vs)}
-        rows = pd.concat(list(batches)).sort_values(order)
-        out = []
-        for row in rows.itertuples(index=False):
-            k = getattr(row, key_col)
-            st, emitted = step(states.get(k), row)
-            states[k] = st
-            out.extend(emitted)
-        state.update((list(states), [json.dumps(v) for v in states.values()]))
-        yield pd.DataFrame(out, columns=out_columns)
-
-    return process
-
-
-def running_sum_step(value: str, out_key: str, carry: list[str]):
-    """Running sum of ``value`` per key (nulls add nothing, an all-null prefix gives 0)."""
-
-    def step(st, row):
-        total = (st or 0) + (0 if pd.isna(getattr(row, value)) else int(getattr(row, value)))
-        return total, [(getattr(row, out_key), *[getattr(row, c) for c in carry], total)]
-
-    return step
-
-
-def gap_step(time: str, out_key: str, carry: list[str], since: str = "previous"):
-    """Gap in ``time`` to the key's previous row (zero gaps dropped) or to its first row (zeros
-    kept, first row silent)."""
-
-    def step(st, row):
-        t = int(getattr(row, time))
-        emitted = []
-        if st is not None:
-            gap = abs(t - st)
-            if since == "first" or gap != 0:
-                emitted = [(getattr(row, out_key), *[getattr(row, c) for c in carry], gap)]
-        new = t if (since == "previous" or st is None) else st
-        return new, emitted
-
-    return step
-
-
-ALARM_OUT = "call_in string, alarm_time long"
-ALARM_STATE = "callees array<string>, deadlines array<long>"
-
-
-def failure_deadlines(gap: int, fail: str = "fail"):
-    """Processor for the repeated-failure alarm with per-callee deadlines as event-time timers.
-
-    A failure with nothing pending arms ``time + gap``; later failures leave it; any other outcome
-    cancels it; a row at or after the deadline fires it first.  Deadlines the watermark passes fire
-    on their own.  Groups are hash buckets of callees; the group's timeout is the earliest pending
-    deadline in the bucket."""
-
-    def process(bucket: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pending: dict = {}
-        if state.exists:
-            pending = {c: int(d) for c, d in zip(*state.get)}
-        out = []
-        if not state.hasTimedOut:
-            rows = pd.concat(list(batches)).sort_values(["arrival_time", "seq"])
-            for callee, t, typ in zip(rows["call_in"], rows["arrival_time"], rows["call_type"]):
-                t = int(t)
-                due = pending.get(callee)
-                if due is not None and t >= due:
-                    out.append((callee, due))
-                    pending.pop(callee)
-                    due = None
-                if typ == fail:
-                    if due is None:
-                        pending[callee] = t + gap
-                else:
-                    pending.pop(callee, None)
-        wm = state.getCurrentWatermarkMs()
-        for c in [c for c, d in pending.items() if d <= wm]:
-            out.append((c, pending.pop(c)))
-        if pending:
-            state.update((list(pending), list(pending.values())))
-            state.setTimeoutTimestamp(min(pending.values()))
-        else:
-            state.remove()
-        yield pd.DataFrame(out, columns=["call_in", "alarm_time"])
-
-    return process
-
-
-def changelog_step(value: str, out_key: str, carry: list[str]):
-    """Retract/add changelog of a running SQL sum per key: the first row adds, a changed total
-    retracts the old total and adds the new one.  State: ``[total or None, rows seen]``."""
-
-    def step(st, row):
-        total, n = st if st is not None else (None, 0)
-        v = getattr(row, value)
-        new = total if pd.isna(v) else (int(v) if total is None else total + int(v))
-        k, extra = getattr(row, out_key), [getattr(row, c) for c in carry]
-        if n == 0:
-            emitted = [(k, *extra, new, True)]
-        elif new != total:
-            emitted = [(k, *extra, total, False), (k, *extra, new, True)]
-        else:
-            emitted = []
-        return [new, n + 1], emitted
-
-    return step
-
-
-def running_count_step(out_key: str, carry: list[str]):
-    """Occurrences of the key so far, one output per row."""
-
-    def step(st, row):
-        n = (st or 0) + 1
-        return n, [(*[getattr(row, c) for c in carry], getattr(row, out_key), n)]
-
-    return step
-
-
-def running_max_by_step(value: str, out_key: str, carry: list[str], held: list[str]):
-    """The whole record with the largest ``value`` so far per key; an equal value keeps the
-    earlier record."""
-
-    def step(st, row):
-        v = int(getattr(row, value))
-        if st is None or v > st[0]:
-            # numpy scalars become plain Python values so the state can be stored as JSON
-            st = [v, [x.item() if hasattr(x, "item") else x for x in (getattr(row, h) for h in held)]]
-        return st, [(getattr(row, out_key), *[getattr(row, c) for c in carry], *st[1])]
-
-    return step
-
-
-def keyed_steps_processor(key_col: str, order: list[str], step, out_columns: list[str]):
-    """A ``StatefulProcessor`` applying ``step(state, row) -> (state, outputs)`` per key, in
-    ``order``, for use with ``transformWithStateInPandas`` grouped by a hash bucket of the key.
-
-    Each key's state is one entry of a map state, so a micro-batch reads and writes only the keys
-    it touches, however many keys the bucket has seen before."""
-    import json
-
-    from pyspark.sql.streaming.stateful_processor import StatefulProcessor
-
-    class KeyedSteps(StatefulProcessor):
-        def init(self, handle) -> None:
-            self.states = handle.getMapState("per_key", "k string", "v string")
-
-        def handleInputRows(self, key, rows, timerValues):
-            pdf = pd.concat(list(rows)).sort_values(order)
-            cache: dict = {}
-            out = []
-            for row in pdf.itertuples(index=False):
-                k = getattr(row, key_col)
-                if k not in cache:
-                    cache[k] = json.loads(self.states.getValue((k,))[0]) if self.states.containsKey((k,)) else None
-                cache[k], emitted = step(cache[k], row)
-                out.extend(emitted)
-            for k, st in cache.items():
-                self.states.updateValue((k,), (json.dumps(st),))
-            yield pd.DataFrame(out, columns=out_columns)
-
-        def close(self) -> None:
-            pass
-
-    return KeyedSteps()

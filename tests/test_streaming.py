@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cellstream.operators.aggregates import word_count
 from cellstream.sources.schemas import CALL_LOG, TEXT_LINES
-from cellstream.streaming import jobs
+from cellstream.streaming import jobs, running
 
 LINES = [(1, "f", "a b  a"), (2, "f", ""), (3, "f", "  "), (4, "f", "b a, a"), (5, "f", " x"), (6, "f", "a")]
 CALLS = [("s1", "A", "X", "success", 1000, 10, 1, 1000), ("s1", "A", "X", "success", 1000, 10, 1, 1000),
@@ -59,9 +59,9 @@ def test_keyed_state_stream_equals_batch_running_total(spark, tmp_path):
     now = time.time()
     src = str(tmp_path / "src")
     _land(spark, CALLS[:2], CALL_LOG, src, "part1", now)
-    jobs.running_duration_stream(spark, src, str(tmp_path / "ck"), str(tmp_path / "out"))
+    running.running_duration_stream(spark, src, str(tmp_path / "ck"), str(tmp_path / "out"))
     _land(spark, CALLS[2:], CALL_LOG, src, "part2", now + 1)
-    live = jobs.running_duration_stream(spark, src, str(tmp_path / "ck"), str(tmp_path / "out"))
+    live = running.running_duration_stream(spark, src, str(tmp_path / "ck"), str(tmp_path / "out"))
     df = spark.createDataFrame(CALLS, CALL_LOG).filter(F.col("call_type") == "success")
     batch = running_total(df, ["sid"], "duration", ["arrival_time", "seq"], floor_div(F.col("arrival_time"), 1000))
     assert sorted(tuple(r) for r in live.collect()) == sorted(
