@@ -88,7 +88,16 @@ GRID_FIELDS = ["pathName", "Substation", "mRID", "BaseVoltage", "system_id", "Nu
 
 GRID_MESSAGE = T.StructType([T.StructField(f, T.StringType()) for f in GRID_FIELDS])
 
+BASE_VOLTAGE_READ = T.StructType([T.StructField("read_id", T.LongType()), T.StructField("mrid", T.StringType()), T.StructField("name", T.StringType()),
+                                  T.StructField("nomkv", T.StringType()), T.StructField("arrival_time", T.LongType())])
+
+VOLTAGE_LEVEL_READ = T.StructType([T.StructField("read_id", T.LongType()), T.StructField("mrid", T.StringType()), T.StructField("name", T.StringType()),
+                                   T.StructField("substation", T.StringType()), T.StructField("base_voltage", T.StringType()),
+                                   T.StructField("arrival_time", T.LongType())])
+
 SCHEMAS = {
+    "base_voltage_reads": BASE_VOLTAGE_READ,
+    "voltage_level_reads": VOLTAGE_LEVEL_READ,
     "call_log": CALL_LOG,
     "call_feed": CALL_FEED,
     "login_events": LOGIN_EVENTS,
