@@ -46,11 +46,8 @@ def parse_call_line(value: Column | str) -> Column:
     f = [trim_control(F.get(parts, i)) for i in range(6)]
     call_time = _to_long(f[4])
     duration = _to_long(f[5])
-    reason = (F.when(v.isNull(), F.lit("null line"))
-              .when(trim_control(v) == F.lit(""), F.lit("empty line"))
-              .when(n < 6, F.lit("fewer than six fields"))
-              .when(call_time.isNull(), F.lit("call_time is not a 64-bit integer"))
-              .when(duration.isNull(), F.lit("duration is not a 64-bit integer")))
+    reason = (F.when(v.isNull() | (n < 6), "too few fields").when(call_time.isNull(), "bad call_time")
+              .when(duration.isNull(), "bad duration"))
     return F.struct(
         f[0].alias("sid"), f[1].alias("call_out"), f[2].alias("call_in"), f[3].alias("call_type"),
         call_time.alias("call_time"), duration.alias("duration"),

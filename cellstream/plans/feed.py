@@ -69,6 +69,15 @@ FROM t WHERE n >= 6 AND regexp_full_match(t5, '-?[0-9]+') AND regexp_full_match(
   AND TRY_CAST(t5 AS BIGINT) IS NOT NULL AND TRY_CAST(t6 AS BIGINT) IS NOT NULL
 """
 
+CALL_FEED_QUARANTINE_SQL = f"""
+WITH p AS (SELECT file_name, line_no, value, string_split(value, ',') AS f FROM call_feed),
+t AS (SELECT file_name, line_no, value, len(f) AS n, regexp_replace(f[5], {_TRIM}, '', 'g') AS t5, regexp_replace(f[6], {_TRIM}, '', 'g') AS t6 FROM p),
+r AS (SELECT file_name, line_no, value, CASE WHEN n < 6 THEN 'too few fields'
+  WHEN NOT regexp_full_match(t5, '-?[0-9]+') OR TRY_CAST(t5 AS BIGINT) IS NULL THEN 'bad call_time'
+  WHEN NOT regexp_full_match(t6, '-?[0-9]+') OR TRY_CAST(t6 AS BIGINT) IS NULL THEN 'bad duration' END AS reason FROM t)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""
+
 
 def declare_call_table(spark: SparkSession, lines: DataFrame, name: str) -> tuple[str, str]:
     """Register ``name`` as a typed call table over raw lines, and ``{name}_rejects`` with the

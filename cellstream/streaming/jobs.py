@@ -384,7 +384,7 @@ def merge_latest_grid_state(spark: SparkSession, source: str, checkpoint: str, t
     def merge(batch: DataFrame, batch_id: int) -> None:
         new = decode_grid(batch).filter(F.col("ok") & F.col("mRID").isNotNull()).select(*state_cols)
         prev = sinks.batch_folder(target, batch_id - 1)
-        if batch_id > 0 and sinks.path_exists(spark, prev):
+        if batch_id > 0:
             new = new.unionByName(spark.read.parquet(prev).select(*state_cols))
         newest = F.max(F.struct("timestamp", "partition", "offset", *[c for c in state_cols if c not in
                                                                      ("mRID", "timestamp", "partition", "offset")]))
@@ -406,7 +406,7 @@ def ingest_grid_json(spark: SparkSession, source: str, checkpoint: str, target:
     With ``jdbc`` options (see :func:`cellstream.streaming.sinks.jdbc_options`, batches of 10 rows
     by default) rows are inserted into that database table; otherwise each batch is written to its
     own folder under ``target``.  Returns what ``target`` holds (folder form)."""
-    from cellstream.plans.grid import LOADED_OUT, decode_grid
+    from cellstream.plans.grid import LOADED_OUT, decode_grid, rejected
 
     records = stream_table(spark, source, "grid_messages", files_per_batch)
 
@@ -418,8 +418,7 @@ def ingest_grid_json(spark: SparkSession, source: str, checkpoint: str, target:
                 sinks.jdbc_append(good, jdbc)
             else:
                 sinks.write_batch(good, target, batch_id)
-            sinks.write_batch(decoded.filter(~F.col("ok")).select("partition", "offset", "raw", "reason"),
-                              quarantine, batch_id)
+            sinks.write_batch(rejected(decoded), quarantine, batch_id)
         finally:
             decoded.unpersist()
 
