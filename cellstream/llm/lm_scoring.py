@@ -4,20 +4,25 @@ The model is trained in numpy on every window of the training texts: first on th
 draw of them, then on all of them in ``TURNS`` turns.  In each turn all tasks go on from the same
 weights with their own windows, and the mean of their weights starts the next turn.
 
-The model reads windows of ``CONTEXT`` ids that overlap: the first ``OVERLAP`` ids of a window only serve as context, except in a text's first window,
+To score a text, the model reads windows of ``CONTEXT`` ids that overlap: the first ``OVERLAP`` ids of a window only serve as context, except in a text's first window,
 so each id is scored once.  All windows of a block of texts go through masked attention in batches.
 The next id is predicted in two steps, first its class, then the id within the class.
 
-The probability of a word is a mixture of the product over its ids and of the word's share in the
-whole training corpus.  The counts of the most frequent words are sent to every task; those of all
+A word's ids don't tell where it ends, nor how it is written: ``next,`` has those of ``next ,`` and ``É`` those of
+``é``.  So the model knows two symbols for each id, one within a word and one at its end, and a share of the
+probability is set aside for words that are written otherwise.
+
+The probability of a word is a mixture of this product and of the word's share in the whole training corpus.  The counts of the most frequent words are sent to every task; those of all
 others are joined.
 """
 
 from __future__ import annotations
 
 import copy
+import unicodedata
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +45,7 @@ BLOCK_IDS_BYTES = 1 << 19
 FREQUENT_WORDS, COUNT_SHARE = 1 << 16, 0.75
 HELD_WORDS = 4_000_000
 START = 0
+FOLD = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 
 
 class SubwordModel:
@@ -134,7 +140,10 @@ class SubwordModel:
         d_x = d_middle + d_all @ w["attend"].T
         slopes["place"] = d_x.sum(0)
         slopes["embed"] = np.zeros_like(w["embed"])
-        np.add.at(slopes["embed"], inputs.ravel(), flat(d_x))
+        order = np.argsort(inputs.ravel().astype(np.uint16), kind="stable")
+        held = inputs.ravel()[order]
+        first = np.flatnonzero(np.diff(held, prepend=-1))
+        slopes["embed"][held[first]] = np.add.reduceat(flat(d_x)[order], first)
         return -float(found.mean()), {key: s / len(found) for key, s in slopes.items()}
 
     def train(self, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray, steps: int = STEPS, seed: int = 1) -> list[float]:
@@ -186,11 +195,11 @@ class Adam:
         return loss
 
 
-def windows(ids: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def windows(ids: list[np.ndarray], overlap: int = OVERLAP) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Cut texts into overlapping windows: inputs, targets, which positions count, and for those the
     place of the target in the joined texts."""
     sizes = np.array([len(x) for x in ids], np.int64)
-    stride = CONTEXT - OVERLAP
+    stride = CONTEXT - overlap
     number = np.where(sizes > 0, 1 + np.maximum(0, -(-(sizes - CONTEXT) // stride)), 0)
     text = np.repeat(np.arange(len(ids)), number)
     begin = (np.arange(len(text)) - np.repeat(np.cumsum(number) - number, number)) * stride
@@ -200,7 +209,7 @@ def windows(ids: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     joined = np.concatenate((*ids, [START])) if ids else np.zeros(1, np.int64)
     targets = joined[np.where(there, offset, len(joined) - 1)]
     inputs = np.where(there & (place > 0), joined[np.maximum(np.where(there, offset, 0) - 1, 0)], START)
-    counted = there & ((np.arange(CONTEXT) >= OVERLAP) | (begin[:, None] == 0))
+    counted = there & ((np.arange(CONTEXT) >= overlap) | (begin[:, None] == 0))
     return inputs, targets, counted, offset[counted]
 
 
@@ -219,6 +228,42 @@ class WordIds:
         return [list(map(cls.known.__getitem__, words)) for words in texts]
 
 
+@lru_cache(maxsize=CACHED_WORDS)
+def rewriting(word: bytes) -> float:
+    """0 if a word is written as its ids say, else the log-probability of this form among all others.
+
+    The tokenizer folds letters beyond A-Z and composes them, and drops some characters altogether."""
+    text = word.decode().translate(FOLD)
+    folded = unicodedata.normalize("NFC", text).lower()
+    if text.isprintable() and folded == text:
+        return 0.0
+    return -sum(np.log(4 if c.isprintable() else 64) for c in text if c > "\x7f" or not c.isprintable())
+
+
+def form_scores(texts: list[list[bytes]], ids: list[list[bytes]], others: float) -> np.ndarray:
+    """Log-probability of how every word is written, the end of each text included; ``others`` is the share
+    of words not written as their ids say."""
+    plain, other = np.log1p(-others), np.log(others)
+    out = []
+    for words, found in zip(texts, ids):
+        forms = [0.0 if i and w.isascii() else rewriting(w) for w, i in zip(words, found)]
+        out += [other + f if f else plain for f in forms]
+        out.append(0.0)
+    return np.array(out)
+
+
+def text_symbols(ids: list[list[bytes]], n_tokens: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Symbols of every text and the number of symbols of every word, with the end of each text as a word.
+
+    A symbol is an id, plus ``n_tokens`` if it is the last of its word; the end of a text is ``2 * n_tokens``."""
+    flat = np.frombuffer(b"".join(w + b"\0\0\0\0" * (k == len(text)) for text in ids for k, w in enumerate((*text, b""))), "<u4").astype(np.int64)
+    sizes = np.array([len(w) // 4 for text in ids for w in (*text, b"\0\0\0\0")], np.int64)
+    flat[np.cumsum(sizes)[sizes > 0] - 1] += n_tokens
+    stops = np.cumsum(sizes)[np.cumsum([len(text) + 1 for text in ids]) - 1]
+    flat[stops - 1] = 2 * n_tokens
+    return np.split(flat, stops[:-1]), sizes
+
+
 def text_words(column: pa.Array) -> list[list[bytes]]:
     return [t.encode().split() if t else [] for t in column.to_pylist()]
 
@@ -262,20 +307,25 @@ def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def training_ids(training: DataFrame, path: str, key: str, text: str) -> DataFrame:
-    """Ids of every whole text with its end, as bytes, and the ``turn`` in which it is learned."""
+    """Symbols of every whole text as bytes in ``ids``, and the ``turn`` in which it is learned.
+
+    Some rows also hold the number of ``words`` in the texts around them, and of those ``rewritten``, not
+    written as their ids say."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n_tokens = len(encoder(path).vocabulary.tokens)
         for block in text_blocks(batches, text):
-            own = encoder(path)
-            last = len(own.vocabulary.tokens)
-            found = [np.append(np.frombuffer(i, "<u4"), last).astype(np.min_scalar_type(last)).tobytes() for i in own.encode(block.column(text).to_pylist())]
-            yield pa.RecordBatch.from_arrays([block.column("turn"), pa.array(found, pa.binary())], ["turn", "ids"])
+            words = text_words(block.column(text))
+            found = [i.astype(np.min_scalar_type(2 * n_tokens)).tobytes() for i in text_symbols(WordIds.of(words, path), n_tokens)[0]]
+            counts = sum(map(len, words)), sum(rewriting(w) < 0 for text in words for w in text if not w.isascii())
+            yield pa.RecordBatch.from_arrays([block.column("turn"), pa.array(found, pa.binary()), *(pa.array([n, *[None] * (len(found) - 1)], pa.int64()) for n in counts)],
+                                             ["turn", "ids", "words", "rewritten"])
 
     turn = F.pmod(F.xxhash64(F.lit("turn"), key), F.lit(TURNS)).cast("int").alias("turn")
-    return materialize(training.select(turn, text).mapInArrow(run, "turn int, ids binary"), "training-ids")
+    return materialize(training.select(turn, text).mapInArrow(run, "turn int, ids binary, words long, rewritten long"), "training-ids")
 
 
 def train_model(stored: DataFrame, last: int) -> tuple[SubwordModel, int]:
-    """A model trained on all texts of ``training_ids``, whose ends are the id ``last``, and the number
+    """A model trained on all texts of ``training_ids``, whose ends are the symbol ``last``, and the number
     of windows that it learned from after the first steps."""
     spark, kind = stored.sparkSession, np.min_scalar_type(last)
 
@@ -292,11 +342,11 @@ def train_model(stored: DataFrame, last: int) -> tuple[SubwordModel, int]:
     model = SubwordModel(np.argsort(-usual, kind="stable")[:min(MAX_IDS, int((usual > 0).sum()))], last + 1)
     number = spark.sparkContext.broadcast(model.number)
     # A text has at most one window more than its ids fill.
-    share = min(1.0, FIRST_WINDOWS / max(1, int(usual.sum()) // (CONTEXT - OVERLAP) + int(usual[last])))
+    share = min(1.0, FIRST_WINDOWS / max(1, int(usual.sum()) // CONTEXT + int(usual[last])))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         for block in text_blocks(batches, "ids", BLOCK_IDS_BYTES):
-            yield windows([number.value[np.frombuffer(i, kind)] for i in block.column("ids").to_pylist()])[:3]
+            yield windows([number.value[np.frombuffer(i, kind)] for i in block.column("ids").to_pylist()], overlap=0)[:3]
 
     def draw(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         random = np.random.default_rng(TaskContext.get().partitionId())
@@ -343,10 +393,9 @@ def score_texts(docs: DataFrame, training: DataFrame, path: str, key: str = "doc
 
     Both learn from all of ``training``.  A text's tokens are its words and one end.  Returns the key, ``n_tokens``,
     ``n_known`` (tokens that occur in training), ``train_tokens``, ``base_score`` (add-one frequencies)
-    and ``score``.  A null text has only its end.  Rows with a null key are left out, and rows that
-    share a key must be equal."""
+    and ``score``.  A null text has only its end.  Repeated rows are scored one by one."""
     spark = docs.sparkSession
-    docs = docs.select(key, text).where(F.col(key).isNotNull())
+    docs = docs.select(key, text)
     counts = materialize(count_words(training, text), "word-counts")
     ends = training.count()
     words, total = counts.agg(F.count("*"), F.sum("count")).first()
@@ -355,25 +404,26 @@ def score_texts(docs: DataFrame, training: DataFrame, path: str, key: str = "doc
     frequent = counts.where(F.col("count") > (least or 0)).toPandas().sort_values("word")
     corpus = CorpusCounts((total or 0) + ends, words + (ends > 0), ends, frequent["word"].to_numpy(np.int64), frequent["count"].to_numpy(np.int64))
 
-    last = len(encoder(path).vocabulary.tokens)  # the end of a text is an id of its own
-    model, _ = train_model(training_ids(training, path, key, text), last)
-    shared = spark.sparkContext.broadcast((model, corpus))
+    n_tokens = len(encoder(path).vocabulary.tokens)
+    stored = training_ids(training, path, key, text)
+    model, _ = train_model(stored, 2 * n_tokens)
+    spoken, rewritten = (n or 0 for n in stored.agg(F.sum("words"), F.sum("rewritten")).first())
+    shared = spark.sparkContext.broadcast((model, corpus, (rewritten + 0.5) / (spoken + 1)))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, corpus = shared.value
+        model, corpus, others = shared.value
         scale = max(1, corpus.total)
         for block in text_blocks(batches, text):
             column = block.column(text)
             found = split_words(column, lower=True)
             hashes, row, n = found.hashes.view(np.int64), found.row, len(column)
             seen = corpus.of(hashes)
-            ids = WordIds.of(text_words(column), path)
-            end = np.array([last], "<u4").tobytes()
-            flat = [model.number[np.frombuffer(b"".join([*text, end]), "<u4")] for text in ids]
-            scores = np.concatenate(([0], np.cumsum(model.score(flat), dtype=np.float64)))
-            sizes = np.array([len(w) // 4 for text in ids for w in (*text, end)], np.int64)
+            texts = text_words(column)
+            ids = WordIds.of(texts, path)
+            symbols, sizes = text_symbols(ids, n_tokens)
+            scores = np.concatenate(([0], np.cumsum(model.score([model.number[i] for i in symbols]), dtype=np.float64)))
             stops = np.cumsum(sizes)
-            word_scores = scores[stops] - scores[stops - sizes]
+            word_scores = scores[stops] - scores[stops - sizes] + form_scores(texts, ids, others)
             spoken = np.ones(len(word_scores), bool)
             spoken[found.bounds[1:] + np.arange(n)] = False
             ends, word_scores = np.exp(word_scores[~spoken]), word_scores[spoken]
@@ -390,14 +440,14 @@ def score_texts(docs: DataFrame, training: DataFrame, path: str, key: str = "doc
 
     kind = docs.schema[key].dataType.simpleString()
     rows = materialize(docs.mapInArrow(run, f"key {kind}, n_tokens long, n_frequent long, frequent_base double, frequent_score double, "
-                                            "rare array<long>, rare_scores array<float>"), "text-scores")
-    rare = rows.select("key", F.inline(F.arrays_zip(F.col("rare").alias("word"), F.col("rare_scores").alias("by_ids")))).join(counts, "word", "left")
+                                            "rare array<long>, rare_scores array<float>").withColumn("slot", F.monotonically_increasing_id()), "text-scores")
+    rare = rows.select("slot", F.inline(F.arrays_zip(F.col("rare").alias("word"), F.col("rare_scores").alias("by_ids")))).join(counts, "word", "left")
     times, tokens = F.coalesce("count", F.lit(0)), max(1, corpus.total)
     mixed = COUNT_SHARE * times / F.lit(float(tokens)) + (1 - COUNT_SHARE) * F.exp("by_ids") + F.lit(1e-300)
-    sums = rare.groupBy("key").agg(F.sum(F.log10((times + 1) / F.lit(float(tokens + corpus.distinct + 1)))).alias("rare_base"),
+    sums = rare.groupBy("slot").agg(F.sum(F.log10((times + 1) / F.lit(float(tokens + corpus.distinct + 1)))).alias("rare_base"),
                                    F.sum(F.log10(mixed)).alias("rare_score"), F.count("count").alias("n_rare"))
     both = lambda one, other: F.col(one) + F.coalesce(other, F.lit(0))
-    return rows.select("key", "n_tokens", "n_frequent", "frequent_base", "frequent_score").join(sums, "key", "left").select(
+    return rows.select("slot", "key", "n_tokens", "n_frequent", "frequent_base", "frequent_score").join(sums, "slot", "left").select(
         F.col("key").alias(key), "n_tokens", both("n_frequent", "n_rare").alias("n_known"), F.lit(corpus.total).cast("long").alias("train_tokens"),
         both("frequent_base", "rare_base").alias("base_score"), both("frequent_score", "rare_score").alias("score"))
 

@@ -261,10 +261,22 @@ def test_model_learns_from_every_window_of_whole_texts(spark):
     found = lm_scoring.score_texts(spark.createDataFrame([(9, " ".join(cycle * 20))], "doc_id long, text string"), training, bpe.vocabulary_path()).first()
     assert found.score / found.n_tokens > -0.7  # by the share of each word alone it is below -1.5
     path = bpe.vocabulary_path()
-    last = len(bpe.encoder(path).vocabulary.tokens)
+    last = 2 * len(bpe.encoder(path).vocabulary.tokens)
     stored = lm_scoring.training_ids(training, path, "doc_id", "text")
-    sizes = [len(r.ids) // 2 for r in stored.collect()]
-    assert lm_scoring.train_model(stored, last)[1] == len(lm_scoring.windows([np.zeros(n, np.int64) for n in sizes])[0])
+    sizes = [len(r.ids) // 4 for r in stored.collect()]
+    assert lm_scoring.train_model(stored, last)[1] == len(lm_scoring.windows([np.zeros(n, np.int64) for n in sizes], overlap=0)[0])
+
+
+def test_probabilities_of_texts_with_the_same_ids_add_up_to_at_most_one(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "COUNT_SHARE", 0)
+    texts = ["go{},{}go{},{}É".format(*(" " * (k >> b & 1) for b in range(4))) for k in range(16)]
+    texts += [t.replace("É", e) for t in texts for e in ("é", "e\u0301")]
+    r = random.Random(1)
+    training = spark.createDataFrame([(k, r.choice(texts)) for k in range(400)], "doc_id long, text string")
+    rows = [*enumerate(texts), (0, texts[0])]  # one row is repeated
+    found = lm_scoring.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), training, bpe.vocabulary_path()).toPandas()
+    assert found[found.doc_id == 0].score.round(4).nunique() == 1
+    assert 0.05 < (10 ** found.drop_duplicates("doc_id").score).sum() <= 1
 
 
 def test_empty_tables_give_no_rows(empty):
