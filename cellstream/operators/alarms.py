@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cellstream.functions.windows import floor_div
 from cellstream.operators import scan
+from cellstream.session import materialize
 
 
 def inactivity_alert(df: DataFrame, keys: Sequence[str], time: str, order: Sequence[str], block: Column,
@@ -118,15 +119,16 @@ def failure_alarm(df: DataFrame, key: str, time: str, order: Sequence[str], bloc
     longer ones are cut into pieces of ``stretch``, so one key that always fails is spread over tasks."""
     base = df.select(key, *dict.fromkeys([time, *order]), F.coalesce(is_failure, F.lit(False)).alias("_fail"))
     ranked = scan.running(base, [key], [F.col(c) for c in order], block, {"_run": ("count", F.when(~F.col("_fail"), F.lit(1)))})
-    fails = ranked.where("_fail").select(key, time, "_run")
-    spans = fails.groupBy(key, "_run").agg(F.min(time).alias("_start"), F.max(time).alias("_last"))
+    # The row of another kind that ends a run goes with it.
+    rows = ranked.select(key, F.when(F.col("_fail"), F.col(time)).alias(time), F.when(~F.col("_fail"), F.col(time)).alias("_end"),
+                         (F.col("_run") - F.when(F.col("_fail"), 0).otherwise(1)).alias("_run"))
+    spans = rows.groupBy(key, "_run").agg(F.min(time).alias("_start"), F.max(time).alias("_last"), F.max("_end").alias("_end"))
+    spans = materialize(spans.where("_start IS NOT NULL"), "failure-runs")
     short = F.col("_last") < F.col("_start") + F.lit(gap)
-    armed = spans.where(short).select(key, "_run", (F.col("_start") + F.lit(gap)).alias("_due")).unionByName(
-        _long_run_deadlines(fails.join(spans.where(~short).select(key, "_run"), [key, "_run"]), key, time, gap, stretch))
-    # The row ending a run is the key's next one of another kind.
-    enders = ranked.where(~F.col("_fail")).select(key, (F.col("_run") - 1).alias("_run"), F.col(time).alias("_end"))
-    runs = spans.select(key, "_run", "_last").join(enders, [key, "_run"], "left")
-    out = armed.join(runs, [key, "_run"])
+    long_runs = spans.where(~short).drop("_start")
+    fails = rows.where(F.col(time).isNotNull()).select(key, time, "_run").join(long_runs.select(key, "_run"), [key, "_run"])
+    out = spans.where(short).select(key, "_last", "_end", (F.col("_start") + F.lit(gap)).alias("_due")).unionByName(
+        _long_run_deadlines(fails, key, time, gap, stretch).join(long_runs, [key, "_run"]).drop("_run"))
     # A later failure fires a deadline too; only a run's last one can be cancelled or wait.
     waits = (F.col("_last") < F.col("_due")) & F.col("_end").isNull()
     kept = out.where((F.col("_last") >= F.col("_due")) | F.col("_end").isNull() | (F.col("_end") >= F.col("_due")))
