@@ -21,14 +21,6 @@ def format_epoch_ms(col: Column, pattern: str = SECOND_PATTERN) -> Column:
     return F.when(col.between(FIRST_MS, LAST_MS), F.date_format(ntz, pattern))
 
 
-def epoch_ms_to_ts(col: Column) -> Column:
-    return F.timestamp_millis(col)
-
-
-def epoch_s_to_ts(col: Column) -> Column:
-    return F.timestamp_seconds(col)
-
-
 def hour_start_ms(col: Column) -> Column:
     """Start of the UTC hour holding epoch-ms ``col``, as epoch ms."""
     return col - F.pmod(col, F.lit(3_600_000))

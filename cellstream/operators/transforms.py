@@ -81,8 +81,3 @@ def sql_over(spark, sql: str, **frames: DataFrame) -> DataFrame:
 def format_records(df: DataFrame, template: str, cols: Sequence[str | Column], name: str = "line") -> DataFrame:
     """Report lines from a ``printf``-style template, e.g. ``"%s called %s for %d s"``."""
     return df.select(F.format_string(template, *[F.col(c) if isinstance(c, str) else c for c in cols]).alias(name))
-
-
-def with_load_time(df: DataFrame, name: str = "last_refresh_time", now: Column | None = None) -> DataFrame:
-    """Append the local load time (or the given ``now``) to every row."""
-    return df.withColumn(name, now if now is not None else F.localtimestamp())

@@ -42,16 +42,6 @@ def kafka_stream(spark: SparkSession, servers: str, topic: str, starting_offsets
     return reader.load()
 
 
-def kafka_batch(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "earliest",
-                **options: str) -> DataFrame:
-    """Bounded read of a topic from ``starting_offsets`` to the latest offsets."""
-    reader = (spark.read.format("kafka").option("kafka.bootstrap.servers", servers)
-              .option("subscribe", topic).option("startingOffsets", starting_offsets))
-    for k, v in options.items():
-        reader = reader.option(k, v)
-    return reader.load()
-
-
 def to_kafka_records(df: DataFrame, value: Column, key: Column | None = None) -> DataFrame:
     """Shape rows as broker records: ``value`` (and optional ``key``) as UTF-8 text columns."""
     cols = [value.cast("string").alias("value")]

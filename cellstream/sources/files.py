@@ -29,12 +29,3 @@ def jdbc_scan(spark: SparkSession, url: str, table: str, properties: dict[str, s
         reader = (reader.option("partitionColumn", partition_column).option("lowerBound", str(lower))
                   .option("upperBound", str(upper)).option("numPartitions", str(num_partitions or 8)))
     return reader.load()
-
-
-def call_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Typed call records and quarantined lines from a folder of call-log text files."""
-    from cellstream.plans.feed import parse_feed, quarantined, valid_calls
-    from cellstream.sources.text import numbered_line_scan
-
-    parsed = parse_feed(numbered_line_scan(spark, folder))
-    return valid_calls(parsed), quarantined(parsed)

@@ -94,3 +94,15 @@ def test_consumer_without_a_position_starts_at_the_latest_record(spark, sf_dir,
     assert jobs.consume_values(spark, src, ck, out).count() == 0
     new.write.mode("append").parquet(src)
     assert jobs.consume_values(spark, src, ck, out).count() == new.count() > 0
+
+
+def test_lines_of_landing_text_files_are_counted_once(spark, tmp_path):
+    from cellstream.sources.text import line_stream
+    from cellstream.streaming.keyed_table import current_rows, table_writer
+
+    source, out = tmp_path / "in", str(tmp_path / "out")
+    source.mkdir()
+    for k, text in enumerate(["a b\n\na", "b c\n"]):
+        (source / f"{k}.txt").write_text(text)
+        jobs.run_available(jobs.word_counts(line_stream(spark, str(source)), "value"), str(tmp_path / "checkpoint"), table_writer(out, ["word"]))
+    assert {r.word: r.cnt for r in current_rows(spark, out, ["word"]).collect()} == {"a": 2, "b": 2, "c": 1, "": 1}
