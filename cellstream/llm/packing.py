@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellstream.llm.blocks import text_blocks
-from cellstream.llm.bpe import encoder, vocabulary_path
+from cellstream.llm.bpe import vocabulary_path
+from cellstream.llm.fast_bpe import fast_encoder
 from cellstream.session import materialize
 from cellstream.sources.tables import read_table
 
@@ -66,7 +67,7 @@ def token_pieces(docs: DataFrame, path: str, capacity: int = CAPACITY, end_id: i
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, text):
             row, piece, length, crc, ids = [], [], [], [], []
-            for k, data in enumerate(encoder(path).encode(block.column(text).to_pylist())):
+            for k, data in enumerate(fast_encoder(path).encode(block.column(text).to_pylist())):
                 data += close
                 for n, at in enumerate(range(0, len(data), 4 * capacity)):
                     part = data[at:at + 4 * capacity]
