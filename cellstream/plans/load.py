@@ -5,10 +5,10 @@ Replayed copies of a call have the same ``seq`` and count once, except where arr
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellstream.functions.calls import success_only
+from cellstream.functions.calls import is_success, success_only
 from cellstream.functions.windows import floor_div
 from cellstream.operators import intervals, scan
 from cellstream.sources.tables import read_table
@@ -60,24 +60,36 @@ GROUP BY a.seq, a.call_out, a.sid, a.call_time
 """
 
 
+def _sessions(tries: DataFrame, keys: list[str]) -> DataFrame:
+    """Join attempts, or parts of sessions, that follow each other within ``keys`` into sessions.
+
+    Rows have the columns of a session.  Copies of an attempt follow each other and count once."""
+    order = Window.partitionBy(*keys).orderBy("first_time", "first_seq")
+    before = F.lag(F.struct("first_seq", "last_time", "reached")).over(order)
+    rows = tries.withColumn("before", before).filter(F.col("before").isNull() | (F.col("before.first_seq") != F.col("first_seq")))
+    opens = F.col("before").isNull() | F.col("before.reached") | (F.col("first_time") - F.col("before.last_time") > REDIAL_GAP_MS)
+    rows = rows.withColumn("opens", opens).withColumn("session", F.sum(F.col("opens").cast("int")).over(order))
+    # Only the last attempt of a session can be a success.
+    return rows.groupBy(*keys, "session").agg(
+        F.max(F.when(F.col("opens"), F.col("first_seq"))).alias("first_seq"), F.sum("attempts").alias("attempts"),
+        F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"), F.max("reached").alias("reached"))
+
+
 def redial_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated attempts of a caller to reach one number, and whether they got through.
 
-    A session ends with a success, or when no attempt follows within 5 seconds."""
-    pair, order = ["call_out", "call_in"], ["call_time", "seq"]
-    block = floor_div(F.col("call_time"), HOUR_MS)
+    A session ends with a success, or when no attempt follows within 5 seconds.  Sessions are found within each
+    hour, so that a busy pair is spread over tasks; only those at the edge of an hour can go on in the next."""
+    pair = ["call_out", "call_in"]
+    columns = ["first_seq", *pair, "attempts", "first_time", "last_time", "reached"]
     tries = read_table(spark, data_dir, "call_log").filter(F.col("call_in").isNotNull() & (F.col("call_time") > 0))
-    tries = tries.select("seq", *pair, "call_time", F.coalesce(success_only(), F.lit(False)).alias("reached")).distinct()
-    tries = scan.neighbours(tries, pair, order, block, ["call_time", "reached"], lag=1)
-    before = F.col("_prev1")
-    opens = before.isNull() | before["reached"] | (F.col("call_time") - before["call_time"] > REDIAL_GAP_MS)
-    tries = tries.withColumn("opens", opens.cast("int")).drop("_prev1")
-    tries = scan.running(tries, pair, order, block, {"session": ("sum", F.col("opens"))})
-    # Only the last attempt of a session can be a success.
-    return tries.groupBy(*pair, "session").agg(
-        F.max(F.when(F.col("opens") == 1, F.col("seq"))).alias("first_seq"), F.count(F.lit(1)).alias("attempts"),
-        F.min("call_time").alias("first_time"), F.max("call_time").alias("last_time"), F.max("reached").alias("reached"),
-    ).select("first_seq", *pair, "attempts", "first_time", "last_time", "reached")
+    tries = tries.select(*pair, F.col("seq").alias("first_seq"), F.lit(1).alias("attempts"), F.col("call_time").alias("first_time"),
+                         F.col("call_time").alias("last_time"), is_success().alias("reached"),
+                         floor_div(F.col("call_time"), HOUR_MS).alias("hour"))
+    parts = _sessions(tries, [*pair, "hour"])
+    at_edge = (F.pmod("first_time", F.lit(HOUR_MS)) <= REDIAL_GAP_MS) | (F.pmod("last_time", F.lit(HOUR_MS)) >= HOUR_MS - REDIAL_GAP_MS)
+    joined = _sessions(parts.filter(at_edge).select(columns), pair)
+    return parts.filter(~at_edge).select(columns).unionAll(joined.select(columns))
 
 
 REDIAL_SESSIONS_SQL = """

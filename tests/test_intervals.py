@@ -5,6 +5,7 @@ import random
 import pytest
 
 from cellstream.operators.intervals import overlapped_elsewhere, peak_overlap
+from cellstream.plans import load
 
 
 def _random_rows(seed):
@@ -51,3 +52,17 @@ def test_empty_tables(spark):
     df = spark.createDataFrame([], "seq long, key string, label string, s long, e long")
     assert peak_overlap(df, ["key"], "s", "e", 40, 40).count() == 0
     assert overlapped_elsewhere(df, "key", "label", "s", "e", "seq", 10).count() == 0
+
+
+def test_redial_session_across_hours(spark, tmp_path):
+    """Made-up calls: one session runs over a whole hour, another ends with a success on the hour."""
+    hour = 3_600_000
+    times = [hour - 2000, *range(hour, 2 * hour + 4000, 4000)]
+    rows = [("s", "a", "b", "busy", t, 0, n, t) for n, t in enumerate(times)]
+    rows += [("s", "a", "c", kind, t, 5, 10_000 + n, t) for n, (kind, t) in enumerate(
+        [("fail", hour - 1), ("success", hour), ("success", hour), ("fail", hour + 1)])]
+    columns = "sid string, call_out string, call_in string, call_type string, call_time long, duration long, seq long, arrival_time long"
+    spark.createDataFrame(rows + rows[:3], columns).write.parquet(str(tmp_path / "call_log.parquet"))
+    got = {(r.first_seq, r.call_in, r.attempts, r.last_time, r.reached) for r in load.redial_sessions(spark, str(tmp_path)).collect()}
+    assert got == {(0, "b", len(times), times[-1], False), (10_000, "c", 2, hour, True), (10_002, "c", 1, hour, True),
+                   (10_003, "c", 1, hour + 1, False)}
