@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-
 def _file_name():
     """Base name of the file a row was read from (from the scan's file metadata)."""
     return F.col("_metadata.file_name")
@@ -42,12 +41,16 @@ def numbered_lines(files: DataFrame) -> DataFrame:
 def numbered_line_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of every file under ``folder`` with their 1-based line numbers.
 
-    Each file is read whole (one task per file), which keeps line numbers exact; it suits log files
-    that roll at a bounded size.
-    """
-    files = (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(folder)
-             .select(_file_name().alias("file_name"), F.col("value")))
-    return numbered_lines(files)
+    A large file is read in ranges by many tasks.  Lines are numbered within their range, and the lines of
+    earlier ranges, one sum per range, are added.  A byte order mark at a file's start is not part of its first line."""
+    place = ["path", "range"]
+    lines = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(folder)
+             .select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("range"),
+                     _file_name().alias("file_name"), F.monotonically_increasing_id().alias("id"), "value"))
+    ranges = lines.groupBy(*place).agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("lines"))
+    earlier = F.sum("lines").over(Window.partitionBy("path").orderBy("range").rowsBetween(Window.unboundedPreceding, -1))
+    ranges = ranges.select(*place, (F.coalesce(earlier, F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return lines.join(ranges, place).select("file_name", (F.col("id") + F.col("shift")).alias("line_no"), "value")
 
 
 def numbered_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -53,6 +53,7 @@ def test_time_beyond_the_calendar_is_null(spark):
 def test_text_after_a_json_object_is_rejected(spark):
     values = ['{"mRID":"x"}', '{"mRID":"x"} junk', '{"mRID":"x"},{"mRID":"y"}', '[1]', None]
     records = spark.createDataFrame([(0, k, v) for k, v in enumerate(values)], "partition int, offset long, value string")
-    records = records.withColumn("value", F.col("value").cast("binary")).withColumn("timestamp", F.current_timestamp())
+    records = records.select(F.lit("grid").alias("topic"), "partition", "offset", F.col("value").cast("binary").alias("value"),
+                             F.current_timestamp().alias("timestamp"))
     found = decode_grid(records).orderBy("offset").select("ok").collect()
     assert [r.ok for r in found] == [True, False, False, False, False]
