@@ -58,12 +58,15 @@ def sorted_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str], fn:
             starts = boundaries(tbl).nonzero()[0].tolist()
             if not starts:
                 continue
-            ends = starts[1:] + [tbl.num_rows]
-            for a, z in list(zip(starts, ends))[:-1]:
+            # Results go back to Spark together: a batch for each group would cost more than most groups do.
+            found = []
+            for a, z in zip(starts, starts[1:]):
                 part = tbl.slice(a, z - a)
                 out = fn(tuple(part.column(k)[0] for k in keys), part)
                 if out is not None and out.num_rows:
-                    yield from out.to_batches()
+                    found.append(out)
+            if found:
+                yield from pa.concat_tables(found).combine_chunks().to_batches()
             carry = tbl.slice(starts[-1])
         if carry is not None and carry.num_rows:
             out = fn(tuple(carry.column(k)[0] for k in keys), carry)

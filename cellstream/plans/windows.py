@@ -244,10 +244,8 @@ def arrival_window_process_count(spark: SparkSession, data_dir: str, size: int =
     schema = "sid string, window_start bigint, window_end bigint, row_count bigint"
 
     def count_rows(key, rows):
-        sid, start, end = (k.as_py() for k in key)
-        return pa.table({"sid": [sid], "window_start": [start], "window_end": [end], "row_count": [rows.num_rows]},
-                        schema=pa.schema([("sid", pa.string()), ("window_start", pa.int64()),
-                                          ("window_end", pa.int64()), ("row_count", pa.int64())]))
+        one = rows.slice(0, 1).select(["sid", "window_start", "window_end"])
+        return one.append_column("row_count", pa.array([rows.num_rows], pa.int64()))
 
     return window_process(df, ["sid"], "arrival_time", size, size, count_rows, schema)
 
