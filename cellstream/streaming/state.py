@@ -51,7 +51,7 @@ def greedy_pattern(lo: int = 2, hi: int = 3):
 
 
 INACTIVITY_OUT = "sid string, call_out string, first_time long, last_time long, silent boolean"
-INACTIVITY_STATE = "callers array<string>, first_times array<long>, last_times array<long>"
+INACTIVITY_STATE = "stations array<string>, callers array<string>, first_times array<long>, last_times array<long>"
 
 
 def inactivity_timers(gap: int):
@@ -64,33 +64,33 @@ def inactivity_timers(gap: int):
     and a call too old for its caller's pending span makes a span of its own, so together the spans
     cover every call, in whatever order they came.
 
-    A group is a station and a hash bucket of callers, so a busy station spreads over many groups
-    while each group holds the timers of its callers; the group's event-time timeout is set to the
-    earliest pending caller timer."""
+    A group is a hash bucket of stations' callers, so a busy station spreads over many groups, and their
+    number does not grow with that of the stations.  A group holds the timers of its callers, and its
+    event-time timeout is set to the earliest of them."""
 
     def process(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        spans: dict = {}
+        spans: dict = {}  # by station and caller
         if state.exists:
-            spans = {c: (int(first), int(last)) for c, first, last in zip(*state.get)}
+            spans = {(s, c): (int(first), int(last)) for s, c, first, last in zip(*state.get)}
         out, changed = [], {}
         if not state.hasTimedOut:
             rows = pd.concat(list(batches)).sort_values(["call_time", "seq"])
-            for c, t in zip(rows["call_out"], rows["call_time"].tolist()):
-                first, last = spans.get(c, (t, t))
+            for caller, t in zip(zip(rows["sid"], rows["call_out"]), rows["call_time"].tolist()):
+                first, last = spans.get(caller, (t, t))
                 if t < first - gap:
-                    out.append((key[0], c, t, t, True))
+                    out.append((*caller, t, t, True))
                     continue
                 if t > last + gap:
-                    out.append((key[0], c, first, last, True))
+                    out.append((*caller, first, last, True))
                     first = last = t
-                spans[c] = changed[c] = (min(first, t), max(last, t))
+                spans[caller] = changed[caller] = (min(first, t), max(last, t))
         wm = state.getCurrentWatermarkMs()
-        for c in [c for c, (_, last) in spans.items() if last + gap <= wm]:
-            out.append((key[0], c, *spans.pop(c), True))
-            changed.pop(c, None)
-        out.extend((key[0], c, *span, False) for c, span in changed.items())
+        for caller in [c for c, (_, last) in spans.items() if last + gap <= wm]:
+            out.append((*caller, *spans.pop(caller), True))
+            changed.pop(caller, None)
+        out.extend((*caller, *span, False) for caller, span in changed.items())
         if spans:
-            state.update((list(spans), [first for first, _ in spans.values()], [last for _, last in spans.values()]))
+            state.update((*map(list, zip(*spans)), *map(list, zip(*spans.values()))))
             state.setTimeoutTimestamp(min(last for _, last in spans.values()) + gap)
         else:
             state.remove()

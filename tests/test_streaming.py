@@ -106,3 +106,43 @@ def test_lines_of_landing_text_files_are_counted_once(spark, tmp_path):
         (source / f"{k}.txt").write_text(text)
         jobs.run_available(jobs.word_counts(line_stream(spark, str(source)), "value"), str(tmp_path / "checkpoint"), table_writer(out, ["word"]))
     assert {r.word: r.cnt for r in current_rows(spark, out, ["word"]).collect()} == {"a": 2, "b": 2, "c": 1, "": 1}
+
+
+def test_timers_of_one_group_keep_stations_apart():
+    import pandas as pd
+
+    from cellstream.streaming.state import inactivity_timers
+
+    class State:
+        exists = hasTimedOut = False
+
+        def getCurrentWatermarkMs(self):
+            return 0
+
+        def update(self, value):
+            self.get, self.exists = value, True
+
+        def setTimeoutTimestamp(self, time):
+            self.timeout = time
+
+    calls = pd.DataFrame({"sid": ["a", "b", "a"], "call_out": "1", "call_time": [1000, 2000, 9000], "seq": [1, 2, 3]})
+    state = State()
+    found = pd.concat(inactivity_timers(5000)((0,), iter([calls]), state))
+    assert sorted(found.itertuples(index=False, name=None)) == [
+        ("a", "1", 1000, 1000, True), ("a", "1", 9000, 9000, False), ("b", "1", 2000, 2000, False)]
+    assert state.timeout == 7000
+
+
+def test_files_that_landed_together_are_one_batch(spark, tmp_path):
+    import os
+
+    from cellstream.sources.schemas import SCHEMAS
+    from cellstream.streaming import jobs
+
+    source, checkpoint, target = (str(tmp_path / n) for n in ("source", "checkpoint", "target"))
+    rows = [("s", "1", "2", "success", 1000 + k, 1, k % 30, 1000 + k) for k in range(60)]
+    for part in (rows[:40], rows[40:]):
+        spark.createDataFrame(part, SCHEMAS["call_log"]).repartition(4).write.mode("append").parquet(source)
+        found = jobs.dedup_stream(spark, source, checkpoint, target)
+    assert found.count() == 30
+    assert len([n for n in os.listdir(target) if n.startswith("batch_id=")]) == 2
