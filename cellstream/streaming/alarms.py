@@ -25,7 +25,7 @@ from cellstream.streaming.jobs import run_available
 CALL = ["call_in", "arrival_time", "seq", "fail"]
 
 
-def failure_alarm_stream(spark: SparkSession, source: str, checkpoint: str, target: str, gap: int = 5000, files_per_batch: int = 1) -> DataFrame:
+def failure_alarm_stream(spark: SparkSession, source: str, checkpoint: str, target: str, gap: int = 5000, files_per_batch: int | None = None) -> DataFrame:
     """Alarms ``(call_in, alarm_time)`` for callees whose calls keep failing for ``gap`` after a first failure.
 
     Alarms are appended to ``target`` as the clock passes them.  The result leaves out those that late calls have
