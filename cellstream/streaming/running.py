@@ -57,11 +57,11 @@ def _row(choose: Callable[[Column, Column], Column], columns: Sequence[str], by:
     return {c: choose(F.struct(F.col(c)), F.struct(*by))[c] for c in columns}
 
 
-def _calls(spark: SparkSession, source: str, files_per_batch: int, *columns: str) -> DataFrame:
+def _calls(spark: SparkSession, source: str, files_per_batch: int | None, *columns: str) -> DataFrame:
     return stream_table(spark, source, "call_log", files_per_batch).select(*columns)
 
 
-def running_duration_stream(spark: SparkSession, source: str, checkpoint: str, target: str, files_per_batch: int = 1) -> DataFrame:
+def running_duration_stream(spark: SparkSession, source: str, checkpoint: str, target: str, files_per_batch: int | None = None) -> DataFrame:
     """For every successful call arriving in ``source``, its station's successful seconds so far."""
     rows = stream_table(spark, source, "call_log", files_per_batch).where(success_only()).select("sid", "duration", *ARRIVAL)
     return running_stream(spark, rows, checkpoint, target, "sid", ARRIVAL, floor_div(F.col("arrival_time"), 1000),
@@ -69,7 +69,7 @@ def running_duration_stream(spark: SparkSession, source: str, checkpoint: str, t
                           {"duration": F.sum("duration")}, ["sid", "seq", "running_total"], "sid string, seq long, running_total long")
 
 
-def changelog_stream(spark: SparkSession, source: str, checkpoint: str, target: str, files_per_batch: int = 1) -> DataFrame:
+def changelog_stream(spark: SparkSession, source: str, checkpoint: str, target: str, files_per_batch: int | None = None) -> DataFrame:
     """Changelog of the per-station success total on a call stream (retractions and adds)."""
     rows = stream_table(spark, source, "call_log", files_per_batch).where(success_only()).select("sid", "duration", *ARRIVAL)
     return running_stream(spark, rows, checkpoint, target, "sid", ARRIVAL, floor_div(F.col("arrival_time"), 1000),
@@ -77,7 +77,7 @@ def changelog_stream(spark: SparkSession, source: str, checkpoint: str, target:
                           {"duration": F.sum("duration")}, ["sid", "seq", "total", "is_add"], "sid string, seq long, total long, is_add boolean")
 
 
-def gap_since_previous_stream(spark: SparkSession, source: str, checkpoint: str, target: str, files_per_batch: int = 1) -> DataFrame:
+def gap_since_previous_stream(spark: SparkSession, source: str, checkpoint: str, target: str, files_per_batch: int | None = None) -> DataFrame:
     """For every call arriving in ``source``, milliseconds since its caller's previous call (zero gaps dropped)."""
     rows = _calls(spark, source, files_per_batch, "call_out", "call_time", *ARRIVAL)
     return running_stream(spark, rows, checkpoint, target, "call_out", ARRIVAL, floor_div(F.col("arrival_time"), 60_000),
@@ -85,7 +85,7 @@ def gap_since_previous_stream(spark: SparkSession, source: str, checkpoint: str,
                           _row(F.max_by, ["call_time"], [NEW, *ARRIVAL]), ["call_out", "seq", "gap_ms"], "call_out string, seq long, gap_ms long")
 
 
-def gap_since_first_stream(spark: SparkSession, source: str, checkpoint: str, target: str, files_per_batch: int = 1) -> DataFrame:
+def gap_since_first_stream(spark: SparkSession, source: str, checkpoint: str, target: str, files_per_batch: int | None = None) -> DataFrame:
     """For every call after a caller's first, milliseconds since that first call (zeros kept)."""
     rows = _calls(spark, source, files_per_batch, "call_out", "call_time", *ARRIVAL)
     return running_stream(spark, rows, checkpoint, target, "call_out", ARRIVAL, floor_div(F.col("arrival_time"), 60_000),
@@ -93,7 +93,7 @@ def gap_since_first_stream(spark: SparkSession, source: str, checkpoint: str, ta
                           _row(F.min_by, ["call_time"], [NEW, *ARRIVAL]), ["call_out", "seq", "gap_ms"], "call_out string, seq long, gap_ms long")
 
 
-def running_max_by_stream(spark: SparkSession, source: str, checkpoint: str, target: str, files_per_batch: int = 1) -> DataFrame:
+def running_max_by_stream(spark: SparkSession, source: str, checkpoint: str, target: str, files_per_batch: int | None = None) -> DataFrame:
     """For every call with a duration, the record of its station's longest call so far (the earlier on a tie)."""
     held = ["call_out", "call_time", "duration"]
     rows = stream_table(spark, source, "call_log", files_per_batch).where("duration IS NOT NULL").select("sid", *held, *ARRIVAL)
@@ -105,7 +105,7 @@ def running_max_by_stream(spark: SparkSession, source: str, checkpoint: str, tar
                           "sid string, seq long, max_seq long, call_out string, call_time long, duration long")
 
 
-def running_word_count_stream(spark: SparkSession, source: str, checkpoint: str, target: str, files_per_batch: int = 1) -> DataFrame:
+def running_word_count_stream(spark: SparkSession, source: str, checkpoint: str, target: str, files_per_batch: int | None = None) -> DataFrame:
     """For every token occurrence of lines landing in ``source``, the count of that token so far."""
     tokens = tokenize_with_position(text_line_stream(spark, source, files_per_batch), "line", keep=["line_id"]).withColumn("n", F.lit(1).cast("long"))
     return running_stream(spark, tokens, checkpoint, target, "word", ["line_id", "pos"], floor_div(F.col("line_id"), 4096),
