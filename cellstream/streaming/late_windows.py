@@ -29,7 +29,7 @@ KEYS = ["sid", "window_start"]
 
 
 def publish_windows(spark: SparkSession, source: str, work: str, value: Column, counts: bool, wanted: Column, size: int, slide: int,
-                    delay: int, allowed: int, files_per_batch: int = 1) -> tuple[DataFrame, DataFrame]:
+                    delay: int, allowed: int, files_per_batch: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Publications of every station's windows and the calls too late for all of theirs.
 
     A publication has ``sid``, ``window_start``, ``window_end``, ``value`` and ``late_seq``, the number of the late call
@@ -87,7 +87,7 @@ def publish_windows(spark: SparkSession, source: str, work: str, value: Column,
 
 
 def call_count_updates(spark: SparkSession, source: str, work: str, size: int = 10_000, slide: int = 5000, delay: int = 2000,
-                       allowed: int = 5000, files_per_batch: int = 1) -> tuple[DataFrame, DataFrame]:
+                       allowed: int = 5000, files_per_batch: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Calls per station and sliding window, published on time and again for every late call that still
     counts; and the calls too late for all their windows."""
     found, late = publish_windows(spark, source, work, F.lit(1).cast("long"), True, F.lit(True), size, slide, delay, allowed, files_per_batch)
