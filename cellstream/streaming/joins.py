@@ -24,7 +24,7 @@ def window_join(left: DataFrame, right: DataFrame, on: list[str], time: str, siz
 
 
 def level_window_join_stream(spark: SparkSession, base_source: str, level_source: str, checkpoint: str, target: str,
-                             size: str = "10 seconds", delay: str = "10 seconds", files_per_batch: int = 1) -> DataFrame:
+                             size: str = "10 seconds", delay: str = "10 seconds", files_per_batch: int | None = None) -> DataFrame:
     """Pairs of a base voltage and a voltage level that refers to it, received by a polling job in the same
     window of processing time (the recorded ``arrival_time``).
 

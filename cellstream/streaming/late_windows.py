@@ -95,7 +95,7 @@ def call_count_updates(spark: SparkSession, source: str, work: str, size: int =
 
 
 def longest_call_updates(spark: SparkSession, source: str, work: str, size: int = 10_000, delay: int = 5000, allowed: int = 5000,
-                         files_per_batch: int = 1) -> tuple[DataFrame, DataFrame]:
+                         files_per_batch: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Longest successful call per station and tumbling window (a tie goes to the later arrival), published
     again whenever a late call takes its place; and the calls that came too late."""
     call = F.struct("duration", *ARRIVAL, "call_out", "call_in", "call_time")
