@@ -50,6 +50,28 @@ class FastEncoder:
             return b""
         return self.fast.encode_to_numpy(" ".join(pieces) + " ", disallowed_special=()).astype("<u4", copy=False).tobytes()
 
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids that ``Vocabulary.encode_words`` gives, all in a row, and the number of each word's ids.
+
+        No word may hold white space."""
+        plain = np.array([w.isprintable() and "<|" not in w and (w.isascii() or not BEYOND_LATIN.search(w)) for w in words], bool)
+        if not plain.all():
+            found = self.exact.vocabulary.encode_words([w for w, p in zip(words, plain) if not p])
+            sizes = np.empty(len(words), np.int64)
+            sizes[~plain] = [len(f) // 4 for f in found]
+            ids, sizes[plain] = self.encode_words([w for w, p in zip(words, plain) if p])
+            out = np.empty(sizes.sum(), np.int64)
+            own = np.repeat(plain, sizes)
+            out[own], out[~own] = ids, np.frombuffer(b"".join(found), "<u4")
+            return out, sizes
+        if not words:
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        # No plain word holds a zero byte, so it stands for the end of a word here.
+        pieces = self.apart.sub(r" \g<0> ", "\n".join(words).lower()).replace("\n", " \0 ").split()
+        ids = self.fast.encode_to_numpy(" ".join(pieces) + " \0 ", disallowed_special=()).astype(np.int64)
+        end = ids == self.exact.vocabulary.last[0]
+        return ids[~end], np.diff(np.flatnonzero(end), prepend=-1) - 1
+
 
 @lru_cache(maxsize=2)
 def fast_encoder(path: str) -> FastEncoder:

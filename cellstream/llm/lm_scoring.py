@@ -19,10 +19,12 @@ others are joined.
 from __future__ import annotations
 
 import copy
+import re
 import unicodedata
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +33,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellstream.llm.blocks import split_words, text_blocks
-from cellstream.llm.bpe import CACHED_WORDS, encoder, vocabulary_path
+from cellstream.llm.bpe import encoder, vocabulary_path
+from cellstream.llm.fast_bpe import fast_encoder
 from cellstream.session import materialize
 from cellstream.sources.tables import read_table
 
@@ -44,8 +47,14 @@ TURNS, TURN_WINDOWS, TURN_RATE, WEIGHT_PARTS = 4, 256, 1e-3, 64
 BLOCK_IDS_BYTES = 1 << 19
 FREQUENT_WORDS, COUNT_SHARE = 1 << 16, 0.75
 HELD_WORDS = 4_000_000
+TABLE_WORDS = 600_000
+# So many rows of scores over a class are held at a time, which keeps them in the processor's cache.
+STEP_ROWS = 1024
+SCORE_WINDOWS, SCORE_BYTES = 256, 1 << 19
 START = 0
 FOLD = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
+# All but printable ASCII and the small Latin letters, which the tokenizer leaves as they are.
+UNUSUAL = re.compile("[^ -~%s]" % "".join(c for c in map(chr, range(0xa1, 0x250)) if c.islower() and c.lower() == c == unicodedata.normalize("NFC", c)))
 
 
 class SubwordModel:
@@ -68,82 +77,121 @@ class SubwordModel:
         self.weights["out_bias"].reshape(-1)[len(ids) + 1:] = -30  # padding of the last class
         self.mask = np.tri(CONTEXT, dtype=np.float32)  # a position sees itself and what came before
 
-    def hidden(self, inputs: np.ndarray) -> tuple[np.ndarray, tuple]:
-        """State after each position of the windows ``inputs``, and what the gradient needs."""
-        w, d = self.weights, WIDTH
-        x = w["embed"][inputs] + w["place"]
-        q, k, v = np.split(x @ w["attend"], 3, -1)
-        share = (q * np.float32(d ** -0.5)) @ k.transpose(0, 2, 1)
+    def attention(self) -> tuple[np.ndarray, np.ndarray]:
+        """What makes scores of two inputs, and what turns their weighted mean into a part of the state.
+
+        Both are products of two weight matrices, taken once instead of for every position."""
+        query, key, value = np.split(self.weights["attend"], 3, -1)
+        return query @ key.T * np.float32(WIDTH ** -0.5), value @ self.weights["join"]
+
+    def hidden(self, inputs: np.ndarray, skip: int = 0) -> tuple[np.ndarray, tuple]:
+        """State after each position of the windows ``inputs``, and what the gradient needs.
+
+        The first ``skip`` positions only serve as context and get no state."""
+        w = self.weights
+        meet, carry = self.attention()
+        x = w["embed"].take(inputs.ravel(), 0).reshape(len(inputs), -1)
+        x += w["place"].ravel()
+        x = x.reshape(*inputs.shape, WIDTH)
+        asks = x[:, skip:] @ meet
+        share = asks @ np.ascontiguousarray(x.transpose(0, 2, 1))
         np.exp(share, out=share)  # the trained weights keep all exponents small
-        share *= self.mask
-        total = share.sum(-1, keepdims=True)
-        seen = (share @ v) / total
-        middle = x + seen @ w["join"]
-        wide = np.maximum(middle @ w["widen"], 0)
-        return middle + wide @ w["narrow"], (x, q, k, v, share, total, seen, middle, wide)
+        share *= self.mask[skip:]
+        total = (share.reshape(-1, CONTEXT) @ np.ones(CONTEXT, share.dtype)).reshape(*share.shape[:2], 1)
+        seen = share @ x
+        seen /= total
+        middle = seen @ carry
+        middle += x[:, skip:]
+        wide = middle @ w["widen"]
+        np.maximum(wide, 0, out=wide)
+        state = wide @ w["narrow"]
+        state += middle
+        return state, (x, asks, share, total, seen, middle, wide)
 
     def log_probabilities(self, state: np.ndarray, targets: np.ndarray, slopes: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """Natural log-probability of each target; with ``slopes`` also fills in the gradients of the
         output weights and returns that of the states."""
-        w = self.weights
-        group, slot = targets // CLASS_SIZE, targets % CLASS_SIZE
-        first = state @ w["classes"] + w["class_bias"]
-        rows = np.arange(len(targets))
-        result = first[rows, group].copy()
-        np.exp(first, out=first)
-        total = first.sum(-1, keepdims=True)
-        result -= np.log(total[:, 0])
+        w, d, n_classes = self.weights, WIDTH, len(self.weights["out"])
+        order = np.argsort(targets.astype(np.min_scalar_type(n_classes * CLASS_SIZE)), kind="stable")
+        targets = targets[order]
+        cuts = np.searchsorted(targets, np.arange(n_classes + 1) * CLASS_SIZE)
+        there = np.flatnonzero(np.diff(cuts))
+        # A last column of ones takes the biases along in each product.
+        own = np.ones((len(targets), d + 1), state.dtype)
+        own[:, :d] = state.take(order, 0)
+        classes = np.concatenate((w["classes"], w["class_bias"][None]))
+        out = np.concatenate((w["out"], w["out_bias"][:, None]), 1)
+        right = out.transpose(0, 2, 1).reshape(-1, d + 1).take(targets, 0)
+        right += np.repeat(classes.T, np.diff(cuts), 0)
+        found = np.einsum("nd,nd->n", own, right)
         back = None
         if slopes is not None:
-            first /= total
-            first[rows, group] -= 1
-            slopes["classes"], slopes["class_bias"] = state.T @ first, first.sum(0)
-            slopes["out"], slopes["out_bias"] = np.zeros_like(w["out"]), np.zeros_like(w["out_bias"])
-            back = first @ w["classes"].T
-        order = np.argsort(group.astype(np.uint8 if len(w["out"]) <= 256 else np.int64), kind="stable")
-        cuts = np.searchsorted(group[order], np.arange(len(w["out"]) + 1))
-        for c in np.flatnonzero(np.diff(cuts)):
-            at = order[cuts[c]:cuts[c + 1]]
-            own = state[at]
-            inner = own @ w["out"][c] + w["out_bias"][c]
-            chosen = inner[np.arange(len(at)), slot[at]].copy()
+            back = -right[:, :d]
+            class_slopes, out_slopes = np.zeros_like(classes), np.zeros_like(out)
+            first = np.flatnonzero(np.diff(targets, prepend=-1))
+            met = targets[first]
+            out_slopes[met // CLASS_SIZE, :, met % CLASS_SIZE] = -np.add.reduceat(own, first)
+            class_slopes[:] = out_slopes.sum(-1).T
+        ones = np.ones(max(n_classes, CLASS_SIZE), state.dtype)
+        steps = [(slice(at, at + STEP_ROWS), classes, None) for at in range(0, len(targets), STEP_ROWS)]
+        steps += [(slice(at, min(at + STEP_ROWS, cuts[c + 1])), out[c], c) for c in there for at in range(cuts[c], cuts[c + 1], STEP_ROWS)]
+        totals = np.ones((2, len(targets)), state.dtype)
+        for rows, weights, c in steps:
+            inner = own[rows] @ weights
             np.exp(inner, out=inner)
-            total = inner.sum(-1, keepdims=True)
-            result[at] += chosen - np.log(total[:, 0])
+            total = totals[int(c is None), rows] = inner @ ones[:inner.shape[1]]
             if slopes is not None:
-                inner /= total
-                inner[np.arange(len(at)), slot[at]] -= 1
-                slopes["out"][c], slopes["out_bias"][c] = own.T @ inner, inner.sum(0)
-                back[at] += inner @ w["out"][c].T
+                inner /= total[:, None]
+                into = class_slopes if c is None else out_slopes[c]
+                into += own[rows].T @ inner
+                back[rows] += inner @ weights[:d].T
+        found -= np.log(totals).sum(0)
+        result = np.empty_like(found)
+        result[order] = found
+        if slopes is not None:
+            slopes["classes"], slopes["class_bias"], slopes["out"], slopes["out_bias"] = class_slopes[:d], class_slopes[d], out_slopes[:, :d], out_slopes[:, d]
+            sorted_back, back = back, np.empty_like(back)
+            back[order] = sorted_back
         return result, back
 
     def gradients(self, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> tuple[float, dict]:
         """Mean loss over the counted positions and its gradient for every weight."""
-        w, d = self.weights, WIDTH
-        state, (x, q, k, v, share, total, seen, middle, wide) = self.hidden(inputs)
-        share = share / total
+        w, scale = self.weights, np.float32(WIDTH ** -0.5)
+        state, (x, asks, share, total, seen, middle, wide) = self.hidden(inputs)
+        meet, carry = self.attention()
+        query, key, value = np.split(w["attend"], 3, -1)
+        flat = lambda a: a.reshape(-1, a.shape[-1])
         slopes: dict = {}
-        found, back = self.log_probabilities(state[counted], targets[counted], slopes)
+        at = np.flatnonzero(counted)
+        found, back = self.log_probabilities(flat(state).take(at, 0), targets.ravel()[at], slopes)
         slope = np.zeros_like(state)
-        slope[counted] = back
-        flat = lambda a: a.reshape(-1, a.shape[-1])
+        flat(slope)[at] = back
         slopes["narrow"] = flat(wide).T @ flat(slope)
-        d_wide = slope @ w["narrow"].T * (wide > 0)
+        d_wide = slope @ w["narrow"].T
+        d_wide *= wide > 0
         slopes["widen"] = flat(middle).T @ flat(d_wide)
-        d_middle = slope + d_wide @ w["widen"].T
-        slopes["join"] = flat(seen).T @ flat(d_middle)
-        d_seen = d_middle @ w["join"].T
-        d_share = d_seen @ v.transpose(0, 2, 1)
-        d_share = share * (d_share - (share * d_share).sum(-1, keepdims=True)) * np.float32(d ** -0.5)
-        d_all = np.concatenate((d_share @ k, d_share.transpose(0, 2, 1) @ q, share.transpose(0, 2, 1) @ d_seen), -1)
-        slopes["attend"] = flat(x).T @ flat(d_all)
-        d_x = d_middle + d_all @ w["attend"].T
+        d_middle = d_wide @ w["widen"].T
+        d_middle += slope
+        d_carry = flat(seen).T @ flat(d_middle)
+        slopes["join"] = value.T @ d_carry
+        d_seen = d_middle @ carry.T
+        share /= total
+        d_share = d_seen @ np.ascontiguousarray(x.transpose(0, 2, 1))
+        d_share -= np.einsum("wid,wid->wi", d_seen, seen)[..., None]
+        d_share *= share
+        d_asks = d_share @ x
+        d_meet = flat(x).T @ flat(d_asks) * scale
+        slopes["attend"] = np.concatenate((d_meet @ key, d_meet.T @ query, d_carry @ w["join"].T), -1)
+        d_x = d_middle
+        d_x += d_asks @ meet.T
+        d_x += d_share.transpose(0, 2, 1) @ asks
+        d_x += share.transpose(0, 2, 1) @ d_seen
         slopes["place"] = d_x.sum(0)
         slopes["embed"] = np.zeros_like(w["embed"])
         order = np.argsort(inputs.ravel().astype(np.uint16), kind="stable")
         held = inputs.ravel()[order]
         first = np.flatnonzero(np.diff(held, prepend=-1))
-        slopes["embed"][held[first]] = np.add.reduceat(flat(d_x)[order], first)
+        slopes["embed"][held[first]] = np.add.reduceat(flat(d_x).take(order, 0), first)
         return -float(found.mean()), {key: s / len(found) for key, s in slopes.items()}
 
     def train(self, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray, steps: int = STEPS, seed: int = 1) -> list[float]:
@@ -164,16 +212,20 @@ class SubwordModel:
     def score(self, ids: list[np.ndarray]) -> np.ndarray:
         """Natural log-probability of every id of the texts, in a row."""
         inputs, targets, counted, order = windows(ids)
-        out = np.empty(sum(map(len, ids)), np.float32)
-        at = 0
-        for part in range(0, len(inputs), 512):
-            chosen = counted[part:part + 512]
-            state, _ = self.hidden(inputs[part:part + 512])
-            found, _ = self.log_probabilities(state[chosen], targets[part:part + 512][chosen])
-            out[order[at:at + len(found)]] = found
-            at += len(found)
+        place = np.zeros(counted.shape, np.int64)
+        place[counted] = order
+        out = np.empty(len(order), np.float32)
+        begins = counted[:, 0] if len(counted) else np.zeros(0, bool)
+        for skip, chosen in (0, np.flatnonzero(begins)), (OVERLAP, np.flatnonzero(~begins)):
+            for at in range(0, len(chosen), SCORE_WINDOWS):
+                rows = chosen[at:at + SCORE_WINDOWS]
+                state, _ = self.hidden(inputs[rows], skip)
+                own = np.flatnonzero(counted[rows, skip:])
+                found, _ = self.log_probabilities(state.reshape(-1, WIDTH).take(own, 0), targets[rows, skip:].ravel()[own])
+                out[place[rows, skip:].ravel()[own]] = found
         flat = np.concatenate(ids) if ids else np.zeros(0, np.int64)
-        return out - np.log(self.rest) * (flat == 0)
+        out[flat == 0] -= np.log(self.rest)
+        return out
 
 
 class Adam:
@@ -203,67 +255,77 @@ def windows(ids: list[np.ndarray], overlap: int = OVERLAP) -> tuple[np.ndarray,
     number = np.where(sizes > 0, 1 + np.maximum(0, -(-(sizes - CONTEXT) // stride)), 0)
     text = np.repeat(np.arange(len(ids)), number)
     begin = (np.arange(len(text)) - np.repeat(np.cumsum(number) - number, number)) * stride
-    place = begin[:, None] + np.arange(CONTEXT)
-    there = place < sizes[text][:, None]
-    offset = (np.cumsum(sizes) - sizes)[text][:, None] + place
-    joined = np.concatenate((*ids, [START])) if ids else np.zeros(1, np.int64)
-    targets = joined[np.where(there, offset, len(joined) - 1)]
-    inputs = np.where(there & (place > 0), joined[np.maximum(np.where(there, offset, 0) - 1, 0)], START)
-    counted = there & ((np.arange(CONTEXT) >= overlap) | (begin[:, None] == 0))
-    return inputs, targets, counted, offset[counted]
-
-
-class WordIds:
-    """Vocabulary ids of words given as bytes, remembered within a Python worker."""
-
-    known: dict[bytes, bytes] = {}
-
-    @classmethod
-    def of(cls, texts: list[list[bytes]], path: str) -> list[list[bytes]]:
-        if len(cls.known) > CACHED_WORDS:
-            cls.known.clear()
-        new = list(set().union(*texts).difference(cls.known))
+    offset = (np.cumsum(sizes) - sizes)[text] + begin
+    joined = np.concatenate(([START], *ids, np.full(CONTEXT, START)))
+    there = np.arange(CONTEXT) < (sizes[text] - begin)[:, None]
+    runs = np.lib.stride_tricks.sliding_window_view(joined, CONTEXT)
+    inputs, targets = runs[offset] * there, runs[offset + 1] * there
+    inputs[begin == 0, 0] = START
+    counted = there.copy()
+    counted[begin > 0, :overlap] = False
+    return inputs, targets, counted, (offset[:, None] + np.arange(CONTEXT))[counted]
+
+
+class WordTable:
+    """Symbols of words given as bytes and how these are written, remembered within a Python worker.
+
+    A symbol is an id, plus ``n_tokens`` if it is the last of its word; the end of a text is ``2 * n_tokens``
+    and counts as an empty word."""
+
+    def __init__(self, path: str):
+        self.encoder = fast_encoder(path)
+        self.n_tokens = len(self.encoder.exact.vocabulary.tokens)
+        self.clear()
+
+    def clear(self) -> None:
+        self.numbers = {b"": 0}
+        self.symbols, self.sizes, self.begins = np.array([2 * self.n_tokens]), np.ones(1, np.int64), np.zeros(1, np.int64)
+        self.forms, self.hashes = np.zeros(1), np.zeros(1, np.int64)
+
+    def learn(self, words: list[bytes]) -> None:
+        texts = [w.decode() for w in words]
+        symbols, sizes = self.encoder.encode_words(texts)
+        symbols[np.cumsum(sizes)[sizes > 0] - 1] += self.n_tokens
+        forms = [0.0 if n and (w.isascii() or not UNUSUAL.search(w)) else rewriting(w) for w, n in zip(texts, sizes.tolist())]
+        self.numbers.update(zip(words, range(len(self.sizes), len(self.sizes) + len(words))))
+        hashes = split_words(pa.array(texts), lower=True).hashes.view(np.int64)
+        self.symbols, self.sizes, self.forms, self.hashes = map(np.concatenate, (
+            (self.symbols, symbols), (self.sizes, sizes), (self.forms, forms), (self.hashes, hashes)))
+        self.begins = np.cumsum(self.sizes) - self.sizes
+
+    def read(self, texts: list[list[bytes]]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
+        """Symbols of every text, and for every word, the end of each text included, the number of its
+        symbols, its ``rewriting`` and its hash with A-Z as a-z."""
+        if len(self.numbers) > TABLE_WORDS:
+            self.clear()
+        new = set().union(*texts).difference(self.numbers)
         if new:
-            cls.known.update(zip(new, encoder(path).vocabulary.encode_words([w.decode() for w in new])))
-        return [list(map(cls.known.__getitem__, words)) for words in texts]
+            self.learn(list(new))
+        stops = np.cumsum([len(words) + 1 for words in texts])
+        at = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(chain(words, (b"",)) for words in texts)), np.int64, stops[-1])
+        sizes = self.sizes[at]
+        ends = np.cumsum(sizes)
+        symbols = self.symbols[np.arange(sizes.sum()) + np.repeat(self.begins[at] - ends + sizes, sizes)]
+        return np.split(symbols, ends[stops[:-1] - 1]), sizes, self.forms[at], self.hashes[at]
 
 
-@lru_cache(maxsize=CACHED_WORDS)
-def rewriting(word: bytes) -> float:
+@lru_cache(maxsize=2)
+def word_table(path: str) -> WordTable:
+    """One table per Python worker."""
+    return WordTable(path)
+
+
+def rewriting(word: str) -> float:
     """0 if a word is written as its ids say, else the log-probability of this form among all others.
 
     The tokenizer folds letters beyond A-Z and composes them, and drops some characters altogether."""
-    text = word.decode().translate(FOLD)
+    text = word.translate(FOLD)
     folded = unicodedata.normalize("NFC", text).lower()
     if text.isprintable() and folded == text:
         return 0.0
     return -sum(np.log(4 if c.isprintable() else 64) for c in text if c > "\x7f" or not c.isprintable())
 
 
-def form_scores(texts: list[list[bytes]], ids: list[list[bytes]], others: float) -> np.ndarray:
-    """Log-probability of how every word is written, the end of each text included; ``others`` is the share
-    of words not written as their ids say."""
-    plain, other = np.log1p(-others), np.log(others)
-    out = []
-    for words, found in zip(texts, ids):
-        forms = [0.0 if i and w.isascii() else rewriting(w) for w, i in zip(words, found)]
-        out += [other + f if f else plain for f in forms]
-        out.append(0.0)
-    return np.array(out)
-
-
-def text_symbols(ids: list[list[bytes]], n_tokens: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """Symbols of every text and the number of symbols of every word, with the end of each text as a word.
-
-    A symbol is an id, plus ``n_tokens`` if it is the last of its word; the end of a text is ``2 * n_tokens``."""
-    flat = np.frombuffer(b"".join(w + b"\0\0\0\0" * (k == len(text)) for text in ids for k, w in enumerate((*text, b""))), "<u4").astype(np.int64)
-    sizes = np.array([len(w) // 4 for text in ids for w in (*text, b"\0\0\0\0")], np.int64)
-    flat[np.cumsum(sizes)[sizes > 0] - 1] += n_tokens
-    stops = np.cumsum(sizes)[np.cumsum([len(text) + 1 for text in ids]) - 1]
-    flat[stops - 1] = 2 * n_tokens
-    return np.split(flat, stops[:-1]), sizes
-
-
 def text_words(column: pa.Array) -> list[list[bytes]]:
     return [t.encode().split() if t else [] for t in column.to_pylist()]
 
@@ -312,11 +374,12 @@ def training_ids(training: DataFrame, path: str, key: str, text: str) -> DataFra
     Some rows also hold the number of ``words`` in the texts around them, and of those ``rewritten``, not
     written as their ids say."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n_tokens = len(encoder(path).vocabulary.tokens)
+        table = word_table(path)
         for block in text_blocks(batches, text):
             words = text_words(block.column(text))
-            found = [i.astype(np.min_scalar_type(2 * n_tokens)).tobytes() for i in text_symbols(WordIds.of(words, path), n_tokens)[0]]
-            counts = sum(map(len, words)), sum(rewriting(w) < 0 for text in words for w in text if not w.isascii())
+            symbols, _, forms, _ = table.read(words)
+            found = [i.astype(np.min_scalar_type(2 * table.n_tokens)).tobytes() for i in symbols]
+            counts = sum(map(len, words)), int((forms < 0).sum())
             yield pa.RecordBatch.from_arrays([block.column("turn"), pa.array(found, pa.binary()), *(pa.array([n, *[None] * (len(found) - 1)], pa.int64()) for n in counts)],
                                              ["turn", "ids", "words", "rewritten"])
 
@@ -413,26 +476,26 @@ def score_texts(docs: DataFrame, training: DataFrame, path: str, key: str = "doc
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, corpus, others = shared.value
         scale = max(1, corpus.total)
-        for block in text_blocks(batches, text):
-            column = block.column(text)
-            found = split_words(column, lower=True)
-            hashes, row, n = found.hashes.view(np.int64), found.row, len(column)
+        for block in text_blocks(batches, text, SCORE_BYTES):
+            texts = text_words(block.column(text))
+            n, n_words = len(texts), np.array(list(map(len, texts)), np.int64)
+            row = np.repeat(np.arange(n), n_words)
+            symbols, sizes, forms, hashes = word_table(path).read(texts)
+            spoken = np.ones(len(sizes), bool)
+            spoken[np.cumsum(n_words + 1) - 1] = False
+            hashes = hashes[spoken]
             seen = corpus.of(hashes)
-            texts = text_words(column)
-            ids = WordIds.of(texts, path)
-            symbols, sizes = text_symbols(ids, n_tokens)
             scores = np.concatenate(([0], np.cumsum(model.score([model.number[i] for i in symbols]), dtype=np.float64)))
             stops = np.cumsum(sizes)
-            word_scores = scores[stops] - scores[stops - sizes] + form_scores(texts, ids, others)
-            spoken = np.ones(len(word_scores), bool)
-            spoken[found.bounds[1:] + np.arange(n)] = False
+            word_scores = scores[stops] - scores[stops - sizes]
+            word_scores += np.where(forms < 0, np.log(others) + forms, np.log1p(-others)) * spoken
             ends, word_scores = np.exp(word_scores[~spoken]), word_scores[spoken]
             mixed = np.log10(COUNT_SHARE * seen / scale + (1 - COUNT_SHARE) * np.exp(word_scores) + 1e-300)
             rare = seen == 0
             base = np.log10((seen + 1) / (scale + corpus.distinct + 1))
             stops = pa.array(np.concatenate(([0], np.cumsum(np.bincount(row[rare], minlength=n)))).astype(np.int32))
             yield pa.RecordBatch.from_arrays([
-                block.column(key), pa.array(np.diff(found.bounds) + 1), pa.array(np.bincount(row[~rare], minlength=n) + int(corpus.ends > 0)),
+                block.column(key), pa.array(n_words + 1), pa.array(np.bincount(row[~rare], minlength=n) + int(corpus.ends > 0)),
                 pa.array(np.bincount(row[~rare], base[~rare], n) + np.log10((corpus.ends + 1) / (scale + corpus.distinct + 1))),
                 pa.array(np.bincount(row[~rare], mixed[~rare], n) + np.log10(COUNT_SHARE * corpus.ends / scale + (1 - COUNT_SHARE) * ends)),
                 pa.ListArray.from_arrays(stops, pa.array(hashes[rare])), pa.ListArray.from_arrays(stops, pa.array(word_scores[rare].astype(np.float32)))],

@@ -36,6 +36,16 @@ def test_random_texts(encoders):
     assert_equal(encoders, ["".join(rng.choices(letters, k=rng.randint(1, 80))) for _ in range(3000)])
 
 
+def test_words_have_the_ids_of_the_exact_encoder(encoders):
+    rng = random.Random(6)
+    letters = [c for c in map(chr, range(0x250)) if c not in " \t\n\v\f\r"] + list("'stremdlve" * 20) + list("漢к\u0301")
+    words = list({"".join(rng.choices(letters, k=rng.randint(1, 12))) for _ in range(3000)} | {"a<|endoftext|>b", "next,", "\x00"})
+    for some in (words, [w for w in words if w.isascii() and w.isprintable()], []):
+        ids, sizes = encoders[0].encode_words(some)
+        exact = encoders[0].exact.vocabulary.encode_words(some) if some else []
+        assert sizes.tolist() == [len(e) // 4 for e in exact] and ids.astype("<u4").tobytes() == b"".join(exact)
+
+
 def test_an_unbroken_run_of_letters_is_fast(encoders):
     began = time.process_time()
     encoders[0].encode(["".join(random.Random(1).choices("abcdefghij", k=100_000))])

@@ -254,6 +254,37 @@ def test_scores_and_gradients(docs, rows):
     assert slopes["attend"][3, 5] == pytest.approx((loss[0] - loss[1]) / 2e-5, rel=1e-3)
 
 
+def test_scores_equal_plain_attention():
+    model = lm_scoring.SubwordModel(np.arange(1, 150), 200)
+    w, d = model.weights, lm_scoring.WIDTH
+    for bias in ("class_bias", "out_bias"):
+        w[bias] += np.random.default_rng(2).normal(0, 0.5, w[bias].shape).astype(np.float32)
+    texts = [np.random.default_rng(k).integers(0, 150, n) for k, n in enumerate((70, 1, 0, 32, 33))]
+    inputs, targets, counted, order = lm_scoring.windows(texts)
+    expected = np.zeros(len(order))
+    place = iter(order)
+    softmax = lambda x: np.exp(x) / np.exp(x).sum()
+    for row, goals, own in zip(inputs, targets, counted):
+        x = w["embed"][row] + w["place"]
+        q, k, v = np.split(x @ w["attend"], 3, -1)
+        for i in np.flatnonzero(own):
+            middle = x[i] + softmax(k[:i + 1] @ q[i] / d ** 0.5) @ v[:i + 1] @ w["join"]
+            state = middle + np.maximum(middle @ w["widen"], 0) @ w["narrow"]
+            c, slot = divmod(goals[i], lm_scoring.CLASS_SIZE)
+            chance = softmax(state @ w["classes"] + w["class_bias"])[c] * softmax(state @ w["out"][c] + w["out_bias"][c])[slot]
+            expected[next(place)] = np.log(chance) - np.log(model.rest) * (goals[i] == 0)
+    assert model.score(texts) == pytest.approx(expected, rel=1e-4)
+    # Positions that only serve as context get no state.
+    assert model.hidden(inputs, 8)[0] == pytest.approx(model.hidden(inputs)[0][:, 8:], abs=1e-5)
+
+
+def test_forms_of_words_are_those_of_each_word_alone():
+    # Made-up words, some with control characters and combining marks.
+    words = ["next,", "É", "é", "e\u0301", "é\x01", "\x01", "ß", "ŉ", "ª", "«a»", "漢", "\xad", "naïve", "İ", "ABC"]
+    _, sizes, forms, _ = lm_scoring.WordTable(bpe.vocabulary_path()).read([[w.encode() for w in words]])
+    assert forms.tolist() == [0.0 if n and w.isascii() else lm_scoring.rewriting(w) for w, n in zip(words, sizes)] + [0.0]
+
+
 def test_model_learns_from_every_window_of_whole_texts(spark):
     # Made-up texts: a fixed cycle of words comes only behind the first 70,000 characters.
     cycle = "amber river stone cloud winter garden silver candle bridge meadow".split()
