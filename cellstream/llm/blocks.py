@@ -85,6 +85,12 @@ def split_words(column: pa.Array, lower: bool = False, gaps: np.ndarray = SPACE)
     data, offsets = text_bytes(column)
     if lower:
         data = LOWER[data]
+    starts, ends = word_spans(data, offsets, gaps)
+    return Words(data, offsets, starts, ends, hash_spans(data, starts, ends), np.searchsorted(starts, offsets))
+
+
+def word_spans(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of the texts begins and ends; no word goes from one text into the next."""
     inside = ~gaps[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
@@ -93,8 +99,7 @@ def split_words(column: pa.Array, lower: bool = False, gaps: np.ndarray = SPACE)
     edges = offsets[(offsets > 0) & (offsets < len(data))]
     begins[edges] |= inside[edges]
     closes[edges - 1] |= inside[edges - 1]
-    starts, ends = np.flatnonzero(begins), np.flatnonzero(closes) + 1
-    return Words(data, offsets, starts, ends, hash_spans(data, starts, ends), np.searchsorted(starts, offsets))
+    return np.flatnonzero(begins), np.flatnonzero(closes) + 1
 
 
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]

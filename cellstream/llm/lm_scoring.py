@@ -23,8 +23,7 @@ import re
 import unicodedata
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
-from itertools import chain
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -32,10 +31,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellstream.llm.blocks import split_words, text_blocks
+from cellstream.llm.blocks import SPACE, split_words, text_blocks, text_bytes, word_spans
 from cellstream.llm.bpe import encoder, vocabulary_path
 from cellstream.llm.fast_bpe import fast_encoder
-from cellstream.session import materialize
+from cellstream.session import arrow_batches, materialize
 from cellstream.sources.tables import read_table
 
 CONTEXT, OVERLAP, WIDTH, CLASS_SIZE = 32, 8, 16, 64
@@ -46,8 +45,10 @@ FIRST_WINDOWS, STEPS, STEP_WINDOWS, RATE = 1 << 16, 1_500, 48, 4e-3
 TURNS, TURN_WINDOWS, TURN_RATE, WEIGHT_PARTS = 4, 256, 1e-3, 64
 BLOCK_IDS_BYTES = 1 << 19
 FREQUENT_WORDS, COUNT_SHARE = 1 << 16, 0.75
-HELD_WORDS = 4_000_000
-TABLE_WORDS = 600_000
+HELD_WORDS = 1 << 20
+TABLE_WORDS = 200_000
+# Whole texts go to Python, and their ids too, in batches of so many.
+BATCH_ROWS = 1000
 # So many rows of scores over a class are held at a time, which keeps them in the processor's cache.
 STEP_ROWS = 1024
 SCORE_WINDOWS, SCORE_BYTES = 256, 1 << 19
@@ -267,7 +268,7 @@ def windows(ids: list[np.ndarray], overlap: int = OVERLAP) -> tuple[np.ndarray,
 
 
 class WordTable:
-    """Symbols of words given as bytes and how these are written, remembered within a Python worker.
+    """Symbols of words given as bytes and how these are written, remembered for up to ``TABLE_WORDS`` words.
 
     A symbol is an id, plus ``n_tokens`` if it is the last of its word; the end of a text is ``2 * n_tokens``
     and counts as an empty word."""
@@ -293,28 +294,32 @@ class WordTable:
             (self.symbols, symbols), (self.sizes, sizes), (self.forms, forms), (self.hashes, hashes)))
         self.begins = np.cumsum(self.sizes) - self.sizes
 
-    def read(self, texts: list[list[bytes]]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
+    def read(self, texts: pa.ListArray | list[list[bytes]]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
         """Symbols of every text, and for every word, the end of each text included, the number of its
         symbols, its ``rewriting`` and its hash with A-Z as a-z."""
-        if len(self.numbers) > TABLE_WORDS:
+        if isinstance(texts, list):
+            texts = pa.array(texts, pa.list_(pa.large_binary()))
+        # Only the different words of the texts become Python objects.
+        coded = texts.flatten().dictionary_encode()
+        words = coded.dictionary.to_numpy(zero_copy_only=False)
+        if len(self.numbers) + len(words) > TABLE_WORDS:
             self.clear()
-        new = set().union(*texts).difference(self.numbers)
-        if new:
-            self.learn(list(new))
-        stops = np.cumsum([len(words) + 1 for words in texts])
-        at = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(chain(words, (b"",)) for words in texts)), np.int64, stops[-1])
+        numbers = np.fromiter(map(self.numbers.get, words, repeat(-1)), np.int64, len(words))
+        new = numbers < 0
+        if new.any():
+            numbers[new] = len(self.sizes) + np.arange(new.sum())
+            self.learn(words[new].tolist())
+        stops = np.cumsum(np.diff(texts.offsets) + 1)
+        at = np.zeros(stops[-1], np.int64)
+        spoken = np.ones(len(at), bool)
+        spoken[stops - 1] = False
+        at[spoken] = numbers[coded.indices]
         sizes = self.sizes[at]
         ends = np.cumsum(sizes)
         symbols = self.symbols[np.arange(sizes.sum()) + np.repeat(self.begins[at] - ends + sizes, sizes)]
         return np.split(symbols, ends[stops[:-1] - 1]), sizes, self.forms[at], self.hashes[at]
 
 
-@lru_cache(maxsize=2)
-def word_table(path: str) -> WordTable:
-    """One table per Python worker."""
-    return WordTable(path)
-
-
 def rewriting(word: str) -> float:
     """0 if a word is written as its ids say, else the log-probability of this form among all others.
 
@@ -326,8 +331,13 @@ def rewriting(word: str) -> float:
     return -sum(np.log(4 if c.isprintable() else 64) for c in text if c > "\x7f" or not c.isprintable())
 
 
-def text_words(column: pa.Array) -> list[list[bytes]]:
-    return [t.encode().split() if t else [] for t in column.to_pylist()]
+def text_words(column: pa.Array) -> pa.ListArray:
+    """The words of every text, as bytes; a null text has none."""
+    data, offsets = text_bytes(column)
+    starts, ends = word_spans(data, offsets)
+    stops = np.concatenate(([0], np.cumsum(ends - starts)))
+    words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(stops), pa.py_buffer(data[~SPACE[data]])])
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(starts, offsets), pa.int32()), words)
 
 
 @dataclass
@@ -351,15 +361,17 @@ class CorpusCounts:
 def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
     """``word`` (hash) and ``count`` over all texts; A-Z count as a-z."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
+        held: list[tuple[np.ndarray, np.ndarray]] = []
 
         def summed() -> pa.RecordBatch:
-            found, counts = np.unique(np.concatenate(held), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts)], ["word", "count"])
+            words, counts = map(np.concatenate, zip(*held))
+            words, at = np.unique(words, return_inverse=True)
+            return pa.RecordBatch.from_arrays([pa.array(words), pa.array(np.bincount(at, counts, len(words)).astype(np.int64))], ["word", "count"])
 
         for block in text_blocks(batches, text):
-            held.append(split_words(block.column(text), lower=True).hashes.view(np.int64))
-            if sum(map(len, held)) > HELD_WORDS:
+            # Each block's words are counted at once, so only different ones are held.
+            held.append(np.unique(split_words(block.column(text), lower=True).hashes.view(np.int64), return_counts=True))
+            if sum(len(words) for words, _ in held) > HELD_WORDS:
                 yield summed()
                 held.clear()
         if held:
@@ -374,12 +386,12 @@ def training_ids(training: DataFrame, path: str, key: str, text: str) -> DataFra
     Some rows also hold the number of ``words`` in the texts around them, and of those ``rewritten``, not
     written as their ids say."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = word_table(path)
+        table = WordTable(path)  # a task's own, so that none stays in an idle worker
         for block in text_blocks(batches, text):
             words = text_words(block.column(text))
             symbols, _, forms, _ = table.read(words)
             found = [i.astype(np.min_scalar_type(2 * table.n_tokens)).tobytes() for i in symbols]
-            counts = sum(map(len, words)), int((forms < 0).sum())
+            counts = len(words.values), int((forms < 0).sum())
             yield pa.RecordBatch.from_arrays([block.column("turn"), pa.array(found, pa.binary()), *(pa.array([n, *[None] * (len(found) - 1)], pa.int64()) for n in counts)],
                                              ["turn", "ids", "words", "rewritten"])
 
@@ -459,7 +471,8 @@ def score_texts(docs: DataFrame, training: DataFrame, path: str, key: str = "doc
     and ``score``.  A null text has only its end.  Repeated rows are scored one by one."""
     spark = docs.sparkSession
     docs = docs.select(key, text)
-    counts = materialize(count_words(training, text), "word-counts")
+    with arrow_batches(spark, BATCH_ROWS):
+        counts = materialize(count_words(training, text), "word-counts")
     ends = training.count()
     words, total = counts.agg(F.count("*"), F.sum("count")).first()
     # About as many words as asked are above this count, so the driver gets no more than these.
@@ -468,19 +481,21 @@ def score_texts(docs: DataFrame, training: DataFrame, path: str, key: str = "doc
     corpus = CorpusCounts((total or 0) + ends, words + (ends > 0), ends, frequent["word"].to_numpy(np.int64), frequent["count"].to_numpy(np.int64))
 
     n_tokens = len(encoder(path).vocabulary.tokens)
-    stored = training_ids(training, path, key, text)
-    model, _ = train_model(stored, 2 * n_tokens)
+    with arrow_batches(spark, BATCH_ROWS):
+        stored = training_ids(training, path, key, text)
+        model, _ = train_model(stored, 2 * n_tokens)
     spoken, rewritten = (n or 0 for n in stored.agg(F.sum("words"), F.sum("rewritten")).first())
     shared = spark.sparkContext.broadcast((model, corpus, (rewritten + 0.5) / (spoken + 1)))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, corpus, others = shared.value
+        table = WordTable(path)
         scale = max(1, corpus.total)
         for block in text_blocks(batches, text, SCORE_BYTES):
             texts = text_words(block.column(text))
-            n, n_words = len(texts), np.array(list(map(len, texts)), np.int64)
+            n, n_words = len(texts), np.diff(texts.offsets).astype(np.int64)
             row = np.repeat(np.arange(n), n_words)
-            symbols, sizes, forms, hashes = word_table(path).read(texts)
+            symbols, sizes, forms, hashes = table.read(texts)
             spoken = np.ones(len(sizes), bool)
             spoken[np.cumsum(n_words + 1) - 1] = False
             hashes = hashes[spoken]
@@ -502,8 +517,10 @@ def score_texts(docs: DataFrame, training: DataFrame, path: str, key: str = "doc
                 ["key", "n_tokens", "n_frequent", "frequent_base", "frequent_score", "rare", "rare_scores"])
 
     kind = docs.schema[key].dataType.simpleString()
-    rows = materialize(docs.mapInArrow(run, f"key {kind}, n_tokens long, n_frequent long, frequent_base double, frequent_score double, "
-                                            "rare array<long>, rare_scores array<float>").withColumn("slot", F.monotonically_increasing_id()), "text-scores")
+    scored = docs.mapInArrow(run, f"key {kind}, n_tokens long, n_frequent long, frequent_base double, frequent_score double, "
+                                  "rare array<long>, rare_scores array<float>")
+    with arrow_batches(spark, BATCH_ROWS):
+        rows = materialize(scored.withColumn("slot", F.monotonically_increasing_id()), "text-scores")
     rare = rows.select("slot", F.inline(F.arrays_zip(F.col("rare").alias("word"), F.col("rare_scores").alias("by_ids")))).join(counts, "word", "left")
     times, tokens = F.coalesce("count", F.lit(0)), max(1, corpus.total)
     mixed = COUNT_SHARE * times / F.lit(float(tokens)) + (1 - COUNT_SHARE) * F.exp("by_ids") + F.lit(1e-300)

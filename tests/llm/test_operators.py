@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from cellstream.llm import (bpe, fingerprints, language_id, lm_scoring, packing, quality_rules, shingle_join, substring_dedup,
                             token_rollups, toxicity)
 from cellstream.llm.components import connected_components
-from cellstream.session import scratch_path
+from cellstream.session import arrow_batches, scratch_path
 from cellstream.sources.tables import read_table
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -285,6 +285,26 @@ def test_forms_of_words_are_those_of_each_word_alone():
     assert forms.tolist() == [0.0 if n and w.isascii() else lm_scoring.rewriting(w) for w, n in zip(words, sizes)] + [0.0]
 
 
+def test_word_table_stays_bounded(monkeypatch):
+    monkeypatch.setattr(lm_scoring, "TABLE_WORDS", 100)
+    table = lm_scoring.WordTable(bpe.vocabulary_path())
+    first = [f"word{k}".encode() for k in range(70)]
+    expected = table.read([first, []])
+    table.read([[f"other{k}".encode() for k in range(70)]])
+    assert len(table.numbers) <= 100
+    again = table.read([first, []])  # words that were forgotten are read as before
+    assert all(map(np.array_equal, again[0], expected[0])) and all(map(np.array_equal, again[1:], expected[1:]))
+
+
+def test_arrow_batches_are_small_only_inside_the_block(spark):
+    largest = lambda: max(r.n for r in spark.range(50, numPartitions=1).mapInArrow(
+        lambda batches: (pa.RecordBatch.from_arrays([pa.array([b.num_rows])], ["n"]) for b in batches), "n long").collect())
+    before = largest()
+    with arrow_batches(spark, 7):
+        assert largest() == 7
+    assert largest() == before == 50
+
+
 def test_model_learns_from_every_window_of_whole_texts(spark):
     # Made-up texts: a fixed cycle of words comes only behind the first 70,000 characters.
     cycle = "amber river stone cloud winter garden silver candle bridge meadow".split()
